@@ -7,7 +7,8 @@ import pytest
 from cinetally.operators import collection as C
 from cinetally.operators import documents as D
 from cinetally.operators import words as W
-from cinetally.plans import corpus, documents
+from cinetally.operators import events as E
+from cinetally.plans import corpus, documents, events
 from tests.helpers import assert_same, duck, rows_of, sql_rows
 
 CASES = [
@@ -51,3 +52,21 @@ CASES = [
 def test_query_matches_sql(spark, data_root, folder, query, sql):
     tables = str(data_root / folder)
     assert_same(rows_of(query(spark, tables)), sql_rows(duck(tables), sql))
+
+
+EVENT_CASES = [
+    (events.movie_daily_ratings, E.MOVIE_DAILY_RATINGS_SQL),
+    (events.rolling_7day_movie_counts, E.ROLLING_7DAY_MOVIE_COUNTS_SQL),
+    (events.user_activity_span, E.USER_ACTIVITY_SPAN_SQL),
+    (events.late_event_report, E.LATE_EVENT_REPORT_SQL),
+    (events.user_rating_sessions, E.USER_RATING_SESSIONS_SQL),
+    (events.daily_active_raters, E.DAILY_ACTIVE_RATERS_SQL),
+    (events.orphan_rating_events, E.ORPHAN_RATING_EVENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", EVENT_CASES, ids=[q.__name__ for q, _ in EVENT_CASES])
+def test_event_query_matches_sql(spark, data_root, folder, query, sql):
+    tables = str(data_root / folder)
+    assert_same(rows_of(query(spark, tables)), sql_rows(duck(tables), sql))
