@@ -223,3 +223,18 @@ SELECT file_path, CAST(rank AS INTEGER) AS rank, word, n FROM (
         GROUP BY file_path, word)
 ) WHERE rank <= 10
 """
+
+
+def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """One row: a HyperLogLog++ estimate of the distinct tokens, and the exact token count."""
+    return _words(lines).agg(F.approx_count_distinct("word", rsd).alias("n_words"),
+                             F.count(F.lit(1)).alias("n_tokens"))
+
+
+def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` heaviest tokens with counts; here the counts are exact, the tightest error bound.
+
+    Counting goes through partial aggregation, so each task sends one row per
+    distinct word it saw, and only each task's best ``k`` reach the ranking.
+    """
+    return top_k(word_count(lines), k, [F.col("n").desc(), F.col("word").asc()]).select("word", "n")

@@ -54,3 +54,11 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.top_words_per_file(corpus(spark, tables_dir), 10)
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.approx_distinct_words(corpus(spark, tables_dir))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.approx_top_words(corpus(spark, tables_dir), 100)

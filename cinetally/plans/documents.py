@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.operators import collection as C
 from cinetally.operators import documents as D
+from cinetally.operators import graph as G
 from cinetally.sources.tables import read_table
 
 MIN_AVG = 4.0
@@ -118,3 +119,8 @@ def approx_distinct_raters_per_title(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_rating_median_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.approx_rating_median_per_title(stored_movies(spark, tables_dir))
+
+
+def rater_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the movie-user rating graph, labelled by their smallest movie_id."""
+    return G.connected_components(G.rating_edges(stored_movies(spark, tables_dir)))

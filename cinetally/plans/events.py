@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinetally.operators import events as E
+from cinetally.operators import graph as G
+from cinetally.operators import model as M
+from cinetally.session import new_run_dir
 from cinetally.sources.tables import read_table
 
 
@@ -38,3 +42,21 @@ def daily_active_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.orphan_rating_events(rating_events(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))
+
+
+TRAIN_BEFORE = "2026-06-01 00:00:00"
+
+
+def movie_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of movies on the undirected graph of current (movie, user) ratings."""
+    current = E.current_ratings(rating_events(spark, tables_dir)).select("movie_id", "userId")
+    return G.pagerank(current)
+
+
+def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on current ratings updated before June 2026, save the model, and score the later ones with it."""
+    current = E.current_ratings(rating_events(spark, tables_dir))
+    before = F.col("updated_at") < F.lit(TRAIN_BEFORE).cast("timestamp")
+    path = new_run_dir(spark, "rating-model")
+    M.fit_and_save(current.where(before), path)
+    return M.score_saved(spark, path, current.where(~before))
