@@ -176,14 +176,17 @@ def start_hourly_counts_on_time(spark: SparkSession, source: str, output: str, c
               .select(window_start.alias("window_start"), "movie_id", "ingest_time"))
 
     def count_until_close(key, frames, state):
-        if state.hasTimedOut:
-            (n,) = state.get
-            state.remove()
-            yield pd.DataFrame({"window_start": [key[0]], "movie_id": [key[1]], "n": [n]})
+        close_ms = (pd.Timestamp(key[0]).value // 1000 + close_micros) // 1000
+        if state.hasTimedOut or close_ms <= state.getCurrentWatermarkMs():
+            # The window has closed: emit what it counted; rows arriving now are too late.
+            if state.exists:
+                (n,) = state.get
+                state.remove()
+                yield pd.DataFrame({"window_start": [key[0]], "movie_id": [key[1]], "n": [n]})
         else:
             n = sum(len(f) for f in frames) + (state.get[0] if state.exists else 0)
             state.update((n,))
-            state.setTimeoutTimestamp((pd.Timestamp(key[0]).value // 1000 + close_micros) // 1000)
+            state.setTimeoutTimestamp(close_ms)
 
     counts = events.groupBy("window_start", "movie_id").applyInPandasWithState(
         count_until_close, ON_TIME_OUTPUT, ON_TIME_STATE, "append", GroupStateTimeout.EventTimeTimeout)
