@@ -458,14 +458,17 @@ def sample_ratings(movies: DataFrame, fraction: float = 0.01, seed: int = 42) ->
             .select("movie_id", "pos", "userId", "rating"))
 
 
-def approx_distinct_raters_per_title(movies: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per title with a non-null entry, a HyperLogLog++ estimate of its distinct raters.
+def approx_distinct_raters_per_title(movies: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per title with a non-null entry, a HyperLogLog estimate of its distinct raters.
 
-    Sketches merge in the partial aggregation, so a popular title costs one
-    fixed-size sketch per task instead of its full set of raters.
+    DataSketches HLL keeps an exact list of hashed ids while a title has few
+    raters and switches to 2^``lg_config_k`` registers (about 1.6% relative
+    error at 12) beyond that.  Sketches merge in the partial aggregation, so a
+    popular title costs one small sketch per task instead of its set of raters.
     """
+    sketch = F.hll_sketch_agg(F.col("userId"), lg_config_k)
     return (flatten_ratings(movies).where(F.col("title").isNotNull()).groupBy("title")
-            .agg(F.approx_count_distinct("userId", rsd).alias("n_raters")))
+            .agg(F.hll_sketch_estimate(sketch).alias("n_raters")))
 
 
 def approx_rating_median_per_title(movies: DataFrame, accuracy: int = 10000) -> DataFrame:
