@@ -136,31 +136,33 @@ def user_rating_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     """Sessions per user: a new one starts at the first event and after more than ``gap_seconds`` of silence.
 
     Events are ordered only within (user, hour) buckets, so a very active
-    user is spread over many tasks.  Gaps that cross a bucket edge are
-    decided on a small per-bucket table (first and last event time), and a
-    session that runs through several buckets inherits its start from the
-    last bucket that opened one.
+    user is spread over many tasks.  Each bucket is summarised by its first
+    and last event time and its last start found inside it; a window over a
+    user's bucket summaries (one row per active hour) decides whether a
+    bucket opens a session and which start a bucket inherits when it
+    continues a session begun earlier.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    ev = (distinct_events(events).select("userId", "event_id", "event_time")
-          .withColumn("_bucket", F.date_trunc("hour", "event_time"))
-          .withColumn("_t", F.unix_micros("event_time")))
+    ev = (distinct_events(events)
+          .select("userId", "event_id", "event_time",
+                  F.date_trunc("hour", "event_time").alias("_bucket"),
+                  F.unix_micros("event_time").alias("_t")))
     in_bucket = Window.partitionBy("userId", "_bucket").orderBy("_t", "event_id")
     ev = ev.withColumn("_prev", F.lag("_t").over(in_bucket))
-    buckets = ev.groupBy("userId", "_bucket").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+    inner_start = F.when(F.col("_t") - F.col("_prev") > gap, F.col("_t"))
+    buckets = ev.groupBy("userId", "_bucket").agg(
+        F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.max(inner_start).alias("_inner"))
     by_bucket = Window.partitionBy("userId").orderBy("_bucket")
-    buckets = buckets.withColumn("_opens", F.coalesce(F.col("_lo") - F.lag("_hi").over(by_bucket) > gap, F.lit(True)))
-    ev = ev.join(buckets.select("userId", "_bucket", "_opens"), ["userId", "_bucket"])
-    starts = F.when(F.col("_prev").isNull(), F.col("_opens")).otherwise(F.col("_t") - F.col("_prev") > gap)
-    ev = ev.withColumn("_start", F.when(starts, F.col("_t")))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("_local", F.max("_start").over(running))
-    last_start = ev.groupBy("userId", "_bucket").agg(F.max("_start").alias("_last_start"))
+    opens = F.coalesce(F.col("_lo") - F.lag("_hi").over(by_bucket) > gap, F.lit(True))
+    buckets = buckets.withColumn("_opens", opens)
+    last_start = F.coalesce("_inner", F.when(F.col("_opens"), F.col("_lo")))
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_start.withColumn("_carry", F.max("_last_start").over(earlier))
-    ev = ev.join(carried.select("userId", "_bucket", "_carry"), ["userId", "_bucket"])
-    session = F.coalesce("_local", "_carry")
-    return (ev.groupBy("userId", session.alias("_session"))
+    buckets = buckets.select("userId", "_bucket", "_opens", F.max(last_start).over(earlier).alias("_carry"))
+    starts = F.when(F.col("_prev").isNull(), F.when(F.col("_opens"), F.col("_t"))).otherwise(inner_start)
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = (ev.join(buckets, ["userId", "_bucket"])
+          .withColumn("_session", F.coalesce(F.max(starts).over(running), F.col("_carry"))))
+    return (ev.groupBy("userId", "_session")
             .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                  F.count(F.lit(1)).alias("n_events"))
             .select("userId", "session_start", "session_end", "n_events"))

@@ -68,7 +68,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None =
     round, so plain power iteration swings mass between the sides and
     converges only at the rate ``damping``.  The side totals have a closed
     form at the fixed point, so each round rescales both sides to it; what is
-    left decays at ``damping`` times the walk's second eigenvalue.  Rounds
+    left decays at ``damping`` times the walk's second eigenvalue.  Within a
+    round the dst side is updated from the src scores just computed.  Rounds
     stop when the total absolute change falls below ``tolerance`` (default
     1e-8 / N, inside a relative error of 1e-6 per node since every score is
     at least (1 - damping)/N).  Each round's scores are checkpointed, which
@@ -104,7 +105,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None =
 
     for rounds in range(1, max_rounds + 1):
         new_src, change_src = step(src_scores, src, dst_scores, dst, target_src)
-        new_dst, change_dst = step(dst_scores, dst, src_scores, src, target_dst)
+        new_dst, change_dst = step(dst_scores, dst, new_src, src, target_dst)
         src_scores, dst_scores = new_src, new_dst
         if change_src + change_dst < tolerance:
             break
