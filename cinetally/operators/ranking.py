@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.session import ensure_checkpoint_dir
+
 
 def _sort_key(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,11 +24,14 @@ def position_within(df: DataFrame, groups: list[str], order: list[Column | str],
     """Add the 1-based position of each row within its group under ``order``.
 
     ``groups`` + ``order`` must order rows totally (no two rows tie on all of
-    them), so that the numbering does not depend on how rows reach a task.
+    them).  The numbered rows are checkpointed once, so the per-task counts
+    and the rows they shift are read from the same stored copy.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g) for g in groups] + [_sort_key(o) for o in order]
     sorted_rows = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                   .withColumn("_seq", F.monotonically_increasing_id()))
+                   .withColumn("_seq", F.monotonically_increasing_id())
+                   .checkpoint())
     task = F.shiftright(F.col("_seq"), 33).alias("_task")
     per_task = (sorted_rows.groupBy(task, *groups)
                 .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))

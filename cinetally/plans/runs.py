@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.operators import collection
+from cinetally.operators import events as event_ops
 from cinetally.operators.words import word_count as count_words
 from cinetally.plans import ingest
 from cinetally.session import new_run_dir
@@ -53,6 +55,25 @@ def upsert_movie_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    ingest.landing_updates(spark, tables_dir))
 
 
+def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
+    """Write quarantined rows as a Parquet table at a new ``path`` and return the written table."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def invalid_rating_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rating entries with an unusable user id or rating, written to a quarantine table."""
+    rows = collection.invalid_rating_entries(read_table(spark, tables_dir, "movie_docs"))
+    return write_quarantine(rows, new_run_dir(spark, "invalid-entries"))
+
+
+def orphan_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events naming no stored movie, written to a quarantine table."""
+    rows = event_ops.orphan_rating_events(read_table(spark, tables_dir, "rating_events"),
+                                          read_table(spark, tables_dir, "movie_docs"))
+    return write_quarantine(rows, new_run_dir(spark, "orphan-events"))
+
+
 def stream_ingest_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-ingest")
     source = stream_path(f"{tables_dir.rstrip('/')}/movie_lines.parquet")
