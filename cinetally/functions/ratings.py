@@ -63,8 +63,24 @@ def array_mean(values: Column) -> Column:
 
 
 def document_mean(ratings: Column | str, nan_counts: bool) -> Column:
-    """One document's own mean rating, computed in place without a shuffle."""
-    return array_mean(entry_ratings(ratings, nan_counts))
+    """One document's own mean rating, computed in place without a shuffle.
+
+    A single left-to-right pass over the entries carries (sum, count), so no
+    intermediate array is built.
+    """
+    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n"))
+
+    def add(acc: Column, e: Column) -> Column:
+        keep = e.isNotNull() & e["rating"].isNotNull()
+        if not nan_counts:
+            keep = keep & ~F.isnan(e["rating"])
+        summed = F.struct((acc["s"] + e["rating"]).alias("s"), (acc["n"] + 1).alias("n"))
+        return F.when(keep, summed).otherwise(acc)
+
+    def finish(acc: Column) -> Column:
+        return F.when(acc["n"] > 0, F.try_divide(acc["s"], acc["n"].cast("double")))
+
+    return F.aggregate(_c(ratings), zero, add, finish)
 
 
 def truncate_toward_zero(value: Column) -> Column:

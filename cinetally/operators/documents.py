@@ -14,9 +14,11 @@ def flatten_ratings(movies: DataFrame) -> DataFrame:
     ``pos`` is the entry's 0-based position in its array, null elements
     counted.  A null or empty array gives no row.  The unnest is row-local:
     no shuffle, and a document with thousands of entries stays in one task
-    only as long as it takes to emit them.
+    only as long as it takes to emit them.  The outer form plus the non-null
+    filter gives the same rows while keeping Spark from re-evaluating the
+    array expression in an inferred ``size > 0`` filter.
     """
-    return (movies.select("movie_id", "title", F.posexplode("ratings").alias("pos", "_e"))
+    return (movies.select("movie_id", "title", F.posexplode_outer("ratings").alias("pos", "_e"))
             .where(F.col("_e").isNotNull())
             .select("movie_id", "pos", "title",
                     F.col("_e.userId").alias("userId"), F.col("_e.rating").alias("rating")))

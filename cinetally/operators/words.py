@@ -132,12 +132,16 @@ FROM fw JOIN ft USING (file_path) JOIN wd USING (word), nf
 
 
 def bigram_counts(lines: DataFrame) -> DataFrame:
-    """Occurrences of each ordered pair of adjacent tokens of a line; pairs never span lines."""
+    """Occurrences of each ordered pair of adjacent tokens of a line; pairs never span lines.
+
+    Lines with fewer than two tokens yield no pair through the guard inside
+    the expression rather than a filter, so each line is tokenised once.
+    """
     t = F.col("_t")
     pairs = F.zip_with(F.slice(t, 1, F.size(t) - 1), F.slice(t, 2, F.size(t) - 1),
                        lambda a, b: F.struct(a.alias("first"), b.alias("second")))
-    return (lines.select(tokens("value").alias("_t")).where(F.size("_t") >= 2)
-            .select(F.explode(pairs).alias("_p"))
+    return (lines.select(tokens("value").alias("_t"))
+            .select(F.explode(F.when(F.size(t) >= 2, pairs)).alias("_p"))
             .groupBy(F.col("_p.first").alias("first"), F.col("_p.second").alias("second"))
             .agg(F.count(F.lit(1)).alias("n")))
 
