@@ -92,7 +92,10 @@ def test_current_ratings_and_movie_means_after_restart(spark, tmp_path, event_dr
     assert_same(rows_of(current), sql_rows(con, E.CURRENT_RATINGS_SQL))
     means = read_current(spark, f"{out}/means", "x string").select("movie_id", "n_ratings", "avg_rating")
     assert_same(rows_of(means), sql_rows(con, E.STREAMING_MOVIE_MEANS_SQL))
-    assert len(committed_versions(spark, f"{out}/current")) >= 4
+    # Every file was its own batch; the table keeps only the newest two versions.
+    batches = [p for p in (Path(ck) / "commits").iterdir() if p.name.isdigit()]
+    assert len(batches) >= 4
+    assert len(committed_versions(spark, f"{out}/current")) == 2
 
 
 def test_replayed_batch_rewrites_the_same_version(spark, tmp_path, event_drops):
