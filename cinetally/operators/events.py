@@ -277,3 +277,87 @@ SELECT title, avg(rating) AS avg_rating, count(*) AS n_ratings
 FROM ({CURRENT_RATINGS_SQL}) c JOIN movie_docs USING (movie_id)
 WHERE title IS NOT NULL GROUP BY title HAVING avg(rating) >= 4.0
 """
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def _titled(movies: DataFrame) -> DataFrame:
+    return movies.where(F.col("title").isNotNull()).select("movie_id", "title")
+
+
+def title_monthly_trend(events: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per title and calendar month of event time: distinct 'rate' events with a rating, and their mean.
+
+    Events are first reduced to one (count, sum) row per (movie, month), so
+    the join to titles sees at most six rows a movie for half a year of
+    events, and a heavily rated movie is collapsed by partial aggregation
+    before any shuffle.  Events of unknown or untitled movies drop out.
+    """
+    per_movie = (_rated(events).groupBy("movie_id", F.trunc("event_time", "month").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
+    return (per_movie.join(_titled(movies), "movie_id").groupBy("title", "month")
+            .agg(F.sum("_n").cast("long").alias("n"), F.sum("_s").alias("_s"))
+            .select("title", "month", "n", (F.col("_s") / F.col("n")).alias("avg_rating")))
+
+
+TITLE_MONTHLY_TREND_SQL = """
+SELECT title, CAST(date_trunc('month', event_time) AS DATE) AS month, count(*) AS n, avg(rating) AS avg_rating
+FROM (SELECT DISTINCT ON (event_id) * FROM rating_events) JOIN movie_docs USING (movie_id)
+WHERE op = 'rate' AND rating IS NOT NULL AND title IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def rating_drift_by_arrival(events: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per arrival day: count and mean of on-time and of late distinct 'rate' events, and late minus on-time.
+
+    An event is late when it arrived more than ``late_after_seconds`` after
+    it happened.  A feed whose late deliveries are biased shows as a steady
+    non-zero drift.
+    """
+    late = (F.unix_micros("ingest_time") - F.unix_micros("event_time")) > late_after_seconds * MICROS_PER_SECOND
+    on_time_rating = F.when(~late, F.col("rating"))
+    late_rating = F.when(late, F.col("rating"))
+    per_day = _rated(events).groupBy(F.to_date("ingest_time").alias("day")).agg(
+        F.count(on_time_rating).alias("n_on_time"), F.avg(on_time_rating).alias("avg_on_time"),
+        F.count(late_rating).alias("n_late"), F.avg(late_rating).alias("avg_late"))
+    return per_day.withColumn("drift", F.col("avg_late") - F.col("avg_on_time"))
+
+
+RATING_DRIFT_BY_ARRIVAL_SQL = """
+WITH r AS (
+  SELECT *, ingest_time > event_time + INTERVAL 1 HOUR AS late
+  FROM (SELECT DISTINCT ON (event_id) * FROM rating_events) WHERE op = 'rate' AND rating IS NOT NULL
+)
+SELECT CAST(ingest_time AS DATE) AS day,
+       count(*) FILTER (WHERE NOT late) AS n_on_time, avg(rating) FILTER (WHERE NOT late) AS avg_on_time,
+       count(*) FILTER (WHERE late) AS n_late, avg(rating) FILTER (WHERE late) AS avg_late,
+       avg(rating) FILTER (WHERE late) - avg(rating) FILTER (WHERE NOT late) AS drift
+FROM r GROUP BY 1
+"""
+
+
+def user_favourite_titles(events: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best titles by current rating (a title's best over its movies), ties by title.
+
+    The rank filter is planned as a group limit: every task keeps at most
+    ``k`` rows of each user before the shuffle on user, so a user who rated
+    a large share of all movies sends ``k`` rows a task, not all of them.
+    """
+    per_title = (current_ratings(events).join(_titled(movies), "movie_id")
+                 .groupBy("userId", "title").agg(F.max("rating").alias("rating")))
+    order = Window.partitionBy("userId").orderBy(F.col("rating").desc(), F.col("title").asc())
+    return (per_title.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("userId", F.col("rank").cast("int").alias("rank"), "title", "rating"))
+
+
+USER_FAVOURITE_TITLES_SQL = f"""
+WITH t AS (
+  SELECT userId, title, max(rating) AS rating
+  FROM ({CURRENT_RATINGS_SQL}) c JOIN movie_docs USING (movie_id)
+  WHERE title IS NOT NULL GROUP BY 1, 2
+)
+SELECT userId, CAST(row_number() OVER (PARTITION BY userId ORDER BY rating DESC, title) AS INTEGER) AS rank,
+       title, rating
+FROM t QUALIFY rank <= 10
+"""

@@ -60,3 +60,15 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "rating-model")
     M.fit_and_save(current.where(before), path)
     return M.score_saved(spark, path, current.where(~before))
+
+
+def title_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.title_monthly_trend(rating_events(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))
+
+
+def rating_drift_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.rating_drift_by_arrival(rating_events(spark, tables_dir))
+
+
+def user_favourite_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.user_favourite_titles(rating_events(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -250,3 +251,44 @@ def test_read_movies_and_rejects_cover_every_line(spark, tables):
     bad = landing.rejected_lines(spark, tables).select("line_id")
     assert ok.count() + bad.count() == total and ok.intersect(bad).count() == 0
     assert landing.rejected_line_reasons(spark, tables).where("reason = 'unreadable'").count() == 0
+
+
+def _events(spark, rows):
+    schema = ("event_id long, movie_id string, userId string, rating double, op string, "
+              "event_time timestamp, ingest_time timestamp")
+    base = dt.datetime(2026, 3, 1)
+    return spark.createDataFrame(
+        [(i, m, u, r, op, base + dt.timedelta(minutes=t), base + dt.timedelta(minutes=t + late))
+         for i, m, u, r, op, t, late in rows], schema)
+
+
+def test_favourite_titles_edge_cases(spark):
+    # Made-up movies and rating events for the test.
+    movies = spark.createDataFrame(
+        [("1", "Same"), ("2", "Same"), ("3", "Beta"), ("4", "Alpha"), ("5", None), ("6", "Gone")],
+        "movie_id string, title string").withColumn("ratings", F.lit(None))
+    events = _events(spark, [
+        (1, "1", "u", 2.0, "rate", 0, 0), (2, "2", "u", 4.5, "rate", 1, 0),   # best of a title's movies
+        (3, "3", "u", 4.0, "rate", 2, 0), (4, "4", "u", 4.0, "rate", 3, 0),   # a tie, broken by title
+        (5, "5", "u", 5.0, "rate", 4, 0),                                     # untitled movie drops out
+        (6, "6", "u", 5.0, "rate", 5, 0), (7, "6", "u", None, "unrate", 6, 0),  # withdrawn
+        (8, "9", "u", 5.0, "rate", 7, 0),                                     # unknown movie
+        (9, "3", "v", 1.0, "rate", 8, 0), (9, "3", "v", 1.0, "rate", 8, 0),  # a re-delivery
+    ])
+    got = [tuple(r) for r in E.user_favourite_titles(events, movies, k=2).orderBy("userId", "rank").collect()]
+    assert got == [("u", 1, "Same", 4.5), ("u", 2, "Alpha", 4.0), ("v", 1, "Beta", 1.0)]
+
+
+def test_rating_drift_and_monthly_trend_edge_cases(spark):
+    # Made-up rating events for the test: late means more than an hour after the event.
+    movies = spark.createDataFrame([("1", "T"), ("2", "T"), ("3", None)], "movie_id string, title string")
+    events = _events(spark, [
+        (1, "1", "a", 4.0, "rate", 0, 0), (2, "2", "b", 2.0, "rate", 0, 60),  # exactly an hour: on time
+        (3, "1", "c", 1.0, "rate", 0, 61), (3, "1", "c", 1.0, "rate", 0, 61),  # late, delivered twice
+        (4, "3", "d", 5.0, "rate", 0, 0), (5, "1", "e", None, "unrate", 0, 120),
+    ])
+    drift = E.rating_drift_by_arrival(events).collect()
+    assert [tuple(r) for r in drift] == [(drift[0].day, 3, 11.0 / 3, 1, 1.0, 1.0 - 11.0 / 3)]
+    trend = [tuple(r) for r in E.title_monthly_trend(events, movies).collect()]
+    assert [(t, n, a) for t, _, n, a in trend] == [("T", 3, 7.0 / 3)]
+    assert str(trend[0][1]) == "2026-03-01"

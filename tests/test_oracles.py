@@ -62,6 +62,9 @@ EVENT_CASES = [
     (events.user_rating_sessions, E.USER_RATING_SESSIONS_SQL),
     (events.daily_active_raters, E.DAILY_ACTIVE_RATERS_SQL),
     (events.orphan_rating_events, E.ORPHAN_RATING_EVENTS_SQL),
+    (events.title_monthly_trend, E.TITLE_MONTHLY_TREND_SQL),
+    (events.rating_drift_by_arrival, E.RATING_DRIFT_BY_ARRIVAL_SQL),
+    (events.user_favourite_titles, E.USER_FAVOURITE_TITLES_SQL),
 ]
 
 
