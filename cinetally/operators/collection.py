@@ -476,3 +476,44 @@ def approx_rating_median_per_title(movies: DataFrame, accuracy: int = 10000) ->
     e = flatten_ratings(movies).where(F.col("title").isNotNull() & is_usable("rating"))
     return e.groupBy("title").agg(F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"),
                                   F.count(F.lit(1)).alias("n_ratings"))
+
+
+def title_raters(movies: DataFrame) -> DataFrame:
+    """Distinct (title, userId) pairs: a non-null entry with a non-null user id in a titled document."""
+    return (flatten_ratings(movies).where(F.col("title").isNotNull() & F.col("userId").isNotNull())
+            .select("title", "userId").distinct())
+
+
+def most_rated_title(movies: DataFrame) -> str | None:
+    """The title with the most distinct raters, ties by title in byte order; None when nothing is rated."""
+    counts = title_raters(movies).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    best = top_k(counts, 1, [F.col("n").desc(), F.col("title").asc()]).first()
+    return None if best is None else best["title"]
+
+
+def titles_co_rated_with(movies: DataFrame, title: str, min_users: int = 3) -> DataFrame:
+    """Every other title rated by at least ``min_users`` of the users who rated ``title``.
+
+    The raters of ``title`` are semi-joined to all (title, user) pairs and the
+    survivors counted per title: linear in the ratings, with no pairs listed
+    within a user.  A heavy user's many titles meet one row of the rater
+    set, and adaptive execution splits that user's join partition.
+    """
+    pairs = title_raters(movies)
+    raters = pairs.where(F.col("title") == F.lit(title)).select("userId")
+    return (pairs.where(F.col("title") != F.lit(title)).join(raters, "userId", "left_semi")
+            .groupBy("title").agg(F.count(F.lit(1)).alias("n_users"))
+            .where(F.col("n_users") >= min_users)
+            .select(F.lit(title).alias("focus_title"), "title", "n_users"))
+
+
+TITLES_CO_RATED_WITH_MOST_RATED_SQL = f"""
+WITH {ENTRIES_CTE}, p AS (
+  SELECT DISTINCT title, userId FROM e WHERE title IS NOT NULL AND userId IS NOT NULL
+), f AS (
+  SELECT title FROM p GROUP BY title ORDER BY count(*) DESC, title LIMIT 1
+)
+SELECT f.title AS focus_title, p.title, count(*) AS n_users
+FROM p JOIN p AS q ON p.userId = q.userId JOIN f ON q.title = f.title
+WHERE p.title <> f.title GROUP BY 1, 2 HAVING count(*) >= 3
+"""

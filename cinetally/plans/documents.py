@@ -124,3 +124,15 @@ def approx_rating_median_per_title(spark: SparkSession, tables_dir: str) -> Data
 def rater_movie_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the movie-user rating graph, labelled by their smallest movie_id."""
     return G.connected_components(G.rating_edges(stored_movies(spark, tables_dir)))
+
+
+CO_RATERS = 3
+
+
+def titles_co_rated_with_most_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles sharing at least three raters with the title that has the most distinct raters."""
+    movies = stored_movies(spark, tables_dir)
+    focus = C.most_rated_title(movies)
+    if focus is None:
+        return spark.createDataFrame([], "focus_title string, title string, n_users bigint")
+    return C.titles_co_rated_with(movies, focus, CO_RATERS)

@@ -292,3 +292,20 @@ def test_rating_drift_and_monthly_trend_edge_cases(spark):
     trend = [tuple(r) for r in E.title_monthly_trend(events, movies).collect()]
     assert [(t, n, a) for t, _, n, a in trend] == [("T", 3, 7.0 / 3)]
     assert str(trend[0][1]) == "2026-03-01"
+
+
+def test_titles_co_rated_with_edge_cases(spark):
+    # Made-up rating documents for the test.
+    movies = spark.createDataFrame([
+        ("1", "Focus", [("a", 1.0), ("b", None), ("c", 2.0), ("d", 3.0), None, (None, 4.0)]),
+        ("2", "Focus", [("e", 1.0), ("a", 5.0)]),
+        ("3", "Near", [("a", 1.0), ("a", 1.0), ("b", float("nan")), ("c", 1.0)]),  # a twice counts once
+        ("4", "Near", [("e", 2.0)]),
+        ("5", "Far", [("a", 1.0), ("b", 1.0), ("010", 1.0), (None, 1.0)]),  # '010' is not 'a'-'e'
+        ("6", None, [("c", 1.0), ("d", 1.0), ("e", 1.0)]),                   # untitled
+        ("7", "Empty", []), ("8", "Null", None),
+    ], "movie_id string, title string, ratings array<struct<userId:string, rating:double>>")
+    assert C.most_rated_title(movies) == "Focus"
+    got = {(r.title, r.n_users) for r in C.titles_co_rated_with(movies, "Focus", 2).collect()}
+    assert got == {("Near", 4), ("Far", 2)}
+    assert {r.title for r in C.titles_co_rated_with(movies, "Focus", 3).collect()} == {"Near"}

@@ -35,6 +35,7 @@ CASES = [
     (documents.title_mean_rank, C.TITLE_MEAN_RANK_SQL),
     (documents.movie_rank_within_title, C.MOVIE_RANK_WITHIN_TITLE_SQL),
     (documents.user_rating_bias, C.USER_RATING_BIAS_SQL),
+    (documents.titles_co_rated_with_most_rated, C.TITLES_CO_RATED_WITH_MOST_RATED_SQL),
     (corpus.word_count, W.WORD_COUNT_SQL),
     (corpus.word_count_per_file, W.WORD_COUNT_PER_FILE_SQL),
     (corpus.top_words, W.TOP_WORDS_SQL),
