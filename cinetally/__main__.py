@@ -7,7 +7,7 @@ import logging
 import sys
 
 from cinetally.plans.jobs import MOVIE_JOBS, movie_job, word_count_job
-from cinetally.session import build_session
+from cinetally.session import build_session, size_shuffles
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(f"cinetally-{args.job}")
     try:
+        size_shuffles(spark, args.input)
         if args.job == "word_count":
             word_count_job(spark, args.input, args.output, args.single_file)
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -58,3 +59,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/cinetally-runs/{name}-{uuid.uuid4().hex}"
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under ``paths`` (files, folders or globs), from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        pattern = jvm.org.apache.hadoop.fs.Path(path)
+        fs = pattern.getFileSystem(conf)
+        for status in fs.globStatus(pattern) or []:
+            total += fs.getContentSummary(status.getPath()).getLength()
+    return total
+
+
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def size_shuffles(spark: SparkSession, *paths: str, expansion: float = 4.0,
+                  partition_bytes: int = SHUFFLE_PARTITION_BYTES) -> int:
+    """Start adaptive execution from enough shuffle partitions for the input under ``paths``.
+
+    Adaptive execution merges small shuffle partitions into ``partition_bytes``
+    but never splits a large one (skewed joins aside), so the initial number
+    must suit the largest shuffle: the input size times ``expansion``
+    (decompression and unnesting make rows larger than their Parquet bytes)
+    over ``partition_bytes``.  It never goes below ``spark.sql.shuffle.partitions``.
+    Returns the number set.
+    """
+    wanted = math.ceil(input_bytes(spark, *paths) * expansion / partition_bytes)
+    partitions = max(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+    return partitions
