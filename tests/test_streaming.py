@@ -48,8 +48,8 @@ def _write_drops(table: pa.Table, folder: Path, n_files: int, redeliver: bool) -
 def event_drops(data_root, tmp_path_factory):
     tables = str(data_root / "odd")
     con = duck(tables)
-    rows = con.execute("SELECT event_id, movie_id, userId, rating, op, event_time, ingest_time "
-                       "FROM rating_events ORDER BY ingest_time, event_id").to_arrow_table()
+    rows = con.sql("SELECT event_id, movie_id, userId, rating, op, event_time, ingest_time "
+                   "FROM rating_events ORDER BY ingest_time, event_id").to_arrow_table()
     rows = rows.cast(_arrow_schema(RATING_EVENTS))
     return tables, _write_drops(rows, tmp_path_factory.mktemp("events") / "all", 4, redeliver=True)
 
@@ -125,8 +125,8 @@ def test_hourly_counts_update_late_windows(spark, tmp_path, event_drops):
 def test_hourly_counts_on_time_emit_closed_windows_once(spark, tmp_path, data_root):
     tables = str(data_root / "sf0.001")
     con = duck(tables)
-    rows = con.execute("SELECT event_id, movie_id, userId, rating, op, event_time, ingest_time "
-                       "FROM rating_events ORDER BY ingest_time, event_id").to_arrow_table()
+    rows = con.sql("SELECT event_id, movie_id, userId, rating, op, event_time, ingest_time "
+                   "FROM rating_events ORDER BY ingest_time, event_id").to_arrow_table()
     drops = _write_drops(rows.cast(_arrow_schema(RATING_EVENTS)), tmp_path / "all", 3, redeliver=False)
     out, ck = str(tmp_path / "ontime"), str(tmp_path / "ck")
     _run_in_two_stops(tmp_path, drops,
@@ -139,7 +139,7 @@ def test_hourly_counts_on_time_emit_closed_windows_once(spark, tmp_path, data_ro
 def test_streaming_word_count_across_restart(spark, tmp_path, data_root):
     tables = str(data_root / "odd")
     con = duck(tables)
-    rows = con.execute("SELECT line_id, file_path, line_no, value FROM corpus_lines ORDER BY line_id").to_arrow_table()
+    rows = con.sql("SELECT line_id, file_path, line_no, value FROM corpus_lines ORDER BY line_id").to_arrow_table()
     drops = _write_drops(rows.cast(_arrow_schema(LINES)), tmp_path / "all", 5, redeliver=False)
     out, ck = str(tmp_path / "words"), str(tmp_path / "ck")
     _run_in_two_stops(tmp_path, drops, lambda src, **kw: ST.start_streaming_word_count(spark, src, out, ck, **kw))
@@ -150,7 +150,7 @@ def test_streaming_word_count_across_restart(spark, tmp_path, data_root):
 def test_stream_ingest_writes_each_line_once(spark, tmp_path, data_root):
     tables = str(data_root / "odd")
     con = duck(tables)
-    rows = con.execute("SELECT line_id, file_path, line_no, value FROM movie_lines ORDER BY line_id").to_arrow_table()
+    rows = con.sql("SELECT line_id, file_path, line_no, value FROM movie_lines ORDER BY line_id").to_arrow_table()
     drops = _write_drops(rows.cast(_arrow_schema(LINES)), tmp_path / "all", 4, redeliver=False)
     out, ck = str(tmp_path / "ingest"), str(tmp_path / "ck")
     _run_in_two_stops(tmp_path, drops, lambda src, **kw: SL.start_stream_ingest_movie_lines(spark, src, out, ck, **kw))
