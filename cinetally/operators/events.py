@@ -361,3 +361,25 @@ SELECT userId, CAST(row_number() OVER (PARTITION BY userId ORDER BY rating DESC,
        title, rating
 FROM t QUALIFY rank <= 10
 """
+
+
+def monthly_user_retention(events: DataFrame) -> DataFrame:
+    """Per first-activity month (cohort) and calendar month: users of the cohort active that month.
+
+    Any event counts as activity.  Users are reduced to their distinct active
+    months first (re-deliveries share an event time, so they change
+    nothing); the cohort is the least of a user's months, a window over at
+    most one row per month, so a user with millions of events is a handful
+    of rows by then.
+    """
+    active = events.select("userId", F.trunc("event_time", "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("userId")).alias("cohort_month")
+    return (active.select(cohort, "month").groupBy("cohort_month", "month")
+            .agg(F.count(F.lit(1)).alias("n_users")))
+
+
+MONTHLY_USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('month', event_time) AS DATE) AS month FROM rating_events),
+c AS (SELECT userId, min(month) AS cohort_month FROM a GROUP BY userId)
+SELECT cohort_month, month, count(*) AS n_users FROM a JOIN c USING (userId) GROUP BY 1, 2
+"""

@@ -72,3 +72,7 @@ def rating_drift_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_favourite_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.user_favourite_titles(rating_events(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))
+
+
+def monthly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.monthly_user_retention(rating_events(spark, tables_dir))

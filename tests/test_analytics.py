@@ -309,3 +309,17 @@ def test_titles_co_rated_with_edge_cases(spark):
     got = {(r.title, r.n_users) for r in C.titles_co_rated_with(movies, "Focus", 2).collect()}
     assert got == {("Near", 4), ("Far", 2)}
     assert {r.title for r in C.titles_co_rated_with(movies, "Focus", 3).collect()} == {"Near"}
+
+
+def test_monthly_user_retention_edge_cases(spark):
+    # Made-up rating events for the test, minutes after 2026-03-01.
+    month = 31 * 24 * 60
+    events = _events(spark, [
+        (1, "1", "a", 4.0, "rate", 0, 0), (1, "1", "a", 4.0, "rate", 0, 0),      # a re-delivery
+        (2, "1", "a", None, "unrate", 2 * month, 0),                              # unrate is activity
+        (3, "2", "b", 3.0, "rate", month, 5), (4, "3", "b", 3.0, "rate", month + 1, 0),
+        (5, "2", "c", 1.0, "rate", -60, 0),                                       # February
+    ])
+    got = {(str(c), str(m), n) for c, m, n in E.monthly_user_retention(events).collect()}
+    assert got == {("2026-03-01", "2026-03-01", 1), ("2026-03-01", "2026-05-01", 1),
+                   ("2026-04-01", "2026-04-01", 1), ("2026-02-01", "2026-02-01", 1)}
