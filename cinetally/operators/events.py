@@ -2,9 +2,11 @@
 
 Re-delivered events are whole-row copies sharing an ``event_id``.  Where a
 count must see each event once, events are first de-duplicated by a shuffle
-on ``event_id`` (uniform, so immune to hot users or movies) and only then
+keyed on ``event_id`` (uniform, so immune to hot users or movies) and only then
 grouped; where a result is a maximum, copies are harmless and no
-de-duplication is needed.  Days and hours are UTC.
+de-duplication is needed.  Because copies are equal in every column, filters
+apply before the de-duplication and it keeps only the columns a query reads.
+Days and hours are UTC.
 """
 
 from __future__ import annotations
@@ -16,9 +18,20 @@ MICROS_PER_SECOND = 1_000_000
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each event once; copies are identical, so which copy survives does not matter."""
-    return events.dropDuplicates(["event_id"])
+EVENT_COLUMNS = ["event_id", "movie_id", "userId", "rating", "op", "event_time", "ingest_time"]
+
+
+def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Each event once, with ``event_id`` and ``columns`` (default: every event column).
+
+    Copies of an event are equal in every column, so the distinct projected
+    rows are exactly one per event.  Grouping on the kept columns is a hash
+    aggregation with an empty buffer (a per-event ``first()`` would need a
+    sort of the whole stream), each task drops its local copies before the
+    shuffle, and filters on those columns are pushed below it to the scan.
+    """
+    kept = ["event_id", *[c for c in (columns or EVENT_COLUMNS) if c != "event_id"]]
+    return events.select(*kept).distinct()
 
 
 DISTINCT_EVENTS_SQL = """
@@ -53,13 +66,16 @@ SELECT movie_id, userId, rating, event_time AS updated_at FROM (
 """
 
 
-def _rated(events: DataFrame) -> DataFrame:
-    return distinct_events(events).where((F.col("op") == "rate") & F.col("rating").isNotNull())
+def _rated(events: DataFrame, *columns: str) -> DataFrame:
+    """Distinct 'rate' events that carry a rating, with ``columns``."""
+    rated = events.where((F.col("op") == "rate") & F.col("rating").isNotNull())
+    return distinct_events(rated, *columns)
 
 
 def movie_daily_ratings(events: DataFrame) -> DataFrame:
     """Per movie and event day: number and mean of distinct 'rate' events with a rating."""
-    return (_rated(events).groupBy("movie_id", F.to_date("event_time").alias("day"))
+    return (_rated(events, "movie_id", "event_time", "rating")
+            .groupBy("movie_id", F.to_date("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")))
 
 
@@ -76,7 +92,8 @@ def rolling_7day_movie_counts(events: DataFrame) -> DataFrame:
     The window runs over one row per (movie, day), so a movie's window holds
     at most one row per calendar day, however many events it has.
     """
-    daily = (_rated(events).groupBy("movie_id", F.to_date("event_time").alias("day"))
+    daily = (_rated(events, "movie_id", "event_time")
+             .groupBy("movie_id", F.to_date("event_time").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_day")))
     day_number = F.unix_date("day")
     week = Window.partitionBy("movie_id").orderBy(day_number).rangeBetween(-6, 0)
@@ -97,7 +114,7 @@ FROM d
 
 def user_activity_span(events: DataFrame) -> DataFrame:
     """Per user: first and last event time, distinct events, distinct movies."""
-    per_movie = (distinct_events(events).groupBy("userId", "movie_id")
+    per_movie = (distinct_events(events, "userId", "movie_id", "event_time").groupBy("userId", "movie_id")
                  .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
                       F.count(F.lit(1)).alias("_n")))
     return per_movie.groupBy("userId").agg(
@@ -143,7 +160,7 @@ def user_rating_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     continues a session begun earlier.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    ev = (distinct_events(events)
+    ev = (distinct_events(events, "userId", "event_time")
           .select("userId", "event_id", "event_time",
                   F.date_trunc("hour", "event_time").alias("_bucket"),
                   F.unix_micros("event_time").alias("_t")))
@@ -185,7 +202,8 @@ FROM k GROUP BY userId, sid
 
 def daily_active_raters(events: DataFrame) -> DataFrame:
     """Per event day: distinct users and distinct events."""
-    per_user = (distinct_events(events).groupBy(F.to_date("event_time").alias("day"), "userId")
+    per_user = (distinct_events(events, "event_time", "userId")
+                .groupBy(F.to_date("event_time").alias("day"), "userId")
                 .agg(F.count(F.lit(1)).alias("_n")))
     return per_user.groupBy("day").agg(F.count(F.lit(1)).alias("n_users"),
                                        F.sum("_n").cast("long").alias("n_events"))
@@ -200,12 +218,11 @@ FROM (SELECT DISTINCT ON (event_id) * FROM rating_events) GROUP BY 1
 def orphan_rating_events(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Distinct events whose movie_id matches no stored document.
 
-    An anti join on movie_id; adaptive execution broadcasts the document ids
-    only once their measured size is small, and splits a hot movie's
-    partition otherwise.
+    The anti join on movie_id comes first, so only the few orphans are
+    de-duplicated; adaptive execution broadcasts the document ids only once
+    their measured size is small, and splits a hot movie's partition otherwise.
     """
-    return distinct_events(events).join(movies.select("movie_id"), "movie_id", "left_anti").select(
-        "event_id", "movie_id", "userId", "rating", "op", "event_time", "ingest_time")
+    return distinct_events(events.join(movies.select("movie_id"), "movie_id", "left_anti"))
 
 
 ORPHAN_RATING_EVENTS_SQL = """
@@ -217,7 +234,7 @@ WHERE movie_id NOT IN (SELECT movie_id FROM movie_docs)
 
 def hourly_rating_counts(events: DataFrame) -> DataFrame:
     """Distinct 'rate' events per movie and whole UTC hour of event time, however late they arrived."""
-    rate = distinct_events(events).where(F.col("op") == "rate")
+    rate = distinct_events(events.where(F.col("op") == "rate"), "event_time", "movie_id")
     return (rate.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "movie_id")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -232,7 +249,8 @@ def hourly_counts_on_time(events: DataFrame, close_after_hours: int = 2) -> Data
     """As :func:`hourly_rating_counts`, counting only events that arrived before their window closed."""
     window_start = F.date_trunc("hour", "event_time")
     closes = window_start + F.make_interval(hours=F.lit(1 + close_after_hours))
-    rate = distinct_events(events).where((F.col("op") == "rate") & (F.col("ingest_time") < closes))
+    on_time = (F.col("op") == "rate") & (F.col("ingest_time") < closes)
+    rate = distinct_events(events.where(on_time), "event_time", "movie_id")
     return rate.groupBy(window_start.alias("window_start"), "movie_id").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -245,7 +263,7 @@ WHERE op = 'rate' AND ingest_time < date_trunc('hour', event_time) + INTERVAL 3
 
 def ratings_per_user_from_events(events: DataFrame) -> DataFrame:
     """Distinct 'rate' events per user."""
-    return (distinct_events(events).where(F.col("op") == "rate").groupBy("userId")
+    return (distinct_events(events.where(F.col("op") == "rate"), "userId").groupBy("userId")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -294,7 +312,8 @@ def title_monthly_trend(events: DataFrame, movies: DataFrame) -> DataFrame:
     events, and a heavily rated movie is collapsed by partial aggregation
     before any shuffle.  Events of unknown or untitled movies drop out.
     """
-    per_movie = (_rated(events).groupBy("movie_id", F.trunc("event_time", "month").alias("month"))
+    per_movie = (_rated(events, "movie_id", "event_time", "rating")
+                 .groupBy("movie_id", F.trunc("event_time", "month").alias("month"))
                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
     return (per_movie.join(_titled(movies), "movie_id").groupBy("title", "month")
             .agg(F.sum("_n").cast("long").alias("n"), F.sum("_s").alias("_s"))
@@ -318,7 +337,8 @@ def rating_drift_by_arrival(events: DataFrame, late_after_seconds: int = LATE_AF
     late = (F.unix_micros("ingest_time") - F.unix_micros("event_time")) > late_after_seconds * MICROS_PER_SECOND
     on_time_rating = F.when(~late, F.col("rating"))
     late_rating = F.when(late, F.col("rating"))
-    per_day = _rated(events).groupBy(F.to_date("ingest_time").alias("day")).agg(
+    rated = _rated(events, "rating", "event_time", "ingest_time")
+    per_day = rated.groupBy(F.to_date("ingest_time").alias("day")).agg(
         F.count(on_time_rating).alias("n_on_time"), F.avg(on_time_rating).alias("avg_on_time"),
         F.count(late_rating).alias("n_late"), F.avg(late_rating).alias("avg_late"))
     return per_day.withColumn("drift", F.col("avg_late") - F.col("avg_on_time"))
