@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import tokens
+from cinetally.session import ensure_checkpoint_dir
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -101,9 +102,16 @@ def inverted_index(lines: DataFrame) -> DataFrame:
 def tf_idf(lines: DataFrame) -> DataFrame:
     """tf = count in file / tokens in file; idf = ln(N / files containing the word); N counts every file.
 
-    N is a scalar subquery, evaluated once and inlined into the plan.
+    The per-file word counts are checkpointed once to the shared checkpoint
+    folder, and the file totals, the document frequencies and the result all
+    read that copy, so the corpus is tokenised and shuffled once rather than
+    once per use.  The two small per-file and per-word tables are joined
+    back; adaptive execution broadcasts them once measured small, and a word
+    found in every file is one row of the per-word table.  N is a scalar
+    subquery over the file names.
     """
-    per_file_word = word_count_per_file(lines)
+    ensure_checkpoint_dir(lines.sparkSession)
+    per_file_word = word_count_per_file(lines).checkpoint()
     file_tokens = per_file_word.groupBy("file_path").agg(F.sum("n").alias("_file_tokens"))
     word_files = per_file_word.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     n_files = lines.select(F.count_distinct("file_path").cast("double")).scalar()
