@@ -165,19 +165,28 @@ GROUP BY 1, 2
 
 
 def file_text_stats(lines: DataFrame) -> DataFrame:
-    """Per file: lines, lines without a token, tokens, distinct tokens, and code points of all values."""
-    per_line = lines.select("file_path", F.size(tokens("value")).alias("_tokens"),
-                            F.char_length("value").alias("_chars"))
-    sizes = per_line.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("_tokens") == 0).alias("n_blank_lines"),
+    """Per file: lines, lines without a token, tokens, distinct tokens, and code points of all values.
+
+    One pass: each line is tokenised once and unnested with positions, and
+    the line's own figures ride on its first token (or on the single empty
+    row a line without tokens yields).  Per-line and per-word sums then come
+    from one aggregation on (file, word) and one on file, both partially
+    aggregated, with no join.
+    """
+    rows = lines.select("file_path", F.char_length("value").alias("_chars"),
+                        F.posexplode_outer(tokens("value")).alias("_pos", "word"))
+    first = F.coalesce(F.col("_pos") == 0, F.lit(True))
+    per_word = rows.groupBy("file_path", "word").agg(
+        F.count("word").alias("_tokens"),
+        F.count_if(first).alias("_lines"),
+        F.count_if(F.col("word").isNull()).alias("_blank"),
+        F.sum(F.when(first, F.col("_chars"))).alias("_chars"))
+    return per_word.groupBy("file_path").agg(
+        F.sum("_lines").cast("long").alias("n_lines"),
+        F.sum("_blank").cast("long").alias("n_blank_lines"),
         F.sum("_tokens").cast("long").alias("n_tokens"),
-        F.sum("_chars").cast("long").alias("n_chars"))
-    vocab = (word_count_per_file(lines).groupBy("file_path")
-             .agg(F.count(F.lit(1)).alias("n_words")))
-    return (sizes.join(vocab, "file_path", "left")
-            .select("file_path", "n_lines", "n_blank_lines", "n_tokens",
-                    F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), "n_chars"))
+        F.count("word").alias("n_words"),
+        F.coalesce(F.sum("_chars"), F.lit(0)).cast("long").alias("n_chars"))
 
 
 FILE_TEXT_STATS_SQL = r"""
