@@ -160,10 +160,11 @@ def user_rating_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     continues a session begun earlier.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    ev = (distinct_events(events, "userId", "event_time")
-          .select("userId", "event_id", "event_time",
-                  F.date_trunc("hour", "event_time").alias("_bucket"),
-                  F.unix_micros("event_time").alias("_t")))
+    # Copies of an event share its user and bucket, so one shuffle on (user, bucket) both meets the
+    # copies for de-duplication and places each bucket for the ordering window.
+    ev = (events.select("userId", "event_id", "event_time", F.date_trunc("hour", "event_time").alias("_bucket"))
+          .repartition("userId", "_bucket").distinct()
+          .withColumn("_t", F.unix_micros("event_time")))
     in_bucket = Window.partitionBy("userId", "_bucket").orderBy("_t", "event_id")
     ev = ev.withColumn("_prev", F.lag("_t").over(in_bucket))
     inner_start = F.when(F.col("_t") - F.col("_prev") > gap, F.col("_t"))
