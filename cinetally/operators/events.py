@@ -161,9 +161,13 @@ def user_rating_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     """
     gap = gap_seconds * MICROS_PER_SECOND
     # Copies of an event share its user and bucket, so one shuffle on (user, bucket) both meets the
-    # copies for de-duplication and places each bucket for the ordering window.
-    ev = (events.select("userId", "event_id", "event_time", F.date_trunc("hour", "event_time").alias("_bucket"))
-          .repartition("userId", "_bucket").distinct()
+    # copies for de-duplication and places each bucket for the ordering window.  The explicit filter
+    # on the never-null keys makes the join's inferred filters redundant, so both uses of these rows
+    # plan the same exchange and Spark reuses it: the events are read and shuffled once.
+    keyed = (events.where(F.col("userId").isNotNull())
+             .select("userId", "event_id", "event_time", F.date_trunc("hour", "event_time").alias("_bucket"))
+             .where(F.col("_bucket").isNotNull()))
+    ev = (keyed.repartition("userId", "_bucket").distinct()
           .withColumn("_t", F.unix_micros("event_time")))
     in_bucket = Window.partitionBy("userId", "_bucket").orderBy("_t", "event_id")
     ev = ev.withColumn("_prev", F.lag("_t").over(in_bucket))

@@ -110,3 +110,34 @@ def test_filters_reach_the_scan(spark, small):
     df = events.rating_events(spark, small).where(F.col("op") == "rate").select("movie_id")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(op), EqualTo(op,rate)]" in plan
+
+
+def _final_plan(df) -> str:
+    """The adaptive plan after running ``df``, where exchange reuse is visible."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+EVENT_QUERIES = [events.movie_daily_ratings, events.rolling_7day_movie_counts, events.user_activity_span,
+                 events.daily_active_raters, events.title_monthly_trend, events.rating_drift_by_arrival,
+                 events.orphan_rating_events, events.monthly_user_retention, events.user_rating_sessions]
+
+
+@pytest.mark.parametrize("query", EVENT_QUERIES, ids=[q.__name__ for q in EVENT_QUERIES])
+def test_events_deduplicate_by_hashing_and_read_once(spark, small, query):
+    plan = _final_plan(query(spark, small))
+    assert "SortAggregate" not in plan
+    assert plan.count("rating_events.parquet") == 1
+
+
+def test_rated_event_filters_reach_the_scan(spark, small):
+    plan = _plan(events.movie_daily_ratings(spark, small))
+    assert "PushedFilters: [IsNotNull(op), EqualTo(op,rate), IsNotNull(rating)]" in plan
+
+
+def test_text_statistics_tokenise_once(spark, small):
+    plan = _plan(corpus.file_text_stats(spark, small))
+    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "regexp_extract_all" not in _plan(corpus.tf_idf(spark, small))
