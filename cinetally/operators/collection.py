@@ -106,19 +106,25 @@ LEFT JOIN (SELECT movie_id, count(DISTINCT userId) AS k FROM e GROUP BY movie_id
 def user_rating_summary(movies: DataFrame) -> DataFrame:
     """Per user id text: entries, distinct documents, distinct titles, mean usable rating.
 
-    Entries are first reduced per (user, document), which also gives the
-    document count without a distinct aggregate.
+    Entries are shuffled once on (user, title): a user's documents of one
+    title meet in one partition, so the per-document and per-title figures
+    are local and give the document and title counts without distinct
+    aggregates.  Only one row per (user, title) crosses the second shuffle,
+    on user, and a heavy user is spread over titles in the first.
     """
     e = flatten_ratings(movies).where(F.col("userId").isNotNull())
     usable = is_usable("rating")
-    per_doc = e.groupBy("userId", "movie_id", "title").agg(
+    per_doc = e.repartition("userId", "title").groupBy("userId", "title", "movie_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(usable).alias("_nu"),
         F.sum(F.when(usable, F.col("rating"))).alias("_s"))
-    return per_doc.groupBy("userId").agg(
+    per_title = per_doc.groupBy("userId", "title").agg(
+        F.sum("_n").alias("_n"), F.sum("_nu").alias("_nu"), F.sum("_s").alias("_s"),
+        F.count(F.lit(1)).alias("_docs"))
+    return per_title.groupBy("userId").agg(
         F.sum("_n").cast("long").alias("n_entries"),
-        F.count(F.lit(1)).alias("n_movies"),
-        F.count_distinct("title").alias("n_titles"),
+        F.sum("_docs").cast("long").alias("n_movies"),
+        F.count("title").alias("n_titles"),
         F.try_divide(F.sum("_s"), F.sum("_nu").cast("double")).alias("avg_rating"))
 
 
