@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinetally.operators.documents import flatten_ratings
@@ -69,8 +68,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None =
     converges only at the rate ``damping``.  The side totals have a closed
     form at the fixed point, so each round rescales both sides to it; what is
     left decays at ``damping`` times the walk's second eigenvalue.  Within a
-    round the dst side is updated from the src scores just computed.  Rounds
-    stop when the total absolute change falls below ``tolerance`` (default
+    round the dst side is updated from the src scores just computed.  Each
+    step is one Spark job: the rescale factor follows from the side totals,
+    and the change is observed while the step's scores are checkpointed.
+    Rounds stop when the total absolute change falls below ``tolerance`` (default
     1e-8 / N, inside a relative error of 1e-6 per node since every score is
     at least (1 - damping)/N).  Each round's scores are checkpointed, which
     keeps the plan of a round independent of how many rounds came before.
@@ -91,22 +92,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None =
     src_scores = src_deg.withColumn("score", F.lit(1.0 / n_nodes))
     dst_scores = dst_deg.withColumn("score", F.lit(1.0 / n_nodes))
 
-    def step(scores: DataFrame, key: str, into: DataFrame, other: str, target: float) -> tuple[DataFrame, float]:
+    def step(scores: DataFrame, key: str, n_side: int, into: DataFrame, other: str, into_total: float,
+             target: float) -> tuple[DataFrame, float]:
         share = F.col("score") / F.col("_deg")
         incoming = (edges.join(into.select(other, share.alias("_share")), other)
                     .groupBy(key).agg(F.sum("_share").alias("_in")))
-        raw = (scores.join(incoming, key)
-               .select(key, "_deg", "score", (F.lit(teleport) + damping * F.col("_in")).alias("_raw"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-        total, change = raw.agg(F.sum("_raw"), F.sum(F.abs(F.col("_raw") - F.col("score")))).first()
-        scaled = raw.select(key, "_deg", (F.col("_raw") * (target / total)).alias("score")).checkpoint()
-        raw.unpersist()
-        return scaled, change
-
+        # Every node has an edge, so all of the other side's mass arrives and the raw total is
+        # known without a pass over the data; the change is observed while the checkpoint is written.
+        factor = target / (teleport * n_side + damping * into_total)
+        new = (F.lit(teleport) + damping * F.col("_in")) * factor
+        seen = Observation()
+        scaled = (scores.join(incoming, key)
+                  .observe(seen, F.sum(F.abs(new - F.col("score"))).alias("change"))
+                  .select(key, "_deg", new.alias("score"))
+                  .checkpoint())
+        return scaled, seen.get["change"]
+
+    dst_total = n_dst / n_nodes
     for rounds in range(1, max_rounds + 1):
-        new_src, change_src = step(src_scores, src, dst_scores, dst, target_src)
-        new_dst, change_dst = step(dst_scores, dst, new_src, src, target_dst)
-        src_scores, dst_scores = new_src, new_dst
+        new_src, change_src = step(src_scores, src, n_src, dst_scores, dst, dst_total, target_src)
+        new_dst, change_dst = step(dst_scores, dst, n_dst, new_src, src, target_src, target_dst)
+        src_scores, dst_scores, dst_total = new_src, new_dst, target_dst
         if change_src + change_dst < tolerance:
             break
     else:
