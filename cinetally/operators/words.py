@@ -143,11 +143,13 @@ def bigram_counts(lines: DataFrame) -> DataFrame:
     """Occurrences of each ordered pair of adjacent tokens of a line; pairs never span lines.
 
     Lines with fewer than two tokens yield no pair through the guard inside
-    the expression rather than a filter, so each line is tokenised once.
+    the expression rather than a filter, so each line is tokenised once.  The
+    pairs come from zipping the token array with itself shifted by one, a
+    plain expression rather than a lambda, so it stays in generated code.
     """
     t = F.col("_t")
-    pairs = F.zip_with(F.slice(t, 1, F.size(t) - 1), F.slice(t, 2, F.size(t) - 1),
-                       lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    n = F.size(t) - 1
+    pairs = F.arrays_zip(F.slice(t, 1, n).alias("first"), F.slice(t, 2, n).alias("second"))
     return (lines.select(tokens("value").alias("_t"))
             .select(F.explode(F.when(F.size(t) >= 2, pairs)).alias("_p"))
             .groupBy(F.col("_p.first").alias("first"), F.col("_p.second").alias("second"))
