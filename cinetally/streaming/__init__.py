@@ -8,4 +8,36 @@ or re-applying input.  Keyed results are kept as versioned tables
 exactly-once file sink.
 """
 
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
 AVAILABLE_NOW = {"availableNow": True}
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store.
+
+    Spark's default provider holds every key of every stateful operator in
+    executor memory.  The state here (event ids seen within the lateness
+    bound, the deciding event of every (movie, user), running counts, open
+    windows) grows with the stream, so it goes to RocksDB on local disk, and
+    changelog checkpointing uploads only each batch's changes.  A query keeps
+    the provider its checkpoint was started with.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_CHECKPOINTING, None) is None:
+            spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Start ``writer`` from ``checkpoint``; the default trigger processes what is there, then stops."""
+    use_disk_state(spark)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()

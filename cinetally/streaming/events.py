@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cinetally.operators.events import deciding_events, high_rated_titles_from_current, movie_means
 from cinetally.schemas import RATING_EVENTS
-from cinetally.streaming import AVAILABLE_NOW
+from cinetally.streaming import start_query
 from cinetally.streaming.keyed_table import merge_batch, version_path
 
 DEFAULT_LATENESS = "60 days"
@@ -37,17 +37,13 @@ def unique_events(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
     return events.withWatermark("event_time", lateness).dropDuplicates(["event_id", "event_time"])
 
 
-def _start(frame_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return frame_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
-
-
 def start_dedup_rating_events(spark: SparkSession, source: str, output: str, checkpoint: str,
                               lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every new event once to the Parquet events table at ``output``."""
     unique = unique_events(event_stream(spark, source, max_files_per_trigger), lateness)
     writer = unique.writeStream.format("parquet").outputMode("append").option("path", output)
-    return _start(writer, checkpoint, trigger)
+    return start_query(spark, writer, checkpoint, trigger)
 
 
 def _current_upserts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +74,7 @@ def start_current_ratings(spark: SparkSession, source: str, output: str, checkpo
             on_batch(batch, batch_id, path)
 
     writer = decided.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(writer, checkpoint, trigger)
+    return start_query(spark, writer, checkpoint, trigger)
 
 
 def start_streaming_movie_means(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -136,7 +132,7 @@ def start_streaming_ratings_per_user(spark: SparkSession, source: str, output: s
     events = unique_events(event_stream(spark, source, max_files_per_trigger), lateness)
     counts = events.where(F.col("op") == "rate").groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_merge_counts(output, ["userId"]))
-    return _start(writer, checkpoint, trigger)
+    return start_query(spark, writer, checkpoint, trigger)
 
 
 def start_hourly_rating_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -148,7 +144,7 @@ def start_hourly_rating_counts(spark: SparkSession, source: str, output: str, ch
               .groupBy(F.window("event_time", "1 hour"), "movie_id").agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("window.start").alias("window_start"), "movie_id", "n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_merge_counts(output, ["window_start", "movie_id"]))
-    return _start(writer, checkpoint, trigger)
+    return start_query(spark, writer, checkpoint, trigger)
 
 
 ON_TIME_OUTPUT = "window_start timestamp, movie_id string, n long"
@@ -191,4 +187,4 @@ def start_hourly_counts_on_time(spark: SparkSession, source: str, output: str, c
     counts = events.groupBy("window_start", "movie_id").applyInPandasWithState(
         count_until_close, ON_TIME_OUTPUT, ON_TIME_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     writer = counts.writeStream.format("parquet").outputMode("append").option("path", output)
-    return _start(writer, checkpoint, trigger)
+    return start_query(spark, writer, checkpoint, trigger)

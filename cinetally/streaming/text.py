@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinetally.functions.text import tokens
 from cinetally.schemas import LINES
-from cinetally.streaming import AVAILABLE_NOW
+from cinetally.streaming import start_query
 from cinetally.streaming.keyed_table import merge_batch
 
 
@@ -30,5 +30,4 @@ def start_streaming_word_count(spark: SparkSession, source: str, output: str, ch
     def apply(batch, batch_id):
         merge_batch(output, batch_id, batch, ["word"])
 
-    return (counts.writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+    return start_query(spark, counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger)

@@ -80,6 +80,8 @@ def test_dedup_events_across_batches_and_restart(spark, tmp_path, event_drops):
     _run_in_two_stops(tmp_path, drops, lambda src, **kw: SE.start_dedup_rating_events(spark, src, out, ck, **kw))
     got = spark.read.parquet(out).select("event_id", "movie_id", "userId", "rating", "op", "event_time", "ingest_time")
     assert_same(rows_of(got), sql_rows(duck(tables), E.DISTINCT_EVENTS_SQL))
+    # The de-duplication state was kept in RocksDB, as recorded in the checkpoint.
+    assert "RocksDBStateStoreProvider" in (Path(ck) / "offsets" / "0").read_text()
 
 
 def test_current_ratings_and_movie_means_after_restart(spark, tmp_path, event_drops):
