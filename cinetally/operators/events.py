@@ -397,7 +397,8 @@ def monthly_user_retention(events: DataFrame) -> DataFrame:
     most one row per month, so a user with millions of events is a handful
     of rows by then.
     """
-    active = events.select("userId", F.trunc("event_time", "month").alias("month")).distinct()
+    active = (events.where(F.col("userId").isNotNull())
+              .select("userId", F.trunc("event_time", "month").alias("month")).distinct())
     cohort = F.min("month").over(Window.partitionBy("userId")).alias("cohort_month")
     return (active.select(cohort, "month").groupBy("cohort_month", "month")
             .agg(F.count(F.lit(1)).alias("n_users")))
