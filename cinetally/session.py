@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries and adaptive execution,
 # which coalesces small shuffle partitions, splits skewed join partitions and
-# turns a join into a broadcast only after measuring the small side.
+# turns a join into a broadcast only after measuring the small side.  Spark
+# deletes the files of a checkpoint once nothing refers to it, so iterative
+# jobs do not leave one copy per round in the shared checkpoint folder.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
