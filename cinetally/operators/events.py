@@ -409,3 +409,28 @@ WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('month', event_time) AS DATE)
 c AS (SELECT userId, min(month) AS cohort_month FROM a GROUP BY userId)
 SELECT cohort_month, month, count(*) AS n_users FROM a JOIN c USING (userId) GROUP BY 1, 2
 """
+
+
+def raters_like_user(events: DataFrame, user_id: str = "10", min_shared: int = 3) -> DataFrame:
+    """Users sharing at least ``min_shared`` currently rated movies with ``user_id``, and how closely they agree.
+
+    The user's current ratings (at most one row per movie) are joined on
+    movie with everyone's current ratings and reduced per other user: the
+    number of shared movies and the mean absolute difference of the two
+    ratings.  Linear in the ratings; adaptive execution splits the join
+    partition of a heavily rated movie.
+    """
+    current = current_ratings(events).select("movie_id", "userId", "rating")
+    theirs = current.where(F.col("userId") == F.lit(user_id)).select(
+        "movie_id", F.col("rating").alias("_their_rating"))
+    return (current.where(F.col("userId") != F.lit(user_id)).join(theirs, "movie_id")
+            .groupBy("userId").agg(F.count(F.lit(1)).alias("n_shared"),
+                                   F.avg(F.abs(F.col("rating") - F.col("_their_rating"))).alias("mean_abs_diff"))
+            .where(F.col("n_shared") >= min_shared))
+
+
+RATERS_LIKE_USER_SQL = f"""
+WITH c AS ({CURRENT_RATINGS_SQL}), t AS (SELECT movie_id, rating FROM c WHERE userId = '10')
+SELECT c.userId, count(*) AS n_shared, avg(abs(c.rating - t.rating)) AS mean_abs_diff
+FROM c JOIN t USING (movie_id) WHERE c.userId <> '10' GROUP BY c.userId HAVING count(*) >= 3
+"""

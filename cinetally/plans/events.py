@@ -76,3 +76,11 @@ def user_favourite_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.monthly_user_retention(rating_events(spark, tables_dir))
+
+
+USER_ID = "10"
+
+
+def raters_like_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose current ratings share at least three movies with user 10, and their agreement."""
+    return E.raters_like_user(rating_events(spark, tables_dir), USER_ID)

@@ -323,3 +323,18 @@ def test_monthly_user_retention_edge_cases(spark):
     got = {(str(c), str(m), n) for c, m, n in E.monthly_user_retention(events).collect()}
     assert got == {("2026-03-01", "2026-03-01", 1), ("2026-03-01", "2026-05-01", 1),
                    ("2026-04-01", "2026-04-01", 1), ("2026-02-01", "2026-02-01", 1)}
+
+
+def test_raters_like_user_edge_cases(spark):
+    # Made-up rating events for the test.
+    events = _events(spark, [
+        (1, "1", "10", 4.0, "rate", 0, 0), (2, "2", "10", 2.0, "rate", 0, 0), (3, "3", "10", 5.0, "rate", 0, 0),
+        (4, "4", "10", 1.0, "rate", 0, 0), (5, "4", "10", None, "unrate", 1, 0),  # withdrawn: not shared
+        (6, "1", "a", 3.0, "rate", 0, 0), (7, "2", "a", 2.0, "rate", 0, 0), (8, "3", "a", 1.0, "rate", 0, 0),
+        (9, "3", "a", 4.0, "rate", 5, 0), (9, "3", "a", 4.0, "rate", 5, 0),      # the later rating wins
+        (10, "4", "a", 1.0, "rate", 0, 0),
+        (11, "1", "b", 4.0, "rate", 0, 0), (12, "2", "b", 2.0, "rate", 0, 0),     # only two shared
+        (13, "1", "010", 4.0, "rate", 0, 0), (14, "2", "010", 2.0, "rate", 0, 0), (15, "3", "010", 5.0, "rate", 0, 0),
+    ])
+    got = {r.userId: (r.n_shared, r.mean_abs_diff) for r in E.raters_like_user(events, "10", 3).collect()}
+    assert got == {"a": (3, 2.0 / 3), "010": (3, 0.0)}  # '010' is another id text, not user 10

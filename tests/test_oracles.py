@@ -67,6 +67,7 @@ EVENT_CASES = [
     (events.rating_drift_by_arrival, E.RATING_DRIFT_BY_ARRIVAL_SQL),
     (events.user_favourite_titles, E.USER_FAVOURITE_TITLES_SQL),
     (events.monthly_user_retention, E.MONTHLY_USER_RETENTION_SQL),
+    (events.raters_like_user, E.RATERS_LIKE_USER_SQL),
 ]
 
 
