@@ -523,3 +523,19 @@ SELECT f.title AS focus_title, p.title, count(*) AS n_users
 FROM p JOIN p AS q ON p.userId = q.userId JOIN f ON q.title = f.title
 WHERE p.title <> f.title GROUP BY 1, 2 HAVING count(*) >= 3
 """
+
+
+def title_rating_histogram(movies: DataFrame) -> DataFrame:
+    """Per title and usable rating value, the number of entries; values off the half-star scale are kept.
+
+    One grouped count with partial aggregation, so a title holding a third
+    of all entries sends at most one row per value and task.
+    """
+    e = flatten_ratings(movies).where(F.col("title").isNotNull() & is_usable("rating"))
+    return e.groupBy("title", "rating").agg(F.count(F.lit(1)).alias("n"))
+
+
+TITLE_RATING_HISTOGRAM_SQL = f"""
+WITH {ENTRIES_CTE}
+SELECT title, rating, count(*) AS n FROM u WHERE title IS NOT NULL GROUP BY title, rating
+"""

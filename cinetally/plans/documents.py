@@ -136,3 +136,7 @@ def titles_co_rated_with_most_rated(spark: SparkSession, tables_dir: str) -> Dat
     if focus is None:
         return spark.createDataFrame([], "focus_title string, title string, n_users bigint")
     return C.titles_co_rated_with(movies, focus, CO_RATERS)
+
+
+def title_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.title_rating_histogram(stored_movies(spark, tables_dir))

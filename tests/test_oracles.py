@@ -22,6 +22,7 @@ CASES = [
     (documents.titles_by_user, C.TITLES_BY_USER_SQL),
     (documents.raters_per_title, C.RATERS_PER_TITLE_SQL),
     (documents.rating_value_histogram, C.RATING_VALUE_HISTOGRAM_SQL),
+    (documents.title_rating_histogram, C.TITLE_RATING_HISTOGRAM_SQL),
     (documents.shared_titles, C.SHARED_TITLES_SQL),
     (documents.unrated_movies, C.UNRATED_MOVIES_SQL),
     (documents.repeat_ratings, C.REPEAT_RATINGS_SQL),
