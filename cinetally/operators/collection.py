@@ -490,22 +490,25 @@ def title_raters(movies: DataFrame) -> DataFrame:
             .select("title", "userId").distinct())
 
 
-def most_rated_title(movies: DataFrame) -> str | None:
-    """The title with the most distinct raters, ties by title in byte order; None when nothing is rated."""
-    counts = title_raters(movies).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+def most_rated_title(pairs: DataFrame) -> str | None:
+    """The title with the most distinct raters among (title, userId) ``pairs`` from :func:`title_raters`.
+
+    Ties go to the first title in byte order; None when there is no pair.
+    """
+    counts = pairs.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
     best = top_k(counts, 1, [F.col("n").desc(), F.col("title").asc()]).first()
     return None if best is None else best["title"]
 
 
-def titles_co_rated_with(movies: DataFrame, title: str, min_users: int = 3) -> DataFrame:
+def titles_co_rated_with(pairs: DataFrame, title: str, min_users: int = 3) -> DataFrame:
     """Every other title rated by at least ``min_users`` of the users who rated ``title``.
 
-    The raters of ``title`` are semi-joined to all (title, user) pairs and the
-    survivors counted per title: linear in the ratings, with no pairs listed
-    within a user.  A heavy user's many titles meet one row of the rater
-    set, and adaptive execution splits that user's join partition.
+    ``pairs`` are distinct (title, userId) rows from :func:`title_raters`.  The
+    raters of ``title`` are semi-joined to all pairs and the survivors counted
+    per title: linear in the ratings, with no pairs listed within a user.  A
+    heavy user's many titles meet one row of the rater set, and adaptive
+    execution splits that user's join partition.
     """
-    pairs = title_raters(movies)
     raters = pairs.where(F.col("title") == F.lit(title)).select("userId")
     return (pairs.where(F.col("title") != F.lit(title)).join(raters, "userId", "left_semi")
             .groupBy("title").agg(F.count(F.lit(1)).alias("n_users"))

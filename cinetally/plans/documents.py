@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.operators import collection as C
 from cinetally.operators import documents as D
 from cinetally.operators import graph as G
+from cinetally.session import ensure_checkpoint_dir
 from cinetally.sources.tables import read_table
 
 MIN_AVG = 4.0
@@ -131,11 +132,14 @@ CO_RATERS = 3
 
 def titles_co_rated_with_most_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles sharing at least three raters with the title that has the most distinct raters."""
-    movies = stored_movies(spark, tables_dir)
-    focus = C.most_rated_title(movies)
+    # The rater pairs are unnested and de-duplicated once; finding the title and counting its
+    # co-raters both read the checkpointed copy.
+    ensure_checkpoint_dir(spark)
+    pairs = C.title_raters(stored_movies(spark, tables_dir)).checkpoint()
+    focus = C.most_rated_title(pairs)
     if focus is None:
         return spark.createDataFrame([], "focus_title string, title string, n_users bigint")
-    return C.titles_co_rated_with(movies, focus, CO_RATERS)
+    return C.titles_co_rated_with(pairs, focus, CO_RATERS)
 
 
 def title_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -305,10 +305,11 @@ def test_titles_co_rated_with_edge_cases(spark):
         ("6", None, [("c", 1.0), ("d", 1.0), ("e", 1.0)]),                   # untitled
         ("7", "Empty", []), ("8", "Null", None),
     ], "movie_id string, title string, ratings array<struct<userId:string, rating:double>>")
-    assert C.most_rated_title(movies) == "Focus"
-    got = {(r.title, r.n_users) for r in C.titles_co_rated_with(movies, "Focus", 2).collect()}
+    pairs = C.title_raters(movies)
+    assert C.most_rated_title(pairs) == "Focus"
+    got = {(r.title, r.n_users) for r in C.titles_co_rated_with(pairs, "Focus", 2).collect()}
     assert got == {("Near", 4), ("Far", 2)}
-    assert {r.title for r in C.titles_co_rated_with(movies, "Focus", 3).collect()} == {"Near"}
+    assert {r.title for r in C.titles_co_rated_with(pairs, "Focus", 3).collect()} == {"Near"}
 
 
 def test_monthly_user_retention_edge_cases(spark):
