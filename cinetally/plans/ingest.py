@@ -31,12 +31,12 @@ def ingest_movie_lines_job(lines: DataFrame, output: str) -> DataFrame:
 
     ``<output>/status=accepted`` holds line_id, file_path, line_no and the
     nested document; ``<output>/status=rejected`` holds the rejected lines'
-    file_path, line_no and text.  The write overwrites ``output`` as a whole,
-    so a rerun replaces the earlier result, and an interrupted run leaves only
-    uncommitted temporary files that readers ignore.  Returns the per-file
-    report read back from what was written.
+    file_path, line_no and text.  Fails if ``output`` exists, so nothing
+    already there is replaced; an interrupted run leaves only uncommitted
+    temporary files that readers ignore.  Returns the per-file report read
+    back from what was written.
     """
-    split_lines(lines).write.mode("overwrite").partitionBy(STATUS).parquet(output)
+    split_lines(lines).write.mode("errorifexists").partitionBy(STATUS).parquet(output)
     return per_file_report(lines.sparkSession.read.parquet(output))
 
 

@@ -185,9 +185,11 @@ def test_ingest_report_and_tables(spark, tables):
     assert_same(rows_of(quarantine), rows_of(landing.rejected_lines(spark, tables)))
     for r in report.collect():
         assert r.n_accepted + r.n_rejected == r.n_lines
-    again = ingest.ingest_movie_lines_job(read_table(spark, tables, "movie_lines"), out)
-    assert rows_of(again) == rows_of(report)
+    with pytest.raises(Exception, match="already exists"):
+        ingest.ingest_movie_lines_job(read_table(spark, tables, "movie_lines"), out)
     assert spark.read.parquet(out).count() == read_table(spark, tables, "movie_lines").count()
+    again = ingest.ingest_movie_lines_job(read_table(spark, tables, "movie_lines"), new_run_dir(spark, "ingest-test"))
+    assert rows_of(again) == rows_of(report)
 
 
 def test_upsert_latest_revision_wins_and_is_idempotent(spark, tables, tmp_path):
