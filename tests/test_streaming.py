@@ -14,6 +14,7 @@ from cinetally.operators import events as E
 from cinetally.operators import words as W
 from cinetally.plans.ingest import per_file_report
 from cinetally.schemas import LINES, RATING_EVENTS
+from cinetally.streaming import STATE_PROVIDER, use_disk_state
 from cinetally.streaming import events as SE
 from cinetally.streaming import landing as SL
 from cinetally.streaming import text as ST
@@ -162,3 +163,17 @@ def test_stream_ingest_writes_each_line_once(spark, tmp_path, data_root):
         "SELECT file_path, count(*) FROM movie_lines GROUP BY 1").fetchall()}
     report = {r.file_path: (r.n_lines, r.n_accepted + r.n_rejected) for r in per_file_report(written).collect()}
     assert report == {k: (v, v) for k, v in expected.items()}
+
+
+def test_disk_state_keeps_a_chosen_provider(spark):
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(STATE_PROVIDER, None)
+    try:
+        spark.conf.set(STATE_PROVIDER, chosen)
+        use_disk_state(spark)
+        assert spark.conf.get(STATE_PROVIDER) == chosen
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, before)
