@@ -141,3 +141,13 @@ def test_text_statistics_tokenise_once(spark, small):
     assert plan.count("regexp_extract_all") == 1
     assert plan.count("Exchange hashpartitioning") == 2
     assert "regexp_extract_all" not in _plan(corpus.tf_idf(spark, small))
+
+
+def test_user_summary_shuffles_twice(spark, small):
+    plan = _plan(documents.user_rating_summary(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_bigrams_need_no_lambda(spark, small):
+    plan = _plan(corpus.bigram_counts(spark, small))
+    assert "lambdafunction" not in plan and plan.count("Exchange hashpartitioning") == 1
