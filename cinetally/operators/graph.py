@@ -25,33 +25,55 @@ def rating_edges(movies: DataFrame) -> DataFrame:
             .select("movie_id", "userId").distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """The smallest node that each node of an undirected graph can reach, itself included.
+
+    ``links`` has columns a and b of one orderable type; direction, repeats
+    and self-links don't matter.  Returns node, component; nodes without any
+    link don't appear.
+
+    Every node points to a node no larger than itself.  In each round a node
+    and the node it points to take the smallest target that any neighbour's
+    target points to, and every pointer is then followed one step further.
+    Trees of pointers merge and flatten together, so the rounds grow with the
+    logarithm of the longest chain.  Minima are combined before each shuffle,
+    which keeps a node with very many links cheap.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = both.distinct().checkpoint()
+    pointers = both.groupBy("a").agg(F.min("b").alias("_b")).select(
+        F.col("a").alias("node"), F.least("a", "_b").alias("to"))
+    state = _followed(pointers).withColumn("_changed", F.lit(True)).checkpoint()
+    while not state.where("_changed").isEmpty():
+        offers = (both.join(state.select(F.col("node").alias("b"), F.col("next").alias("_offer")), "b")
+                  .groupBy("a").agg(F.min("_offer").alias("_offer")))
+        heard = state.drop("_changed").join(offers, F.col("node") == F.col("a"))
+        pointers = (heard.select("node", F.least("next", "_offer").alias("to"))
+                    .unionByName(heard.select(F.col("to").alias("node"), F.col("_offer").alias("to")))
+                    .groupBy("node").agg(F.min("to").alias("to")))
+        before = state.select("node", F.col("to").alias("_to"), F.col("next").alias("_next"))
+        state = (_followed(pointers).join(before, "node")
+                 .select("node", "to", "next", ((F.col("to") < F.col("_to")) | (F.col("next") < F.col("_next"))).alias("_changed"))
+                 .checkpoint())
+    return state.select("node", F.col("next").alias("component"))
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """Add to every pointer where its target points."""
+    targets = pointers.select(F.col("node").alias("to"), F.col("to").alias("next"))
+    return pointers.join(targets, "to").select("node", "to", "next")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every movie with the smallest movie_id (byte order) reachable through shared users.
 
-    Min-label propagation: users take the least label of their movies, movies
-    the least label of their users, until no movie label changes.  Each
-    grouped minimum is partially aggregated, so a user who rated a third of
-    all movies costs one row per task.  Returns movie_id, component.
+    All movies of a user are linked to the user's smallest one, which joins
+    the same movies as linking them in pairs.  Returns movie_id, component.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.groupBy("movie_id").agg(F.col("movie_id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        user_labels = (edges.join(labels, "movie_id").groupBy("userId")
-                       .agg(F.min("component").alias("_user_component")))
-        proposed = (edges.join(user_labels, "userId").groupBy("movie_id")
-                    .agg(F.min("_user_component").alias("_proposed")))
-        updated = (labels.join(proposed, "movie_id")
-                   .select("movie_id", F.least("component", "_proposed").alias("component"),
-                           (F.col("_proposed") < F.col("component")).alias("_changed"))
-                   .checkpoint())
-        labels = updated.select("movie_id", "component")
-        if updated.where("_changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels
+    first = edges.groupBy("userId").agg(F.min("movie_id").alias("b"))
+    links = edges.join(first, "userId").select(F.col("movie_id").alias("a"), "b")
+    return smallest_reachable(links).withColumnRenamed("node", "movie_id")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None = None,
