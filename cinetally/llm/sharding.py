@@ -19,7 +19,7 @@ def _ranges_of(docs: DataFrame, key: Column) -> Bucketizer:
     ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges)]
     (found,) = docs.agg(F.percentile_approx(key, shares, 100 * ranges)).first()
-    edges = sorted(set(found or []))
+    edges = sorted(set(found or []) - {float("-inf")}) or [0.0]
     return Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="_key", outputCol="_range")
 
 

@@ -126,6 +126,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_
     A null text has no words; documents shorter than a block lose nothing;
     rows repeated in the table are copies of each other.
     """
+    if window < GRAM:
+        raise ValueError(f"a block needs at least {GRAM} words")
     blocks = _blocks(docs, window, id_col, text_col)
     placed = blocks.where(F.col("text").isNotNull()).select(
         "base", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("blocks").alias("block"))))
