@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -22,141 +22,150 @@ GRAM = 8
 MOST_FILTER_BITS = 27
 
 
-def _anchors(texts: DataFrame, window: int) -> DataFrame:
-    """The least ``GRAM``-word hash of every window, once for each place where it stands."""
-    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, words in chunks(batch.column(0)):
-                _, _, places, grams = words.windows(window, GRAM)
-                new = np.flatnonzero(np.diff(places, prepend=-1))
-                yield pa.record_batch([pa.array(grams[new].view(np.int64))], names=["gram"])
-
-    return texts.mapInArrow(least, "gram long")
-
-
-def _repeated_filter(anchors: DataFrame) -> np.ndarray:
-    """A bit map with the bits of all anchors that stand in two or more places set.
+def _bit_map(grams: DataFrame) -> np.ndarray:
+    """A bit map in which the bits of all ``grams`` are set.
 
     It has about 8 bits for each of them and at most 2**27 in all (16 MB), so
     it may be sent to every task.  A bit that is set by chance costs some
     work later on, never a wrong result.
     """
-    repeated = stored(anchors.groupBy("gram").count().where("count > 1").select("gram"), "repeated-anchors")
-    bits = min(max(16, (8 * repeated.count()).bit_length()), MOST_FILTER_BITS)
+    grams = stored(grams.select("gram"), "grams")
+    bits = min(max(16, (8 * grams.count()).bit_length()), MOST_FILTER_BITS)
     slot = F.col("gram").bitwiseAND(F.lit((1 << bits) - 1))
-    words = (repeated.groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(gram & 63 AS int))")).alias("mask")).toPandas())
+    words = (grams.groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(gram & 63 AS int))")).alias("mask")).toPandas())
     held = np.zeros(1 << (bits - 6), dtype=np.uint64)
     held[words["word"].to_numpy(dtype=np.int64)] = words["mask"].to_numpy(dtype=np.int64).view(np.uint64)
     return held
 
 
-def _digest(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
+def _in_map(held: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    slot = grams & np.uint64(64 * len(held) - 1)
+    return np.flatnonzero((held[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
 
 
-def _blocks(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """Each document with the windows that may occur elsewhere.
+def _least_grams(texts: DataFrame, window: int) -> DataFrame:
+    """The gram of every block of every text."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in chunks(batch.column(0)):
+                yield pa.record_batch([pa.array(words.blocks(window, GRAM)[2].view(np.int64))], names=["gram"])
+
+    return texts.mapInArrow(scan, "gram long")
 
-    ``base`` numbers the first word of the document within the corpus.  The
-    text is left out where no window is in question, and its digest given.
-    """
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
-    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_filter(_anchors(texts.select("text"), window)))
 
+def _blocks(texts: DataFrame, window: int, repeated: Broadcast) -> DataFrame:
+    """The blocks of every text (base, text) whose gram stands elsewhere too: gram, base, start, n_words, block."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = repeated.value
-        base = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for first, end, words in chunks(batch.column(1)):
-                starts, hashes, _, grams = words.windows(window, GRAM)
-                slot = grams & np.uint64(64 * len(held) - 1)
-                maybe = np.flatnonzero((held[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
-                starts, hashes = starts[maybe], hashes[maybe].view(np.int64)
-                cuts = np.searchsorted(starts, words.first)
-                counts = np.diff(words.first)
-                own = starts - np.repeat(words.first[:-1], np.diff(cuts))
-                texts = batch.column(1).slice(first, end - first)
-                asked = np.diff(cuts) > 0
-                held_texts = [(t or "") for t in texts.to_pylist()]
-                digests = [None if a else _digest(t.encode().split()) for a, t in zip(asked, held_texts, strict=True)]
-                lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
+            bases = batch.column(0).to_numpy()
+            for row, end, words in chunks(batch.column(1)):
+                first, last, grams = words.blocks(window, GRAM)
+                asked = _in_map(repeated.value, grams)
+                first, last = first[asked], last[asked]
+                doc = np.searchsorted(words.first, first, side="right") - 1
                 yield pa.record_batch(
-                    [batch.column(0).slice(first, end - first), pa.array(base + np.cumsum(counts + 1) - counts - 1),
-                     pa.array(counts, pa.int64()), pa.array(digests, pa.string()),
-                     pa.array([t if a else None for a, t in zip(asked, held_texts, strict=True)], pa.string()),
-                     lists(own, pa.int32()), lists(hashes, pa.int64())],
-                    names=["doc_id", "base", "n_words", "kept_sha256", "text", "starts", "blocks"])
-                base += int(counts.sum()) + len(counts)
+                    [pa.array(grams[asked].view(np.int64)), pa.array(bases[row:end][doc]), pa.array(first - words.first[doc], pa.int32()),
+                     pa.array(last - first + window, pa.int32()), pa.array(words.runs(first, last + window).view(np.int64))],
+                    names=["gram", "base", "start", "n_words", "block"])
 
-    return stored(texts.mapInArrow(scan, "doc_id long, base long, n_words long, kept_sha256 string, text string, "
-                                         "starts array<int>, blocks array<long>"), "reference-blocks")
+    return texts.mapInArrow(scan, "gram long, base long, start int, n_words int, block long")
 
 
-def parse_factors(starts: np.ndarray, sources: np.ndarray, window: int) -> list[tuple[int, int, int]]:
-    """Greedy factors (first word, words, place of the same words elsewhere) from the windows found in the index.
+def _single_windows(texts: DataFrame, window: int, varied: Broadcast) -> DataFrame:
+    """The windows of the blocks whose gram stands in differing blocks, one by one."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bases = batch.column(0).to_numpy()
+            for row, end, words in chunks(batch.column(1)):
+                first, last, grams = words.blocks(window, GRAM)
+                asked = _in_map(varied.value, grams)
+                sizes = last[asked] - first[asked] + 1
+                starts = np.repeat(first[asked] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                doc = np.searchsorted(words.first, starts, side="right") - 1
+                yield pa.record_batch([pa.array(bases[row:end][doc]), pa.array(starts - words.first[doc], pa.int32()),
+                                       pa.array(words.runs(starts, starts + window).view(np.int64))], names=["base", "start", "block"])
+
+    return texts.mapInArrow(scan, "base long, start int, block long")
+
+
+def _elsewhere(placed: DataFrame) -> DataFrame:
+    """Of the blocks (base, start, n_words, block) those that stand in two or more places, with the first of these."""
+    index = (placed.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min(F.col("base") + F.col("start")).alias("source"))
+             .where("n > 1").drop("n"))
+    return placed.join(index, "block").select("base", "start", "n_words", "source")
+
+
+def parse_factors(starts: np.ndarray, lengths: np.ndarray, sources: np.ndarray, window: int) -> list[tuple[int, int, int]]:
+    """Greedy factors (first word, words, place of the same words elsewhere) from the blocks found in the reference.
 
-    A factor grows for as long as the next window continues at the next place
-    of the same reference; where it doesn't, a new factor begins, so every
+    A factor grows for as long as the next block continues both the text and
+    the same reference.  Where it doesn't, a new factor begins, so every
     window across the boundary has been looked up too.
     """
-    if not len(starts):
-        return []
-    order = np.argsort(starts)
-    starts, sources = starts[order], sources[order]
-    new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(sources, prepend=-2) != 1))
-    last = np.append(new[1:], len(starts)) - 1
-    return [(int(starts[a]), int(starts[b] - starts[a]) + window, int(sources[a])) for a, b in zip(new, last, strict=True)]
+    factors: list[list[int]] = []
+    for at in np.lexsort((-lengths, starts)):
+        start, n, source = int(starts[at]), int(lengths[at]), int(sources[at])
+        if factors:
+            first, words, there = factors[-1]
+            if start + n <= first + words:
+                continue
+            if start <= first + words - window + 1 and source - there == start - first:
+                factors[-1][1] = start + n - first
+                continue
+        factors.append([start, n, source])
+    return [tuple(f) for f in factors]
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the passages that also stand elsewhere, and what is left without them.
 
     Returns doc_id, n_words, n_removed, kept_sha256 (of the words left, with
-    one space between) and factors: first word, number of words and, as a
-    position in the corpus, where else the passage stands.
-
-    The reference is the whole corpus in blocks of ``window`` words, one from
-    every word on.  Each document is parsed greedily into the longest factors
-    found there, at another place of the same document or any other.  A block
-    is looked up only if its least ``GRAM``-word hash stands in two or more
-    places, which spares the index nearly all text that occurs once.  Blocks
-    are compared by 64-bit hashes.
-
-    A null text has no words; documents shorter than a block lose nothing;
+    one space between) and factors: first word, number of words and source,
+    the place where the passage is indexed.  Places count words from a number
+    that each text has by its hash, so copies of a text share their places.
+
+    The reference is the whole corpus, cut into blocks where the least
+    ``GRAM``-word hash of a ``window``-word window changes, so equal passages
+    are cut alike.  Each document is parsed greedily into the longest factors
+    made of blocks that stand at another place, of the same document or any
+    other.  Where a passage ends inside a block, at a factor's boundary, equal
+    grams stand in differing blocks; those are looked up window by window.
+    Text whose grams occur once is never looked up.  Blocks are compared by
+    64-bit hashes.
+
+    A null text has no words; documents shorter than a window lose nothing;
     rows repeated in the table are copies of each other.
     """
     if window < GRAM:
-        raise ValueError(f"a block needs at least {GRAM} words")
-    blocks = _blocks(docs, window, id_col, text_col)
-    placed = blocks.where(F.col("text").isNotNull()).select(
-        "base", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("blocks").alias("block"))))
-    place = F.col("base") + F.col("start")
-    index = (placed.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("n > 1").drop("n"))
-    source = F.when(place == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    found = (placed.join(index, "block").select("base", "start", source.alias("source"))
-             .groupBy("base").agg(F.collect_list(F.struct("start", "source")).alias("found")))
-
-    @pandas_udf("struct<n_removed: long, kept_sha256: string, factors: array<struct<start: int, n_words: int, source: long>>>")
-    def removed(texts: pd.Series, starts: pd.Series, sources: pd.Series) -> pd.DataFrame:
+        raise ValueError(f"a window needs at least {GRAM} words")
+    share = docs.sparkSession.sparkContext.broadcast
+    text = F.coalesce(column(text_col), F.lit(""))
+    texts = docs.select(column(id_col).alias("doc_id"), F.shiftrightunsigned(F.xxhash64(text), 2).alias("base"), text.alias("text"))
+    repeated = _least_grams(texts.select("text"), window).groupBy("gram").count().where("count > 1")
+    blocks = stored(_blocks(texts.select("base", "text"), window, share(_bit_map(repeated))), "reference-blocks")
+    varied = blocks.groupBy("gram").agg(F.min("block").alias("least"), F.max("block").alias("most")).where("least < most")
+    windows = _single_windows(texts.select("base", "text"), window, share(_bit_map(varied))).withColumn("n_words", F.lit(window))
+    found = (_elsewhere(blocks.drop("gram")).unionByName(_elsewhere(windows))
+             .groupBy("base").agg(F.collect_set(F.struct("start", "n_words", "source")).alias("found")))
+
+    @pandas_udf("struct<n_words: long, n_removed: long, kept_sha256: string, "
+                "factors: array<struct<start: int, n_words: int, source: long>>>")
+    def removed(texts: pd.Series, starts: pd.Series, lengths: pd.Series, sources: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, at, sources_at in zip(texts, starts, sources, strict=True):
-            words = (text or "").encode().split()
-            factors = [] if at is None else parse_factors(np.asarray(at), np.asarray(sources_at), window)
+        for text, *found in zip(texts, starts, lengths, sources, strict=True):
+            words = text.encode().split()
+            factors = [] if found[0] is None else parse_factors(*map(np.asarray, found), window)
             kept = np.ones(len(words), dtype=bool)
             for start, n, _ in factors:
                 kept[start:start + n] = False
-            rows.append((len(words) - int(kept.sum()), _digest([words[i] for i in np.flatnonzero(kept)]),
+            left = b" ".join([words[i] for i in np.flatnonzero(kept)] if factors else words)
+            rows.append((len(words), len(words) - int(kept.sum()), hashlib.sha256(left).hexdigest(),
                          [{"start": s, "n_words": n, "source": at} for s, n, at in factors]))
-        return pd.DataFrame(rows, columns=["n_removed", "kept_sha256", "factors"])
-
-    asked = (blocks.where(F.col("text").isNotNull()).select("doc_id", "base", "n_words", "text").join(found, "base", "left")
-             .withColumn("_out", removed("text", "found.start", "found.source")).select("doc_id", "n_words", "_out.*"))
-    untouched = blocks.where(F.col("text").isNull()).select(
-        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256",
-        F.array().cast("array<struct<start: int, n_words: int, source: bigint>>").alias("factors"))
-    return asked.unionByName(untouched)
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "factors"])
+
+    return (texts.join(found, "base", "left")
+            .withColumn("_out", removed("text", "found.start", "found.n_words", "found.source")).select("doc_id", "_out.*"))
 
 
 def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,19 +62,25 @@ class Words:
         starts = np.flatnonzero(filled & ~before)
         return cls(data, starts, np.flatnonzero(filled & ~after) + 1, np.searchsorted(starts, offsets))
 
-    def windows(self, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All runs of ``length`` words inside one text.
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return _run_hashes(BYTE_VALUES[self.data], self.starts, self.ends, BYTE_BASE)
 
-        Returns each run's first word and hash, the place of the least hash
-        of ``gram`` words in it (the first of equals), and that hash.
+    def runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of the words from each start up to each end, the same wherever they stand."""
+        return _run_hashes(self.hashes, starts, ends, WORD_BASE)
+
+    def blocks(self, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut all runs of ``length`` words inside one text into blocks of runs that share their least gram.
+
+        A gram is the hash of ``gram`` words.  Returns the first word of each
+        block's first and last run, and the gram.  Texts that share a run
+        share the gram at the same place in it, whatever stands around it.
         """
-        nothing = np.zeros(0, dtype=np.uint64)
         if len(self.starts) < length:
-            return nothing.astype(int), nothing, nothing.astype(int), nothing
-        words = _run_hashes(BYTE_VALUES[self.data], self.starts, self.ends, BYTE_BASE)
-        at = np.arange(len(words) - gram + 1)
-        grams = _run_hashes(words, at, at + gram, WORD_BASE)
-        least, place, width, span = grams, at, 1, length - gram + 1
+            return np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0, dtype=np.uint64)
+        place = np.arange(len(self.starts) - gram + 1)
+        least, width, span = self.runs(place, place + gram), 1, length - gram + 1
         while width < span:
             step = min(width, span - width)
             lower = least[step:] < least[:-step]
@@ -84,7 +90,8 @@ class Words:
         sizes = np.diff(self.first)
         room = np.repeat(self.first[1:], sizes) - np.arange(self.first[0], self.first[-1])
         inside = np.flatnonzero(room >= length)
-        return inside, _run_hashes(words, inside, inside + length, WORD_BASE), place[inside], least[inside]
+        new = np.flatnonzero(np.diff(place[inside], prepend=-1))
+        return inside[new], inside[np.append(new[1:], len(inside)) - 1][:len(new)], least[inside[new]]
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:

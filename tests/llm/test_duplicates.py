@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -78,9 +79,8 @@ def test_repeated_passages_equal_brute_force(odd_docs, window):
 
 
 def test_factors_break_where_the_reference_does():
-    import numpy as np
-    starts, sources = np.array([4, 2, 3, 9]), np.array([70, 50, 51, 71])
-    assert parse_factors(starts, sources, 3) == [(2, 4, 50), (4, 3, 70), (9, 3, 71)]
+    starts, lengths, sources = np.array([4, 2, 3, 20]), np.array([9, 5, 5, 5]), np.array([70, 50, 51, 71])
+    assert parse_factors(starts, lengths, sources, 5) == [(2, 6, 50), (4, 9, 70), (20, 5, 71)]
 
 
 def test_no_documents_have_no_passages(no_docs):
