@@ -55,14 +55,15 @@ def title_stats(movies: DataFrame) -> DataFrame:
 
 def title_rating_summary(movies: DataFrame, min_avg: float = 4.0) -> DataFrame:
     """One row per title: documents, usable ratings, pooled mean, documents whose own mean passes
-    ``min_avg``, and the sum of own means truncated toward zero."""
+    ``min_avg``, and the sum of own means truncated toward zero (null if it exceeds 64 bits)."""
+    truncated = truncate_toward_zero(F.col("_mean"))
     stats = _doc_stats(movies).where(F.col("title").isNotNull())
     return stats.groupBy("title").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.sum("_n").cast("long").alias("n_ratings"),
         F.try_divide(F.sum("_sum"), F.sum("_n").cast("double")).alias("avg_rating"),
         F.count_if(F.col("_mean") >= F.lit(min_avg)).alias("n_docs_high"),
-        F.coalesce(F.sum(truncate_toward_zero(F.col("_mean"))), F.lit(0)).cast("long").alias("truncated_sum"))
+        F.when(F.count(truncated) == 0, 0).otherwise(F.try_sum(truncated)).cast("long").alias("truncated_sum"))
 
 
 TITLE_RATING_SUMMARY_SQL = f"""
@@ -106,15 +107,14 @@ LEFT JOIN (SELECT movie_id, count(DISTINCT userId) AS k FROM e GROUP BY movie_id
 def user_rating_summary(movies: DataFrame) -> DataFrame:
     """Per user id text: entries, distinct documents, distinct titles, mean usable rating.
 
-    Entries are shuffled once on (user, title): a user's documents of one
-    title meet in one partition, so the per-document and per-title figures
-    are local and give the document and title counts without distinct
-    aggregates.  Only one row per (user, title) crosses the second shuffle,
-    on user, and a heavy user is spread over titles in the first.
+    Entries are counted per document, then per title, then per user, which
+    gives the document and title counts without distinct aggregates.  Rows
+    are combined before each shuffle, so neither a heavy user nor the many
+    untitled documents of one meet uncombined in a task.
     """
     e = flatten_ratings(movies).where(F.col("userId").isNotNull())
     usable = is_usable("rating")
-    per_doc = e.repartition("userId", "title").groupBy("userId", "title", "movie_id").agg(
+    per_doc = e.groupBy("userId", "title", "movie_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(usable).alias("_nu"),
         F.sum(F.when(usable, F.col("rating"))).alias("_s"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.functions.time import utc_day, utc_hour, utc_month
+
 MICROS_PER_SECOND = 1_000_000
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -75,7 +77,7 @@ def _rated(events: DataFrame, *columns: str) -> DataFrame:
 def movie_daily_ratings(events: DataFrame) -> DataFrame:
     """Per movie and event day: number and mean of distinct 'rate' events with a rating."""
     return (_rated(events, "movie_id", "event_time", "rating")
-            .groupBy("movie_id", F.to_date("event_time").alias("day"))
+            .groupBy("movie_id", utc_day("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")))
 
 
@@ -93,7 +95,7 @@ def rolling_7day_movie_counts(events: DataFrame) -> DataFrame:
     at most one row per calendar day, however many events it has.
     """
     daily = (_rated(events, "movie_id", "event_time")
-             .groupBy("movie_id", F.to_date("event_time").alias("day"))
+             .groupBy("movie_id", utc_day("event_time").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_day")))
     day_number = F.unix_date("day")
     week = Window.partitionBy("movie_id").orderBy(day_number).rangeBetween(-6, 0)
@@ -132,7 +134,7 @@ FROM (SELECT DISTINCT ON (event_id) * FROM rating_events) GROUP BY userId
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per arrival day: rows, distinct events, distinct events over an hour late, and the worst delay in whole seconds."""
     delay = F.unix_micros("ingest_time") - F.unix_micros("event_time")
-    per_event = (events.groupBy(F.to_date("ingest_time").alias("day"), "event_id")
+    per_event = (events.groupBy(utc_day("ingest_time").alias("day"), "event_id")
                  .agg(F.count(F.lit(1)).alias("_rows"), F.max(delay).alias("_delay")))
     return per_event.groupBy("day").agg(
         F.sum("_rows").cast("long").alias("n_rows"),
@@ -165,7 +167,7 @@ def user_rating_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     # on the never-null keys makes the join's inferred filters redundant, so both uses of these rows
     # plan the same exchange and Spark reuses it: the events are read and shuffled once.
     keyed = (events.where(F.col("userId").isNotNull())
-             .select("userId", "event_id", "event_time", F.date_trunc("hour", "event_time").alias("_bucket"))
+             .select("userId", "event_id", "event_time", utc_hour("event_time").alias("_bucket"))
              .where(F.col("_bucket").isNotNull()))
     ev = (keyed.repartition("userId", "_bucket").distinct()
           .withColumn("_t", F.unix_micros("event_time")))
@@ -208,7 +210,7 @@ FROM k GROUP BY userId, sid
 def daily_active_raters(events: DataFrame) -> DataFrame:
     """Per event day: distinct users and distinct events."""
     per_user = (distinct_events(events, "event_time", "userId")
-                .groupBy(F.to_date("event_time").alias("day"), "userId")
+                .groupBy(utc_day("event_time").alias("day"), "userId")
                 .agg(F.count(F.lit(1)).alias("_n")))
     return per_user.groupBy("day").agg(F.count(F.lit(1)).alias("n_users"),
                                        F.sum("_n").cast("long").alias("n_events"))
@@ -240,7 +242,7 @@ WHERE movie_id NOT IN (SELECT movie_id FROM movie_docs)
 def hourly_rating_counts(events: DataFrame) -> DataFrame:
     """Distinct 'rate' events per movie and whole UTC hour of event time, however late they arrived."""
     rate = distinct_events(events.where(F.col("op") == "rate"), "event_time", "movie_id")
-    return (rate.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "movie_id")
+    return (rate.groupBy(utc_hour("event_time").alias("window_start"), "movie_id")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -252,7 +254,7 @@ FROM (SELECT DISTINCT ON (event_id) * FROM rating_events) WHERE op = 'rate' GROU
 
 def hourly_counts_on_time(events: DataFrame, close_after_hours: int = 2) -> DataFrame:
     """As :func:`hourly_rating_counts`, counting only events that arrived before their window closed."""
-    window_start = F.date_trunc("hour", "event_time")
+    window_start = utc_hour("event_time")
     closes = window_start + F.make_interval(hours=F.lit(1 + close_after_hours))
     on_time = (F.col("op") == "rate") & (F.col("ingest_time") < closes)
     rate = distinct_events(events.where(on_time), "event_time", "movie_id")
@@ -318,7 +320,7 @@ def title_monthly_trend(events: DataFrame, movies: DataFrame) -> DataFrame:
     before any shuffle.  Events of unknown or untitled movies drop out.
     """
     per_movie = (_rated(events, "movie_id", "event_time", "rating")
-                 .groupBy("movie_id", F.trunc("event_time", "month").alias("month"))
+                 .groupBy("movie_id", utc_month("event_time").alias("month"))
                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
     return (per_movie.join(_titled(movies), "movie_id").groupBy("title", "month")
             .agg(F.sum("_n").cast("long").alias("n"), F.sum("_s").alias("_s"))
@@ -343,7 +345,7 @@ def rating_drift_by_arrival(events: DataFrame, late_after_seconds: int = LATE_AF
     on_time_rating = F.when(~late, F.col("rating"))
     late_rating = F.when(late, F.col("rating"))
     rated = _rated(events, "rating", "event_time", "ingest_time")
-    per_day = rated.groupBy(F.to_date("ingest_time").alias("day")).agg(
+    per_day = rated.groupBy(utc_day("ingest_time").alias("day")).agg(
         F.count(on_time_rating).alias("n_on_time"), F.avg(on_time_rating).alias("avg_on_time"),
         F.count(late_rating).alias("n_late"), F.avg(late_rating).alias("avg_late"))
     return per_day.withColumn("drift", F.col("avg_late") - F.col("avg_on_time"))
@@ -398,7 +400,7 @@ def monthly_user_retention(events: DataFrame) -> DataFrame:
     of rows by then.
     """
     active = (events.where(F.col("userId").isNotNull())
-              .select("userId", F.trunc("event_time", "month").alias("month")).distinct())
+              .select("userId", utc_month("event_time").alias("month")).distinct())
     cohort = F.min("month").over(Window.partitionBy("userId")).alias("cohort_month")
     return (active.select(cohort, "month").groupBy("cohort_month", "month")
             .agg(F.count(F.lit(1)).alias("n_users")))

@@ -76,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return smallest_reachable(links).withColumnRenamed("node", "movie_id")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None = None,
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
              max_rounds: int = 1000, src: str = "movie_id", dst: str = "userId") -> DataFrame:
     """PageRank on an undirected bipartite graph given as distinct (src, dst) edges.
 
@@ -93,9 +93,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None =
     round the dst side is updated from the src scores just computed.  Each
     step is one Spark job: the rescale factor follows from the side totals,
     and the change is observed while the step's scores are checkpointed.
-    Rounds stop when the total absolute change falls below ``tolerance`` (default
-    1e-8 / N, inside a relative error of 1e-6 per node since every score is
-    at least (1 - damping)/N).  Each round's scores are checkpointed, which
+    Rounds stop when no score changes by more than ``tolerance`` of itself,
+    which bounds the relative error whatever the number of nodes.  Each round's scores are checkpointed, which
     keeps the plan of a round independent of how many rounds came before.
     """
     spark = edges.sparkSession
@@ -110,7 +109,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None =
     teleport = (1.0 - damping) / n_nodes
     target_src = teleport * (n_src + damping * n_dst) / (1.0 - damping ** 2)
     target_dst = teleport * (n_dst + damping * n_src) / (1.0 - damping ** 2)
-    tolerance = tolerance if tolerance is not None else 1e-8 / n_nodes
     src_scores = src_deg.withColumn("score", F.lit(1.0 / n_nodes))
     dst_scores = dst_deg.withColumn("score", F.lit(1.0 / n_nodes))
 
@@ -125,7 +123,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None =
         new = (F.lit(teleport) + damping * F.col("_in")) * factor
         seen = Observation()
         scaled = (scores.join(incoming, key)
-                  .observe(seen, F.sum(F.abs(new - F.col("score"))).alias("change"))
+                  .observe(seen, F.max(F.abs(new - F.col("score")) / new).alias("change"))
                   .select(key, "_deg", new.alias("score"))
                   .checkpoint())
         return scaled, seen.get["change"]
@@ -135,7 +133,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float | None =
         new_src, change_src = step(src_scores, src, n_src, dst_scores, dst, dst_total, target_src)
         new_dst, change_dst = step(dst_scores, dst, n_dst, new_src, src, target_src, target_dst)
         src_scores, dst_scores, dst_total = new_src, new_dst, target_dst
-        if change_src + change_dst < tolerance:
+        if max(change_src, change_dst) < tolerance:
             break
     else:
         raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")

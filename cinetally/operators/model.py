@@ -43,7 +43,7 @@ def fit_and_save(train: DataFrame, path: str, settings: ModelSettings | None = N
     s = settings or ModelSettings()
     spark = train.sparkSession
     mean = train.agg(F.avg("rating")).first()[0]
-    spark.createDataFrame([(float(mean),)], "mean double").write.parquet(f"{path}/mean")
+    spark.createDataFrame([(float(mean), s.use_factors)], "mean double, factors boolean").write.parquet(f"{path}/mean")
     movie_bias = train.groupBy("movie_id").agg(
         (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + s.bias_reg)).alias("movie_bias"))
     movie_bias.write.parquet(f"{path}/movie_bias")
@@ -70,16 +70,13 @@ def fit_and_save(train: DataFrame, path: str, settings: ModelSettings | None = N
 
 def score_saved(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Predict (movie_id, userId) rows with the model saved under ``path``."""
-    mean = spark.read.parquet(f"{path}/mean").first()[0]
+    mean, has_factors = spark.read.parquet(f"{path}/mean").select("mean", "factors").first()
     scored = (rows.select("movie_id", "userId")
               .join(spark.read.parquet(f"{path}/movie_bias"), "movie_id", "left")
               .join(spark.read.parquet(f"{path}/user_bias"), "userId", "left"))
     factor = F.lit(0.0)
-    try:
+    if has_factors:
         model = ALSModel.load(f"{path}/factors")
-    except Exception:
-        model = None
-    if model is not None:
         scored = (scored.join(spark.read.parquet(f"{path}/user_ids"), "userId", "left")
                   .join(spark.read.parquet(f"{path}/movie_ids"), "movie_id", "left"))
         known = F.col("user_int").isNotNull() & F.col("movie_int").isNotNull()

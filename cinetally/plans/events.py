@@ -44,7 +44,7 @@ def orphan_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.orphan_rating_events(rating_events(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))
 
 
-TRAIN_BEFORE = "2026-06-01 00:00:00"
+TRAIN_BEFORE = "2026-06-01 00:00:00+00:00"
 
 
 def movie_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,26 +1,22 @@
 """Streaming jobs over rating events arriving as Parquet files.
 
-Re-deliveries are dropped with a watermarked de-duplication keyed on
-(event_id, event_time): copies are identical rows, and the watermark lets the
-state of events older than the allowed lateness be forgotten.  An event that
-arrives later than that bound behind the newest event time already seen is
-treated as lost by the feed.
+Re-deliveries are dropped by remembering the ids seen, so every event counts
+once however late it arrives.  A feed that bounds its lateness can say so:
+ids older than that are then forgotten, and events later than that are lost.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from cinetally.functions.time import utc_hour
 from cinetally.operators.events import deciding_events, high_rated_titles_from_current, movie_means
 from cinetally.schemas import RATING_EVENTS
 from cinetally.streaming import start_query
 from cinetally.streaming.keyed_table import merge_batch
 
-DEFAULT_LATENESS = "60 days"
 CURRENT_KEYS = ["movie_id", "userId"]
 
 
@@ -32,13 +28,15 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def unique_events(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each event once, remembering seen ids for ``lateness`` of event time."""
+def unique_events(events: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Each event once, remembering seen ids for good, or for ``lateness`` of event time if given."""
+    if lateness is None:
+        return events.dropDuplicates(["event_id"])
     return events.withWatermark("event_time", lateness).dropDuplicates(["event_id", "event_time"])
 
 
 def start_dedup_rating_events(spark: SparkSession, source: str, output: str, checkpoint: str,
-                              lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+                              lateness: str | None = None, trigger: dict | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every new event once to the Parquet events table at ``output``."""
     unique = unique_events(event_stream(spark, source, max_files_per_trigger), lateness)
@@ -126,7 +124,7 @@ def _merge_counts(output: str, keys: list[str]):
 
 
 def start_streaming_ratings_per_user(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                     lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+                                     lateness: str | None = None, trigger: dict | None = None,
                                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``output`` holding the number of distinct 'rate' events per user."""
     events = unique_events(event_stream(spark, source, max_files_per_trigger), lateness)
@@ -136,7 +134,7 @@ def start_streaming_ratings_per_user(spark: SparkSession, source: str, output: s
 
 
 def start_hourly_rating_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                               lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+                               lateness: str | None = None, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``output`` holding distinct 'rate' events per movie and event hour; late events update their window."""
     events = unique_events(event_stream(spark, source, max_files_per_trigger), lateness)
@@ -147,44 +145,27 @@ def start_hourly_rating_counts(spark: SparkSession, source: str, output: str, ch
     return start_query(spark, writer, checkpoint, trigger)
 
 
-ON_TIME_OUTPUT = "window_start timestamp, movie_id string, n long"
-ON_TIME_STATE = "n long"
-
-
 def start_hourly_counts_on_time(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                close_after_hours: int = 2, trigger: dict | None = None,
+                                close_after_hours: int = 2, file_delay: str = "3 hours", trigger: dict | None = None,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append to ``output`` one count per movie and event hour, once, when the window closes.
 
-    A window [s, s + 1h) closes ``close_after_hours`` after it ends, measured
-    on arrival time: the watermark follows ``ingest_time``, each (window,
-    movie) keeps a running count whose timer fires at the close, and the
-    state is dropped as the row is emitted.  Events arriving after the close
-    are not counted.
+    A window [s, s + 1h) closes ``close_after_hours`` after it ends; an event
+    counts if it was ingested before that.  On-time events are stamped with
+    their window's close and late ones with their arrival, and the watermark
+    follows these stamps at a distance of ``file_delay``.  Files may land that
+    much out of order; raise it for slower feeds.  An event whose file lands
+    after its window was emitted is lost, as each window is emitted once.
     """
-    close_micros = (1 + close_after_hours) * 3600 * 1_000_000
-    window_start = F.date_trunc("hour", "event_time")
-    closes = window_start + F.make_interval(hours=F.lit(1 + close_after_hours))
+    open_hours = 1 + close_after_hours
+    closes = utc_hour("event_time") + F.make_dt_interval(hours=F.lit(open_hours))
+    # The filter reads the stamp itself, so it stays behind the watermark and late events move the watermark on.
     events = (event_stream(spark, source, max_files_per_trigger)
-              .withWatermark("ingest_time", "0 seconds")
-              .dropDuplicates(["event_id", "ingest_time"])
-              .where((F.col("op") == "rate") & (F.col("ingest_time") < closes))
-              .select(window_start.alias("window_start"), "movie_id", "ingest_time"))
-
-    def count_until_close(key, frames, state):
-        close_ms = (pd.Timestamp(key[0]).value // 1000 + close_micros) // 1000
-        if state.hasTimedOut or close_ms <= state.getCurrentWatermarkMs():
-            # The window has closed: emit what it counted; rows arriving now are too late.
-            if state.exists:
-                (n,) = state.get
-                state.remove()
-                yield pd.DataFrame({"window_start": [key[0]], "movie_id": [key[1]], "n": [n]})
-        else:
-            n = sum(len(f) for f in frames) + (state.get[0] if state.exists else 0)
-            state.update((n,))
-            state.setTimeoutTimestamp(close_ms)
-
-    counts = events.groupBy("window_start", "movie_id").applyInPandasWithState(
-        count_until_close, ON_TIME_OUTPUT, ON_TIME_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+              .withColumn("clock", F.greatest(closes, "ingest_time"))
+              .withWatermark("clock", file_delay)
+              .where((F.col("op") == "rate") & (F.col("clock") > F.col("ingest_time")))
+              .dropDuplicates(["event_id", "clock"]))
+    counts = (events.groupBy("clock", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+              .select((F.col("clock") - F.make_dt_interval(hours=F.lit(open_hours))).alias("window_start"), "movie_id", "n"))
     writer = counts.writeStream.format("parquet").outputMode("append").option("path", output)
     return start_query(spark, writer, checkpoint, trigger)

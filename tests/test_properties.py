@@ -143,9 +143,12 @@ def test_text_statistics_tokenise_once(spark, small):
     assert "regexp_extract_all" not in _plan(corpus.tf_idf(spark, small))
 
 
-def test_user_summary_shuffles_twice(spark, small):
+def test_user_summary_combines_rows_before_each_shuffle(spark, small):
     plan = _plan(documents.user_rating_summary(spark, small))
-    assert plan.count("Exchange hashpartitioning") == 2
+    below = [plan.split("\n")[i + 1] for i, line in enumerate(plan.split("\n")) if "Exchange hashpartitioning" in line]
+    assert below
+    assert all("HashAggregate" in line and "partial_" in line for line in below)
+
 
 
 def test_bigrams_need_no_lambda(spark, small):

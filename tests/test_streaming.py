@@ -18,6 +18,7 @@ from cinetally.streaming import STATE_PROVIDER, use_disk_state
 from cinetally.streaming import events as SE
 from cinetally.streaming import landing as SL
 from cinetally.streaming import text as ST
+from cinetally.streaming.keyed_table import read_current
 from cinetally.streaming.keyed_table import committed_versions, read_current
 from tests.helpers import assert_same, duck, rows_of, sql_rows
 
@@ -177,3 +178,28 @@ def test_disk_state_keeps_a_chosen_provider(spark):
             spark.conf.unset(STATE_PROVIDER)
         else:
             spark.conf.set(STATE_PROVIDER, before)
+
+
+def test_events_count_however_late_their_file_lands(spark, tmp_path):
+    """A June file comes first and a March file next, after a restart; then June again."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    day = {"march": "2026-03-01 10:15:00+00:00", "june": "2026-06-20 10:15:00+00:00"}
+
+    def land(name: str, event_id: int) -> None:
+        row = (spark.range(1).selectExpr(
+            f"{event_id}L AS event_id", "'1' AS movie_id", "'7' AS userId", "4.0D AS rating", "'rate' AS op",
+            f"timestamp'{day[name]}' AS event_time", f"timestamp'{day[name]}' AS ingest_time"))
+        row.write.mode("append").parquet(str(landing))
+
+    def run() -> None:
+        SE.start_dedup_rating_events(spark, str(landing), f"{tmp_path}/events", f"{tmp_path}/c1").awaitTermination()
+        SE.start_streaming_ratings_per_user(spark, str(landing), f"{tmp_path}/users", f"{tmp_path}/c2").awaitTermination()
+        SE.start_hourly_rating_counts(spark, str(landing), f"{tmp_path}/hours", f"{tmp_path}/c3").awaitTermination()
+
+    for name, event_id in (("june", 1), ("march", 2), ("june", 1)):
+        land(name, event_id)
+        run()
+    assert spark.read.parquet(f"{tmp_path}/events").count() == 2
+    assert [r.n for r in read_current(spark, f"{tmp_path}/users", "userId string, n long").collect()] == [2]
+    assert len(read_current(spark, f"{tmp_path}/hours", "window_start timestamp, movie_id string, n long").collect()) == 2
