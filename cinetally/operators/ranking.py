@@ -47,7 +47,11 @@ def dense_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     """Add the dense rank of ``value``, highest first; equal values share a rank.
 
     Distinct values are numbered with :func:`position_within` and joined back.
+    The rows are checkpointed first: a mean computed twice may differ in its
+    last bit, and would then miss its own rank.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     distinct_values = df.select(value).distinct()
     ranked = position_within(distinct_values, [], [F.col(value).desc()], name)
     return df.join(ranked, value)

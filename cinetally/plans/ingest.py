@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.schemas import MOVIE_DOCS
+from cinetally.session import new_attempt_dir, newest_committed
 from cinetally.sources.movies import parse_movie_lines, read_movies, typed_document_columns
 from cinetally.sources.tables import read_table
 
@@ -29,15 +30,20 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def ingest_movie_lines_job(lines: DataFrame, output: str) -> DataFrame:
     """Parse landing lines once and write documents and quarantine in one committed job.
 
-    ``<output>/status=accepted`` holds line_id, file_path, line_no and the
-    nested document; ``<output>/status=rejected`` holds the rejected lines'
-    file_path, line_no and text.  Fails if ``output`` exists, so nothing
-    already there is replaced; an interrupted run leaves only uncommitted
-    temporary files that readers ignore.  Returns the per-file report read
-    back from what was written.
+    ``status=accepted`` holds line_id, file_path, line_no and the
+    nested document; ``status=rejected`` holds the rejected lines'
+    file_path, line_no and text, both inside a folder of this attempt.
+    :func:`read_ingested` takes the newest finished attempt, so a rerun takes
+    the place of earlier output, and an interrupted run is never read.
+    Returns the per-file report read back from what was written.
     """
-    split_lines(lines).write.mode("errorifexists").partitionBy(STATUS).parquet(output)
-    return per_file_report(lines.sparkSession.read.parquet(output))
+    split_lines(lines).write.partitionBy(STATUS).parquet(new_attempt_dir(output))
+    return per_file_report(read_ingested(lines.sparkSession, output))
+
+
+def read_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """The documents and rejected lines that the last finished ingestion left in ``output``."""
+    return spark.read.parquet(newest_committed(spark, output))
 
 
 def per_file_report(split: DataFrame) -> DataFrame:
@@ -75,13 +81,12 @@ def upsert_documents(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def upsert_movie_docs_job(spark: SparkSession, stored_path: str, updates: DataFrame, output: str) -> DataFrame:
-    """Write the merged collection (movie_id, title, ratings) to ``output`` as the new stored table.
+    """Write the merged collection, tagged as by :func:`upsert_documents`, to ``output`` as the new stored table.
 
     Applying the same updates to the result again gives the same collection.
     """
     stored = spark.read.schema(MOVIE_DOCS).parquet(stored_path)
-    merged = upsert_documents(stored, updates).select("movie_id", "title", "ratings")
-    merged.write.mode("errorifexists").parquet(output)
+    upsert_documents(stored, updates).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 

@@ -50,9 +50,9 @@ def ingest_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_movie_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored collection with the landing revisions merged in, tagged by where each document came from."""
-    return ingest.upsert_documents(read_table(spark, tables_dir, "movie_docs"),
-                                   ingest.landing_updates(spark, tables_dir))
+    """Write the stored collection with the landing revisions merged in, tagged by where each document came from."""
+    return ingest.upsert_movie_docs_job(spark, f"{tables_dir.rstrip('/')}/movie_docs.parquet",
+                                        ingest.landing_updates(spark, tables_dir), new_run_dir(spark, "movie-docs"))
 
 
 def write_quarantine(rows: DataFrame, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,6 +65,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cinetally-runs/{name}-{uuid.uuid4().hex}"
 
 
+def new_attempt_dir(folder: str) -> str:
+    """A fresh path inside ``folder`` for one attempt at writing a table; later attempts sort after earlier ones."""
+    return f"{folder.rstrip('/')}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def newest_committed(spark: SparkSession, folder: str) -> str:
+    """The latest attempt inside ``folder`` that was written to its end."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/attempt-*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    if not len(found):
+        raise FileNotFoundError(f"no finished attempt in {folder}")
+    return max(status.getPath().getParent().toString() for status in found)
+
+
 def input_bytes(spark: SparkSession, *paths: str) -> int:
     """Total size of the files under ``paths`` (files, folders or globs), from file-system metadata only."""
     jvm = spark.sparkContext._jvm

@@ -32,7 +32,13 @@ _RATINGS_RAW = T.StructType([
     T.StructField("ratings", T.StringType()),
     T.StructField("_corrupt_record", T.StringType()),
 ])
-_JSON_ARRAY = T.ArrayType(T.StringType())
+_RATINGS_ARRAY = T.StructType([
+    T.StructField("ratings", T.ArrayType(T.StringType())),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
+# Number texts that only a Java parser takes: a type suffix ('4.5f') or a hexadecimal form ('0x1p3').
+_JAVA_ONLY_NUMBER = r"[0-9.][fFdD]\s*$|0[xX]"
 
 
 def parse_movie_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -49,7 +55,8 @@ def parse_movie_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def _typed_entry(e: Column) -> Column:
-    typed = F.struct(e["userId"].alias("userId"), e["rating"].try_cast("double").alias("rating"))
+    rating = F.when(~e["rating"].rlike(_JAVA_ONLY_NUMBER), e["rating"].try_cast("double"))
+    typed = F.struct(e["userId"].alias("userId"), rating.alias("rating"))
     return F.when(e.isNull(), F.lit(None).cast(RATING_ENTRY)).otherwise(typed)
 
 
@@ -68,11 +75,12 @@ def typed_document_columns() -> list[Column]:
 
 
 def read_movies(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
-                value_col: str = "value", observation: Observation | None = None) -> DataFrame:
+                value_col: str = "value", observation: Observation | str | None = None) -> DataFrame:
     """Accepted lines as nested movie documents: ``keep`` columns, movie_id, title, ratings.
 
     With ``observation`` the numbers of read and rejected lines are recorded
-    during whatever action runs the plan, without a second pass.
+    during whatever action runs the plan, without a second pass.  A stream
+    takes a name instead, under which its progress reports give both numbers.
     """
     parsed = parse_movie_lines(lines, value_col)
     if observation is not None:
@@ -92,25 +100,16 @@ def rejection_reason(value: Column) -> Column:
     ``blank``, ``not_json`` (no complete strict JSON value at the start),
     ``not_object``, ``ratings_missing`` (absent or null), ``ratings_not_array``,
     ``ratings_bad_entry`` (an element that is neither an object nor null).
-    Meant for rejected lines only; it parses them again, field by field.
+    Meant for rejected lines only; it parses them again.
     """
-    stripped = F.ltrim(value)
-    as_object = F.from_json(value, _RATINGS_RAW, STRICT_JSON)
+    as_object, with_array = (F.from_json(value, schema, STRICT_JSON) for schema in (_RATINGS_RAW, _RATINGS_ARRAY))
     is_object = as_object.isNotNull() & as_object["_corrupt_record"].isNull()
-    is_array = stripped.startswith("[") & F.from_json(value, _JSON_ARRAY, STRICT_JSON).isNotNull()
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _JSON_ARRAY, STRICT_JSON)
-    is_scalar = (~stripped.startswith("{") & ~stripped.startswith("[")
-                 & wrapped.isNotNull() & (F.size(wrapped) == 1))
-    raw = as_object["ratings"]
-    entries = F.from_json(raw, _JSON_ARRAY, STRICT_JSON)
-    bad_entry = F.exists(entries, lambda e: e.isNotNull() & ~F.ltrim(e).startswith("{"))
     return (F.when(value.rlike(r"^[ \t]*$"), "blank")
-            .when(~(is_object | is_array | is_scalar), "not_json")
+            .when(~is_object & F.try_parse_json(value).isNull(), "not_json")
             .when(~is_object, "not_object")
-            .when(raw.isNull(), "ratings_missing")
-            .when(~F.ltrim(raw).startswith("["), "ratings_not_array")
-            .when(bad_entry, "ratings_bad_entry")
-            .otherwise("unreadable"))
+            .when(as_object["ratings"].isNull(), "ratings_missing")
+            .when(with_array["_corrupt_record"].isNotNull(), "ratings_not_array")
+            .otherwise("ratings_bad_entry"))
 
 
 def rejected_line_reasons(lines: DataFrame, value_col: str = "value") -> DataFrame:

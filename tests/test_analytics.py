@@ -18,6 +18,7 @@ from cinetally.operators import words as W
 from cinetally.operators.ranking import dense_rank_desc, position_within
 from cinetally.plans import corpus, documents, events, ingest, landing
 from cinetally.session import new_run_dir
+from cinetally.sources.movies import read_movies, rejected_line_reasons
 from cinetally.sources.tables import read_table
 from tests.helpers import assert_same, duck, landing_documents, rows_of, sql_rows
 
@@ -178,18 +179,42 @@ def test_movie_id_revisions_match_brute_force(spark, tables):
 def test_ingest_report_and_tables(spark, tables):
     out = new_run_dir(spark, "ingest-test")
     report = ingest.ingest_movie_lines_job(read_table(spark, tables, "movie_lines"), out)
-    split = spark.read.parquet(out)
+    split = ingest.read_ingested(spark, out)
     docs, quarantine = ingest.documents_of(split), ingest.quarantine_of(split)
     assert_same(rows_of(docs.select("line_id", "movie_id", "title", "ratings")),
                 rows_of(landing.read_movies(spark, tables)))
     assert_same(rows_of(quarantine), rows_of(landing.rejected_lines(spark, tables)))
     for r in report.collect():
         assert r.n_accepted + r.n_rejected == r.n_lines
-    with pytest.raises(Exception, match="already exists"):
-        ingest.ingest_movie_lines_job(read_table(spark, tables, "movie_lines"), out)
-    assert spark.read.parquet(out).count() == read_table(spark, tables, "movie_lines").count()
-    again = ingest.ingest_movie_lines_job(read_table(spark, tables, "movie_lines"), new_run_dir(spark, "ingest-test"))
+    again = ingest.ingest_movie_lines_job(read_table(spark, tables, "movie_lines"), out)
     assert rows_of(again) == rows_of(report)
+    assert ingest.read_ingested(spark, out).count() == read_table(spark, tables, "movie_lines").count()
+
+
+def test_unfinished_ingestion_is_not_read(spark, tables, tmp_path):
+    out = str(tmp_path / "ingest")
+    with pytest.raises(FileNotFoundError):
+        ingest.read_ingested(spark, out)
+    report = rows_of(ingest.ingest_movie_lines_job(read_table(spark, tables, "movie_lines"), out))
+    # What a stopped job leaves behind: a later attempt without its success marker.
+    (tmp_path / "ingest" / "attempt-99999999999999999999-stopped" / "_temporary").mkdir(parents=True)
+    assert rows_of(ingest.per_file_report(ingest.read_ingested(spark, out))) == report
+
+
+@pytest.mark.parametrize(("line", "reason"), [
+    ("42 junk", "not_object"), ('"a" x', "not_object"), ("[1,", "not_json"), (" \t", "blank"), ("{'ratings': []}", "not_json"),
+    ('{"ratings":"[]"}', "ratings_not_array"), ('{"ratings":"[1,2]"}', "ratings_not_array"), ('{"title":"x"}', "ratings_missing"),
+    ('{"ratings":["{x"]}', "ratings_bad_entry"), ('{"ratings":[null,4]}', "ratings_bad_entry")])
+def test_rejection_reasons(spark, line, reason):
+    lines = spark.createDataFrame([(1, line)], "line_id long, value string")
+    assert [r.reason for r in rejected_line_reasons(lines).collect()] == [reason]
+
+
+def test_ratings_in_text_are_decimal_numbers(spark):
+    texts = {"4.5": 4.5, "1e0": 1.0, "Infinity": float("inf"), "4.5f": None, "3d": None, "0x1p3": None, "x": None}
+    entries = ",".join(f'{{"userId":"u","rating":"{t}"}}' for t in texts)
+    lines = spark.createDataFrame([(1, f'{{"ratings":[{entries}]}}')], "line_id long, value string")
+    assert [e.rating for e in read_movies(lines).first().ratings] == list(texts.values())
 
 
 def test_upsert_latest_revision_wins_and_is_idempotent(spark, tables, tmp_path):
