@@ -12,13 +12,14 @@ import pytest
 
 from cinetally.operators import events as E
 from cinetally.operators import words as W
+from cinetally.operators.ratings import ratings_per_user
 from cinetally.plans.ingest import per_file_report
 from cinetally.schemas import LINES, RATING_EVENTS
+from cinetally.sources.movies import read_movies
 from cinetally.streaming import STATE_PROVIDER, use_disk_state
 from cinetally.streaming import events as SE
 from cinetally.streaming import landing as SL
 from cinetally.streaming import text as ST
-from cinetally.streaming.keyed_table import read_current
 from cinetally.streaming.keyed_table import committed_versions, read_current
 from tests.helpers import assert_same, duck, rows_of, sql_rows
 
@@ -203,3 +204,20 @@ def test_events_count_however_late_their_file_lands(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/events").count() == 2
     assert [r.n for r in read_current(spark, f"{tmp_path}/users", "userId string, n long").collect()] == [2]
     assert len(read_current(spark, f"{tmp_path}/hours", "window_start timestamp, movie_id string, n long").collect()) == 2
+
+
+def test_incremental_rating_counts_follow_landing_files(spark, tmp_path):
+    # Made up for the test: two landing files, one of them with unreadable lines.
+    first = ['{"ratings":[{"userId":"10","rating":4},{"userId":"7","rating":3}]}', "{broken", ""]
+    second = ['{"ratings":[{"userId":"10","rating":1}]}', '{"ratings":[{"userId":"x","rating":1},{"userId":"8"}]}']
+    landing, out, state = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "state")
+    landing.mkdir()
+    skipped = []
+    for n, lines in enumerate([first, second]):
+        (landing / f"{n}.jsonl").write_text("\n".join(lines) + "\n")
+        query = SL.start_incremental_ratings_per_user(spark, str(landing), out, state)
+        query.awaitTermination()
+        skipped += [p.observedMetrics["landing_lines"].rejected for p in query.recentProgress if p.numInputRows]
+    batch = ratings_per_user(read_movies(spark.read.text(str(landing)), keep=()))
+    assert rows_of(read_current(spark, out, batch.schema)) == rows_of(batch)
+    assert skipped == [2, 0]
