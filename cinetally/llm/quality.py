@@ -19,7 +19,9 @@ REPEAT_WINDOW = 5
 TREES = 100
 ROWS_PER_TREE = 256
 SCORE_BINS = 1000
-GOOD_KEPT = 0.995
+TREES_TO_CHOOSE = 20
+LABELLED_TO_CHOOSE = 2000
+HASHES = 1 << 40
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
 MARKS = b".,;:!?"
@@ -121,8 +123,44 @@ def fit_isolation_forest(rows: np.ndarray, trees: int = TREES, rows_per_tree: in
     return IsolationForest(split, value, left, right, depth, max(_usual_path(size), 1.0))
 
 
+def _distinct_sample(rows: DataFrame, most: int) -> pd.DataFrame:
+    """About ``most`` of the distinct rows, picked by hash, or all of them if they are fewer."""
+    distinct = rows.distinct()
+    share = min(1.0, most / max(distinct.count(), 1))
+    return distinct.where(F.pmod(F.xxhash64(*rows.columns), F.lit(HASHES)) < int(share * HASHES)).toPandas()
+
+
+def telling_ratios(rows: np.ndarray, good: np.ndarray, bad: np.ndarray) -> list[int]:
+    """The columns of ``rows`` that let a forest grown on them part good rows from bad ones best.
+
+    Columns are added one by one, as long as that helps: any other only makes
+    good texts of unusual form stand apart.  Without good or bad rows these are
+    all columns.
+    """
+    every = list(range(rows.shape[1]))
+    if not len(good) or not len(bad):
+        return every
+
+    def parted(columns: list[int]) -> float:
+        forest = fit_isolation_forest(rows[:, columns], trees=TREES_TO_CHOOSE)
+        stay, go = (np.sort(forest.scores(known[:, columns])) for known in (good, bad))
+        cuts = np.unique(np.concatenate([stay, go]))
+        return (np.searchsorted(stay, cuts) / len(stay) - np.searchsorted(go, cuts) / len(go)).max()
+
+    chosen, best = [], 0.0
+    while len(chosen) < len(every):
+        reached, column = max((parted([*chosen, c]), -c) for c in every if c not in chosen)
+        if reached <= best:
+            break
+        chosen, best = [*chosen, -column], reached
+    return chosen or every
+
+
 def _threshold(scores: DataFrame, good_kept: float) -> float:
-    """The score above which documents go: the cut that best parts good from bad, keeping ``good_kept`` of the good."""
+    """The score above which documents go: the cut with the largest sum of the share of good texts that stay and of bad ones that go.
+
+    Only cuts that keep at least ``good_kept`` of the good ones count.
+    """
     bins = (scores.groupBy(F.least(F.floor(F.col("score") * SCORE_BINS), F.lit(SCORE_BINS - 1)).cast("int").alias("bin"))
             .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).toPandas())
     good, bad = np.zeros(SCORE_BINS), np.zeros(SCORE_BINS)
@@ -136,15 +174,18 @@ def _threshold(scores: DataFrame, good_kept: float) -> float:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  good_kept: float = GOOD_KEPT) -> DataFrame:
+                  good_kept: float = 0.0) -> DataFrame:
     """Per document its statistics, ``base_failed``, the forest's ``anomaly`` score and ``kept``.
 
     Two rules come first: a text needs 10 words, and at most a fifth of its
     words may lie in 5-word windows that the text repeats.  Among the others
     an isolation forest finds texts whose figures stand apart.  It is grown on
-    at most ``TREES`` x ``ROWS_PER_TREE`` documents, picked by hash.  The score
-    above which a document goes is calibrated on all labelled rows (doc_id,
-    quality 0 or 1) so that ``good_kept`` of the good ones stay.
+    at most ``TREES`` x ``ROWS_PER_TREE`` documents, picked by hash, and looks
+    at the figures that tell good from bad in the labelled rows (doc_id,
+    quality 0 or 1).  The score above which a document goes is calibrated on
+    all of these: good ones that go and bad ones that stay count alike, each
+    as a share of its kind.  ``good_kept`` sets a share of the good ones that
+    has to stay in any case.
 
     Each text is read once.  A null text has no words and fails.  Without
     good and bad labelled rows the forest rejects nothing.  Repeated ids in
@@ -161,17 +202,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     rows = rule_ratios(sample.toPandas())
     if not len(rows):
         return stats.withColumns({"anomaly": F.lit(0.0), "kept": F.lit(False)})
-    forest = stats.sparkSession.sparkContext.broadcast(fit_isolation_forest(rows))
+    known = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("_labelled"), "quality")
+    judged = stored(passed.join(known, F.col(id_col) == F.col("_labelled")).select(*STATISTICS, "quality"), "labelled-statistics")
+    good, bad = (rule_ratios(_distinct_sample(judged.where(F.col("quality") == quality).select(*STATISTICS), LABELLED_TO_CHOOSE))
+                 for quality in (1, 0))
+    looked_at = telling_ratios(rows, good, bad)
+    forest = stats.sparkSession.sparkContext.broadcast(fit_isolation_forest(rows[:, looked_at]))
 
     @pandas_udf("double")
     def anomaly(figures: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.value.scores(rule_ratios(figures)))
+        return pd.Series(forest.value.scores(rule_ratios(figures)[:, looked_at]))
 
-    scored = stored(stats.withColumn("anomaly", anomaly(F.struct(*STATISTICS))), "text-anomalies")
-    known = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("_labelled"), "quality")
-    judged = scored.where(~F.col("base_failed")).join(known, F.col(id_col) == F.col("_labelled"))
-    limit = _threshold(judged.select(F.col("anomaly").alias("score"), "quality"), good_kept)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < limit))
+    score = anomaly(F.struct(*STATISTICS))
+    limit = _threshold(judged.select(score.alias("score"), "quality"), good_kept)
+    return stats.withColumn("anomaly", score).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < limit))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -117,3 +118,19 @@ def test_the_forest_learns_from_labels_and_keeps_good_texts(spark, no_docs):
     assert sum(kept[i] for i, _ in bad) <= 3
     assert not kept[2000] and not kept[2001]
     assert judge_quality(no_docs, labels).count() == 0
+
+
+def test_texts_full_of_symbols_go_and_prose_of_any_form_stays(spark):
+    # Invented prose, some of it in capitals, as lists or full of stops, and invented words with symbols behind them.
+    forms = [str, str, str, str, str, str, str.upper, lambda t: t.replace(" ", "\n"), lambda t: t.replace(" ", ". ")]
+    rng = random.Random(5)
+    prose = lambda i: " ".join(f"word{rng.randrange(500)}" for _ in range(12 + i * i % 200))
+    good = [(i, forms[i % 9](prose(i))) for i in range(450)]
+    bad = [(1000 + i, " ".join(w + "#$%&"[(i + k) % 4] * (k % 4) for k, w in enumerate(prose(i).split()))) for i in range(50)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i, _ in (good + bad)[::2]], "doc_id long, quality int")
+    rows = judge_quality(docs, labels).where("NOT base_failed").collect()
+    good_kept, bad_kept = ([r.kept for r in rows if (r.doc_id < 1000) == is_good] for is_good in (True, False))
+    assert len(good_kept) > 300 and len(bad_kept) > 30
+    assert sum(good_kept) >= 0.95 * len(good_kept)
+    assert sum(bad_kept) <= 0.05 * len(bad_kept)
