@@ -180,8 +180,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     Two rules come first: a text needs 10 words, and at most a fifth of its
     words may lie in 5-word windows that the text repeats.  Among the others
     an isolation forest finds texts whose figures stand apart.  It is grown on
-    at most ``TREES`` x ``ROWS_PER_TREE`` documents, picked by hash, and looks
-    at the figures that tell good from bad in the labelled rows (doc_id,
+    about ``TREES`` x ``ROWS_PER_TREE`` different documents at most, picked by
+    hash, so copies count once.  It looks at the figures that tell good from bad in the labelled rows (doc_id,
     quality 0 or 1).  The score above which a document goes is calibrated on
     all of these: good ones that go and bad ones that stay count alike, each
     as a share of its kind.  ``good_kept`` sets a share of the good ones that
@@ -196,10 +196,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                    .withColumn("base_failed", (F.col("n_words") < 10)
                                | (F.lit(100) * F.col("n_repeat_words") > F.lit(20) * F.col("n_words"))), "text-statistics")
     passed = stats.where(~F.col("base_failed"))
-    most = TREES * ROWS_PER_TREE
-    share = min(1.0, most / max(passed.count(), 1))
-    sample = passed.where(F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < int(share * 1_000_000)).select(*STATISTICS)
-    rows = rule_ratios(sample.toPandas())
+    rows = rule_ratios(_distinct_sample(passed.select(*STATISTICS), TREES * ROWS_PER_TREE))
     if not len(rows):
         return stats.withColumns({"anomaly": F.lit(0.0), "kept": F.lit(False)})
     known = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("_labelled"), "quality")

@@ -10,9 +10,10 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from cinetally.llm import quality
 from cinetally.llm.decontamination import contamination, without_contaminated
 from cinetally.llm.mixing import mix_sources, mixed_documents
-from cinetally.llm.quality import judge_quality, text_statistics
+from cinetally.llm.quality import fit_isolation_forest, judge_quality, text_statistics
 from cinetally.llm.sharding import assign_shards
 from cinetally.llm.url_filter import judge_urls
 
@@ -134,3 +135,15 @@ def test_texts_full_of_symbols_go_and_prose_of_any_form_stays(spark):
     assert len(good_kept) > 300 and len(bad_kept) > 30
     assert sum(good_kept) >= 0.95 * len(good_kept)
     assert sum(bad_kept) <= 0.05 * len(bad_kept)
+
+
+def test_copies_count_once_in_the_sample_of_the_forest(spark, monkeypatch):
+    # Invented prose: six texts, one of them copied 100 times.
+    monkeypatch.setattr(quality, "TREES", 1)
+    monkeypatch.setattr(quality, "ROWS_PER_TREE", 6)
+    grown = []
+    monkeypatch.setattr(quality, "fit_isolation_forest", lambda rows: grown.append(len(rows)) or fit_isolation_forest(rows))
+    texts = [" ".join(f"word{k}" for k in range(20 + i)) for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:1] * 100)), "doc_id long, text string")
+    assert judge_quality(docs, spark.createDataFrame([], "doc_id long, quality int")).where("kept").count() == 106
+    assert grown == [6]
