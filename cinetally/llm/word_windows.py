@@ -77,7 +77,8 @@ class Words:
         block's first and last run, and the gram.  Texts that share a run
         share the gram at the same place in it, whatever stands around it.
         """
-        if len(self.starts) < length:
+        sizes = np.diff(self.first)
+        if not (sizes >= length).any():
             return np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0, dtype=np.uint64)
         place = np.arange(len(self.starts) - gram + 1)
         least, width, span = self.runs(place, place + gram), 1, length - gram + 1
@@ -87,11 +88,10 @@ class Words:
             place = np.where(lower, place[step:], place[:-step])
             least = np.where(lower, least[step:], least[:-step])
             width += step
-        sizes = np.diff(self.first)
         room = np.repeat(self.first[1:], sizes) - np.arange(self.first[0], self.first[-1])
         inside = np.flatnonzero(room >= length)
         new = np.flatnonzero(np.diff(place[inside], prepend=-1))
-        return inside[new], inside[np.append(new[1:], len(inside)) - 1][:len(new)], least[inside[new]]
+        return inside[new], inside[np.append(new[1:], len(inside)) - 1], least[inside[new]]
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:

@@ -85,3 +85,10 @@ def test_factors_break_where_the_reference_does():
 
 def test_no_documents_have_no_passages(no_docs):
     assert repeated_passages(no_docs).count() == 0
+
+
+def test_texts_shorter_than_the_window_lose_nothing(spark):
+    # Invented titles, one of them repeated, that only together have as many words as a window.
+    titles = ["a title of five words", "another title", "a title of five words"] * 10
+    rows = repeated_passages(spark.createDataFrame(list(enumerate(titles)), "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in rows) == [(i, len(t.split()), 0) for i, t in enumerate(titles)]
