@@ -103,12 +103,12 @@ def fit_language_filters(labelled: DataFrame, docs_per_language: int = DOCS_PER_
                          least_share: float = LEAST_SHARE) -> LanguageFilters:
     """Learn the n-grams of each language from labelled texts (text, lang), neither of them null.
 
-    Learns from about ``docs_per_language`` documents of each language, picked
-    by a hash of the text.  A filter holds the n-grams that occur in at least
+    Learns from about ``docs_per_language`` different texts of each language,
+    picked by hash, so copies count once.  A filter holds the n-grams that occur in at least
     ``least_share`` of them, so stray foreign words stay out.  At most 64
     languages fit in a slot.
     """
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")).collect()}
     languages = tuple(sorted(sizes))
     if len(languages) > 64:
         raise ValueError(f"{len(languages)} languages; a filter slot holds 64")
@@ -117,7 +117,7 @@ def fit_language_filters(labelled: DataFrame, docs_per_language: int = DOCS_PER_
         return LanguageFilters(languages, filters)
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(min(1.0, docs_per_language / n))) for lang, n in sizes.items()])
     sample = stored(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-                    .select("lang", "text"), "language-sample")
+                    .select("lang", "text").distinct(), "language-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -78,3 +78,17 @@ def test_languages_are_told_apart_on_held_out_texts(spark, no_docs):
     assert all(0 <= r.score <= 1 for r in judged)
     nothing = fit_language_filters(no_docs.select("text", "lang"))
     assert {r.lang_pred for r in identify_language(learned, nothing).collect()} == {"und"}
+
+
+def test_copies_of_a_text_do_not_crowd_out_its_language(spark):
+    # Invented words of two made-up languages; one text of the first is copied 2,000 times, and the second has only copies.
+    rng = random.Random(4)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+    texts = spark.createDataFrame([("aa", text("abcde")) for _ in range(200)], "lang string, text string")
+    picked = texts.orderBy(F.pmod(F.xxhash64("text"), F.lit(1_000_000))).first()
+    copies = spark.createDataFrame([tuple(picked)] * 2000 + [("vv", text("vwxyz"))] * 2000, texts.schema)
+    filters = fit_language_filters(texts.unionByName(copies), docs_per_language=100)
+    new = spark.createDataFrame([(text("abcde"),), (text("vwxyz"),)], "text string")
+    first, second = sorted(identify_language(new, filters).collect(), key=lambda r: r.text)
+    assert (first.lang_pred, second.lang_pred) == ("aa", "vv")
+    assert first.score > 0.8
