@@ -75,26 +75,24 @@ def _chunks(texts: pd.Series) -> Iterator[tuple[int, list[str]]]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """One Bloom filter per language, stored slot by slot: bit l of a slot belongs to language l."""
+    """One Bloom filter per language: bit l % 64 of the slots in row l // 64 belongs to language l."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
 
-    def _in_slots(self, hashes: np.ndarray) -> np.ndarray:
-        """The languages of each n-gram, as a mask: those whose bit is set in both slots of its hash."""
-        room = np.uint64(len(self.slots) - 1)
-        return self.slots[hashes & room] & self.slots[(hashes >> np.uint64(32)) & room]
-
     def shares(self, texts: pd.Series) -> np.ndarray:
         """Per text and language, the share of the text's n-grams in the filter, less the expected false ones."""
         found = np.zeros((len(texts), len(self.languages)))
-        false = [float(((self.slots >> np.uint64(i)) & np.uint64(1)).mean()) ** 2 for i in range(len(self.languages))]
+        false = [float(((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean()) ** 2 for i in range(len(self.languages))]
+        room = np.uint64(self.slots.shape[1] - 1)
         for first, chunk in _chunks(texts):
             hashes, owner = ngram_hashes(chunk)
-            masks = self._in_slots(hashes)
             total = np.maximum(np.bincount(owner, minlength=len(chunk)), 1)
             for i, rate in enumerate(false):
-                hit = np.bincount(owner, weights=(masks >> np.uint64(i)) & np.uint64(1), minlength=len(chunk))
+                if i % 64 == 0:
+                    # An n-gram is in the filters whose bit is set in both slots of its hash.
+                    masks = self.slots[i // 64][hashes & room] & self.slots[i // 64][(hashes >> np.uint64(32)) & room]
+                hit = np.bincount(owner, weights=(masks >> np.uint64(i % 64)) & np.uint64(1), minlength=len(chunk))
                 found[first:first + len(chunk), i] = (hit / total - rate) / (1 - min(rate, 0.999))
         return found.clip(0, 1)
 
@@ -105,14 +103,11 @@ def fit_language_filters(labelled: DataFrame, docs_per_language: int = DOCS_PER_
 
     Learns from about ``docs_per_language`` different texts of each language,
     picked by hash, so copies count once.  A filter holds the n-grams that occur in at least
-    ``least_share`` of them, so stray foreign words stay out.  At most 64
-    languages fit in a slot.
+    ``least_share`` of them, so stray foreign words stay out.
     """
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")).collect()}
     languages = tuple(sorted(sizes))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a filter slot holds 64")
-    filters = np.zeros(1 << FILTER_BITS, dtype=np.uint64)
+    filters = np.zeros((-(-len(languages) // 64), 1 << FILTER_BITS), dtype=np.uint64)
     if not languages:
         return LanguageFilters(languages, filters)
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(min(1.0, docs_per_language / n))) for lang, n in sizes.items()])
@@ -135,7 +130,7 @@ def fit_language_filters(labelled: DataFrame, docs_per_language: int = DOCS_PER_
     for i, lang in enumerate(languages):
         hashes = frequent.loc[frequent["lang"] == lang, "gram"].to_numpy(dtype=np.int64).view(np.uint64)
         for slot in (hashes, hashes >> np.uint64(32)):
-            filters[np.unique(slot & np.uint64(len(filters) - 1))] |= np.uint64(1 << i)
+            filters[i // 64, np.unique(slot & np.uint64(filters.shape[1] - 1))] |= np.uint64(1 << i % 64)
     return LanguageFilters(languages, filters)
 
 

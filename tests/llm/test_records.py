@@ -92,3 +92,11 @@ def test_copies_of_a_text_do_not_crowd_out_its_language(spark):
     first, second = sorted(identify_language(new, filters).collect(), key=lambda r: r.text)
     assert (first.lang_pred, second.lang_pred) == ("aa", "vv")
     assert first.score > 0.8
+
+
+def test_more_languages_than_a_slot_has_bits(spark):
+    # Made-up languages, each with ten letters of its own.
+    rows = [(f"l{i:03}", "".join(chr(0x4E00 + 10 * i + (k * j) % 10) for k in range(40))) for i in range(130) for j in (1, 3)]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    judged = identify_language(labelled, fit_language_filters(labelled)).collect()
+    assert len(judged) == 260 and all(r.lang_pred == r.lang for r in judged)
