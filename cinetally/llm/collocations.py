@@ -18,9 +18,12 @@ from cinetally.sources.tables import read_table
 
 MOST_WORDS = 5
 SAMPLE_SHARE = 1 / 16
-WINDOW_BYTES = 4_000_000
+WINDOW_BYTES = 500_000
 FILTER_BITS = 27
 SPACE = pa.scalar(" ", pa.large_string())
+# The low bits of a hash: the number of words, and whether the filter of the pass had the phrase.
+LOW_BITS = np.uint64(4)
+LENGTH, HELD = 7, 8
 PHRASE_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 GAP, BREAK = 1, 2
@@ -30,17 +33,16 @@ KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-COUNTS = "lang string, n_words int, phrase string, hash long, held boolean, n long"
-
 
 @dataclass
 class Span:
-    """Consecutive words: each one's text, the piece of text that it stands in, and its language by number.
+    """Consecutive words: each one's number in ``texts``, the piece of text that it stands in, and its language by number.
 
-    Only phrases that begin within the first ``own`` words belong to this window.
+    Only phrases that begin within the first ``own`` words belong to this span.
     """
 
-    words: pa.LargeStringArray
+    texts: pa.Array
+    word: np.ndarray
     piece: np.ndarray
     lang: np.ndarray
     own: int
@@ -70,13 +72,13 @@ def windows(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, limit: int
         piece = np.cumsum(KINDS[part] == BREAK)[starts] + text
         lengths = np.concatenate([[0], np.cumsum(ends - starts)])
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(lengths.astype(np.int64)), pa.py_buffer(LOWER[part[filled]]))
-        yield Span(words, piece, langs[text], own)
+        coded = words.dictionary_encode()
+        yield Span(coded.dictionary, _numbers(coded), piece, langs[text], own)
         at, size = int(offsets[-1]) if whole else at + int(starts[own]), limit
 
 
-def in_filter(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes & np.uint64(64 * len(held) - 1)
-    return (held[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+def _numbers(coded: pa.DictionaryArray) -> np.ndarray:
+    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def _text_hashes(texts: pa.Array) -> np.ndarray:
@@ -85,118 +87,154 @@ def _text_hashes(texts: pa.Array) -> np.ndarray:
     return Words(np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8), offsets[:-1], offsets[1:], offsets).hashes
 
 
-def count_phrases(window: Span, langs: pa.Array, held: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """How often each phrase begins in the window, if the filter ``held`` has both its parts that are a word shorter.
+def in_filter(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes >> LOW_BITS) & np.uint64(64 * len(held) - 1)
+    return (held[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+@dataclass
+class Phrases:
+    """Different phrases of one length: a place where each begins, its hash, whether the filter has it, and its number."""
+
+    length: int
+    place: np.ndarray
+    hashes: np.ndarray
+    held: np.ndarray
+    n: np.ndarray
+
 
-    Phrases that the filter ``before`` would have let through are left out.
-    The empty phrase stands before each word, so its number is that of all words.
+def find_phrases(span: Span, langs: pa.Array, held: np.ndarray, before: np.ndarray | None = None) -> Iterator[Phrases]:
+    """The phrases that begin in the span, if the filter ``held`` has both their parts that are a word shorter.
+
+    Those that the filter ``before`` would have let through count 0.
     """
-    coded = window.words.dictionary_encode()
-    word, texts, n = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary, len(window.words)
-    word_hashes = _text_hashes(texts)
+    words = len(span.word)
+    word_hashes = _text_hashes(span.texts)
     # By place: the number of the phrase that begins there, and whether each filter has it.
-    ids, hashes = window.lang.astype(np.int64), _text_hashes(langs)
-    known = has_been_known = np.ones(n + 1, dtype=bool)
-    if before is None:
-        totals = np.bincount(window.lang[:window.own], minlength=len(langs))
-        yield _counts(langs, 0, pa.array([""] * len(langs), pa.large_string()), hashes, np.ones(len(langs), dtype=bool), totals)
-    for length in range(1, MOST_WORDS + 1):
-        m = n - length + 1
-        if m <= 0:
-            return
-        together = window.piece[:m] == window.piece[length - 1:]
-        at = np.flatnonzero(known[:m] & known[1:m + 1] & together)
+    ids, hashes = span.lang.astype(np.int64), _text_hashes(langs)
+    known = was_known = np.ones(words + 1, dtype=bool)
+    for length in range(1, min(MOST_WORDS, words) + 1):
+        m = words - length + 1
+        at = np.flatnonzero(known[:m] & known[1:m + 1] & (span.piece[:m] == span.piece[length - 1:]))
         if not len(at):
             return
-        seen = (has_been_known[at] & has_been_known[at + 1]) if before is not None else np.zeros(len(at), dtype=bool)
-        phrases = pa.array(ids[at] * len(texts) + word[at + length - 1]).dictionary_encode()
-        number = phrases.indices.to_numpy(zero_copy_only=False)
-        place = np.empty(len(phrases.dictionary), dtype=np.int64)
+        seen = was_known[at] & was_known[at + 1] if before is not None else np.zeros(len(at), dtype=bool)
+        coded = pa.array(ids[at] * len(span.texts) + span.word[at + length - 1]).dictionary_encode()
+        number = _numbers(coded)
+        place = np.empty(len(coded.dictionary), dtype=np.int64)
         place[number] = at
-        hashes = mixed(hashes[ids[place]] * PHRASE_BASE + word_hashes[word[place + length - 1]])
+        hashes = mixed(hashes[ids[place]] * PHRASE_BASE + word_hashes[span.word[place + length - 1]])
+        hashes = (hashes >> LOW_BITS << LOW_BITS) | np.uint64(length)
         has = in_filter(held, hashes)
-        totals = np.bincount(number[(at < window.own) & ~seen], minlength=len(place))
-        asked = np.flatnonzero(totals)
-        parts = [texts.take(pa.array(word[place[asked] + i])) for i in range(length)]
-        yield _counts(langs.take(pa.array(window.lang[place[asked]])), length, pc.binary_join_element_wise(*parts, SPACE),
-                      hashes[asked], has[asked], totals[asked])
-        ids = np.zeros(n, dtype=np.int64)
+        yield Phrases(length, place, hashes, has, np.bincount(number[(at < span.own) & ~seen], minlength=len(place)))
+        ids = np.zeros(words, dtype=np.int64)
         ids[at] = number
-        known = np.zeros(n + 1, dtype=bool)
+        known = np.zeros(words + 1, dtype=bool)
         known[at] = has[number]
         if before is not None:
-            has_been_known = np.zeros(n + 1, dtype=bool)
-            has_been_known[at[seen]] = in_filter(before, hashes)[number[seen]]
+            was_known = np.zeros(words + 1, dtype=bool)
+            was_known[at[seen]] = in_filter(before, hashes)[number[seen]]
 
 
-def _counts(langs: pa.Array, length: int, phrases: pa.Array, hashes: np.ndarray, held: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([langs.cast(pa.string()), pa.array(np.full(len(n), length, dtype=np.int32)), phrases.cast(pa.string()),
-                            pa.array(hashes.view(np.int64)), pa.array(held), pa.array(n.astype(np.int64))],
-                           names=["lang", "n_words", "phrase", "hash", "held", "n"])
+def _spans(batch: pa.RecordBatch) -> Iterator[tuple[Span, pa.Array]]:
+    """The words of a batch of texts (lang, text), with the languages by number."""
+    coded, text = batch.column(0).dictionary_encode(), batch.column(1).cast(pa.large_string())
+    offsets = np.frombuffer(text.buffers()[1], dtype=np.int64)[text.offset:text.offset + len(text) + 1]
+    for span in windows(np.frombuffer(text.buffers()[2] or b"", dtype=np.uint8), offsets, _numbers(coded)):
+        yield span, coded.dictionary
 
 
-def _counted(texts: DataFrame, held: Broadcast, before: Broadcast | None, min_count: int) -> DataFrame:
-    """One pass over all texts (lang, text): the phrases that the filters select, if they occur ``min_count`` times."""
+def _frequent_hashes(texts: DataFrame, held: Broadcast, before: Broadcast | None, min_count: int) -> DataFrame:
+    """One pass over all texts: hashes of the phrases that the filters select, if they occur ``min_count`` times."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for span, langs in (found for batch in batches for found in _spans(batch)):
+            for phrases in find_phrases(span, langs, held.value, before and before.value):
+                here = phrases.n > 0
+                marked = phrases.hashes[here] | np.where(phrases.held[here], np.uint64(HELD), np.uint64(0))
+                yield pa.record_batch([pa.array(marked.view(np.int64)), pa.array(phrases.n[here])], names=["hash", "n"])
+
+    return texts.mapInArrow(scan, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash")
+
+
+def spell_out(span: Span, langs: pa.Array, held: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The phrases of the span that the filter has, in words, and the number of words of each language as that of the empty phrase."""
+    totals = np.bincount(span.lang[:span.own], minlength=len(langs))
+    levels = [(0, langs, pa.array([""] * len(langs), pa.large_string()), totals)]
+    for phrases in find_phrases(span, langs, held):
+        place, n = phrases.place[phrases.held], phrases.n[phrases.held]
+        words = [span.texts.take(pa.array(span.word[place + i])) for i in range(phrases.length)]
+        levels.append((phrases.length, langs.take(pa.array(span.lang[place])), pc.binary_join_element_wise(*words, SPACE), n))
+    for length, lang, phrase, n in levels:
+        yield pa.record_batch([lang.cast(pa.string()), pa.array(np.full(len(n), length, dtype=np.int32)), phrase.cast(pa.string()),
+                               pa.array(n)], names=["lang", "n_words", "phrase", "n"])
+
+
+def _counted(texts: DataFrame, held: Broadcast, min_count: int) -> DataFrame:
+    """One pass over all texts: the phrases that the filter has, if they occur ``min_count`` times."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = batch.column(0).dictionary_encode()
-            text = batch.column(1).cast(pa.large_string())
-            offsets = np.frombuffer(text.buffers()[1], dtype=np.int64)[text.offset:text.offset + len(text) + 1]
-            data = np.frombuffer(text.buffers()[2] or b"", dtype=np.uint8)
-            for window in windows(data, offsets, coded.indices.to_numpy(zero_copy_only=False)):
-                yield from count_phrases(window, coded.dictionary, held.value, before and before.value)
-
-    return (texts.mapInArrow(scan, COUNTS).groupBy("lang", "n_words", "phrase")
-            .agg(F.first("hash").alias("hash"), F.first("held").alias("held"), F.sum("n").alias("n"))
-            .where(F.col("n") >= min_count))
-
-
-def _added(held: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """The filter with the bits of ``phrases`` set as well; at most one row per 64 bits is collected."""
-    slot = F.col("hash").bitwiseAND(F.lit(64 * len(held) - 1))
-    words = (phrases.groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 AS int))")).alias("mask")).toPandas())
-    more = held.copy()
-    more[words["word"].to_numpy(dtype=np.int64)] |= words["mask"].to_numpy(dtype=np.int64).view(np.uint64)
-    return more
-
-
-def _count_until_closed(texts: DataFrame, min_count: int, held: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """All phrases found ``min_count`` times, and the filter ``held`` with these added.
-
-    The filter proposes phrases.  A pass over the texts counts these and their
-    border, the phrases of which the filter has every part but not the whole.
-    Frequent phrases of the border join the filter, and further passes count
-    what they bring within reach, until the border holds none.
+        for span, langs in (found for batch in batches for found in _spans(batch)):
+            yield from spell_out(span, langs, held.value)
+
+    return (texts.mapInArrow(scan, "lang string, n_words int, phrase string, n long").groupBy("lang", "n_words", "phrase")
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+
+
+def _filter_of(phrases: DataFrame, most_bits: int) -> np.ndarray:
+    """A bit map with a bit set for the hash of every phrase: 32 to 64 bits a phrase, up to 2**most_bits in all."""
+    bits = min(max(6, (32 * phrases.count()).bit_length()), most_bits)
+    slot = F.shiftrightunsigned("hash", int(LOW_BITS)).bitwiseAND(F.lit((1 << bits) - 1))
+    words = (phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("mask")).toPandas())
+    held = np.zeros(1 << (bits - 6), dtype=np.uint64)
+    held[words["word"].to_numpy(dtype=np.int64)] = words["mask"].to_numpy(dtype=np.int64).view(np.uint64)
+    return held
+
+
+def _find_until_closed(texts: DataFrame, min_count: int, proposed: DataFrame | None, most_bits: int) -> DataFrame:
+    """Hashes of all phrases found ``min_count`` times.
+
+    A pass over the texts counts the phrases ``proposed`` and their border,
+    the phrases that are new themselves but of which every part has been
+    proposed.  If frequent phrases turn up in the border, further passes count
+    what these bring within reach, until the border holds none.
     """
     share = texts.sparkSession.sparkContext.broadcast
-    found, before, now = None, None, share(held)
+    now = share(np.zeros(1, dtype=np.uint64) if proposed is None else _filter_of(proposed, most_bits))
+    found, before = None, None
     while True:
-        counts = stored(_counted(texts, now, before, min_count), "phrase-counts")
+        counts = stored(_frequent_hashes(texts, now, before, min_count), "frequent-phrases")
         found = counts if found is None else found.unionByName(counts)
-        missed = counts.where((F.col("n_words") < MOST_WORDS) & ~F.col("held"))
-        if missed.isEmpty():
-            return found, held
-        held = _added(held, missed)
-        before, now = now, share(held)
+        missed = F.col("hash").bitwiseAND(F.lit(HELD)) == 0
+        closed = counts.where(missed & (F.col("hash").bitwiseAND(F.lit(LENGTH)) < MOST_WORDS)).isEmpty()
+        if before is not None:
+            before.destroy()
+        if closed:
+            now.destroy()
+            return found
+        before, now = now, share(_filter_of(found, most_bits))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", text_col: str = "text",
                      sample_share: float = SAMPLE_SHARE, filter_bits: int = FILTER_BITS) -> DataFrame:
     """All phrases of up to 5 words found ``min_count`` times in a language: lang, n_words, phrase, n.
 
-    A sample of the texts, counted in the same way with a lower limit,
-    proposes the phrases for the first pass over all texts.  The counts are
-    exact whatever the sample holds; a poor one costs further passes.  The
-    phrases proposed are held as bits of a filter of fixed size.  A bit that
-    is set by chance has phrases counted in vain, and no phrase is missed.
+    A sample of the texts, searched in the same way with a lower limit,
+    proposes the phrases for the first pass over all texts; a poor sample
+    costs further passes.  These passes count phrases by hash, as most are
+    rare and would only be moved in vain.  The frequent ones are then counted
+    once more by their words, so the counts are exact.
 
+    Phrases reach the tasks as a bit map of 2**filter_bits bits at most.  A
+    bit that is set by chance has phrases counted in vain; none is missed.
     The empty phrase counts the words of a language.
     """
-    texts = docs.select(F.coalesce(column(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(column(text_col), F.lit("")).alias("text"))
+    # No phrase goes beyond a line, so long texts are read line by line.
+    lines = F.explode(F.split(column(text_col), "\n")).alias("text")
+    texts = docs.select(F.coalesce(column(lang_col).cast("string"), F.lit("und")).alias("lang"), lines)
     sample = stored(texts.sample(sample_share, seed=7), "sampled-texts")
-    _, held = _count_until_closed(sample, max(2, int(min_count * sample_share / 2)), np.zeros(1 << (filter_bits - 6), dtype=np.uint64))
-    return _count_until_closed(texts, min_count, held)[0].select("lang", "n_words", "phrase", "n")
+    proposed = _find_until_closed(sample, max(2, int(min_count * sample_share / 2)), None, filter_bits)
+    frequent = _find_until_closed(texts, min_count, proposed, filter_bits)
+    return _counted(texts, texts.sparkSession.sparkContext.broadcast(_filter_of(frequent, filter_bits)), min_count)
 
 
 def score_phrases(counts: DataFrame, contained_percent: int = 100) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cinetally.llm import collocations
@@ -141,7 +142,7 @@ def test_long_texts_are_read_in_windows(chatter):
     def counts(limit: int) -> Counter:
         total = Counter()
         for span in collocations.windows(data, offsets, np.zeros(3, dtype=np.int32), limit):
-            for batch in collocations.count_phrases(span, collocations.pa.array(["en"]), ~none, None):
+            for batch in collocations.spell_out(span, pa.array(["en"]), ~none):
                 for row in batch.to_pylist():
                     total[row["phrase"]] += row["n"]
         return total
