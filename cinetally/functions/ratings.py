@@ -87,9 +87,3 @@ def whole_part(value: Column) -> Column:
     """A finite double truncated toward zero, still a double; null for NaN and infinities."""
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(value.isNotNull() & finite, value - value % F.lit(1.0))
-
-
-def truncate_toward_zero(value: Column) -> Column:
-    """A finite double truncated toward zero as a 64-bit integer; null for NaN, infinities and out-of-range values."""
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(value.isNotNull() & finite, value.try_cast("long"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.ratings import (CANONICAL_ID_PATTERN, HALF_STAR_SCALE, array_mean,
                                          denoted_integer, entry_ratings, is_usable,
-                                         truncate_toward_zero)
+                                         whole_part)
 from cinetally.operators.documents import flatten_ratings
 from cinetally.operators.ranking import dense_rank_desc, position_within
 from cinetally.operators.words import top_k
@@ -55,15 +55,14 @@ def title_stats(movies: DataFrame) -> DataFrame:
 
 def title_rating_summary(movies: DataFrame, min_avg: float = 4.0) -> DataFrame:
     """One row per title: documents, usable ratings, pooled mean, documents whose own mean passes
-    ``min_avg``, and the sum of own means truncated toward zero (null if it exceeds 64 bits)."""
-    truncated = truncate_toward_zero(F.col("_mean"))
+    ``min_avg``, and the sum of own means truncated toward zero.  A NaN mean passes no threshold."""
     stats = _doc_stats(movies).where(F.col("title").isNotNull())
     return stats.groupBy("title").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.sum("_n").cast("long").alias("n_ratings"),
         F.try_divide(F.sum("_sum"), F.sum("_n").cast("double")).alias("avg_rating"),
-        F.count_if(F.col("_mean") >= F.lit(min_avg)).alias("n_docs_high"),
-        F.when(F.count(truncated) == 0, 0).otherwise(F.try_sum(truncated)).cast("long").alias("truncated_sum"))
+        F.count_if((F.col("_mean") >= F.lit(min_avg)) & ~F.isnan("_mean")).alias("n_docs_high"),
+        F.coalesce(F.sum(whole_part(F.col("_mean"))), F.lit(0.0)).alias("truncated_sum"))
 
 
 TITLE_RATING_SUMMARY_SQL = f"""
@@ -73,8 +72,8 @@ WITH {ENTRIES_CTE}, d AS (
 )
 SELECT title, count(*) AS n_docs, sum(n)::BIGINT AS n_ratings,
        CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) END AS avg_rating,
-       count(*) FILTER (WHERE mean >= 4.0) AS n_docs_high,
-       coalesce(sum(trunc(mean)), 0)::BIGINT AS truncated_sum
+       count(*) FILTER (WHERE mean >= 4.0 AND NOT isnan(mean)) AS n_docs_high,
+       coalesce(sum(trunc(mean)) FILTER (WHERE isfinite(mean)), 0.0) AS truncated_sum
 FROM d WHERE title IS NOT NULL GROUP BY title
 """
 

@@ -68,6 +68,40 @@ SELECT movie_id, userId, rating, event_time AS updated_at FROM (
 """
 
 
+def rating_history(events: DataFrame) -> DataFrame:
+    """Every rating with the period in which it held: movie_id, userId, rating, valid_from, valid_to (null if it still holds).
+
+    Of the events of one moment the one with the greatest id counts, which
+    also drops re-deliveries, and arrival order doesn't matter.  Events that
+    leave a rating as it is start no new period.  The periods that still hold
+    are the rows of :func:`current_ratings`.  One user's events on one movie
+    are put in order by one task, one row per moment.
+    """
+    relevant = events.where(~((F.col("op") == "rate") & F.col("rating").isNull()))
+    state = F.struct("event_id", (F.col("op") == "rate").alias("rated"), F.when(F.col("op") == "rate", F.col("rating")).alias("rating"))
+    moments = relevant.groupBy("movie_id", "userId", "event_time").agg(F.max(state).alias("_s")).select(
+        "movie_id", "userId", "event_time", F.struct("_s.rated", "_s.rating").alias("_s"))
+    in_order = Window.partitionBy("movie_id", "userId").orderBy("event_time")
+    changes = moments.withColumn("_before", F.lag("_s").over(in_order)).where(~F.col("_s").eqNullSafe(F.col("_before")))
+    return (changes.withColumn("valid_to", F.lead("event_time").over(in_order)).where("_s.rated")
+            .select("movie_id", "userId", "_s.rating", F.col("event_time").alias("valid_from"), "valid_to"))
+
+
+RATING_HISTORY_SQL = """
+WITH moments AS (
+  SELECT DISTINCT ON (movie_id, userId, event_time) movie_id, userId, event_time, CASE WHEN op = 'rate' THEN rating END AS rating
+  FROM rating_events WHERE NOT (op = 'rate' AND rating IS NULL)
+  ORDER BY movie_id, userId, event_time, event_id DESC
+), changes AS (
+  SELECT * FROM moments
+  QUALIFY rating IS DISTINCT FROM lag(rating) OVER (PARTITION BY movie_id, userId ORDER BY event_time)
+)
+SELECT movie_id, userId, rating, event_time AS valid_from, valid_to
+FROM (SELECT *, lead(event_time) OVER (PARTITION BY movie_id, userId ORDER BY event_time) AS valid_to FROM changes)
+WHERE rating IS NOT NULL
+"""
+
+
 def _rated(events: DataFrame, *columns: str) -> DataFrame:
     """Distinct 'rate' events that carry a rating, with ``columns``."""
     rated = events.where((F.col("op") == "rate") & F.col("rating").isNotNull())

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import position_within
@@ -86,3 +86,44 @@ def score_saved(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     raw = F.lit(mean) + F.coalesce("movie_bias", F.lit(0.0)) + F.coalesce("user_bias", F.lit(0.0)) + factor
     clipped = F.least(F.greatest(raw, F.lit(LOWEST)), F.lit(HIGHEST))
     return scored.select("movie_id", "userId", clipped.alias("prediction"))
+
+
+RANKS_PER_BLOCK = 1000
+
+
+def first_unrated(rated: DataFrame, n_movies: int, k: int) -> DataFrame:
+    """The first ``k`` places of a list of ``n_movies`` that each user has not rated.
+
+    ``rated`` holds userId and place, from 0, each pair once.  Users are not
+    paired with all places: those they rated are gathered in blocks of the
+    list, and the free ones are read off these and off the first block that a
+    user has rated nothing in.  So a user who rated nearly everything is
+    spread over many small groups.
+    """
+    block = F.floor(F.col("place") / RANKS_PER_BLOCK).cast("long")
+    begin = F.col("block") * RANKS_PER_BLOCK
+    places = F.sequence(begin, F.least(begin + RANKS_PER_BLOCK, F.lit(n_movies).cast("long")) - 1)
+    blocks = rated.withColumn("block", block).groupBy("userId", "block").agg(F.collect_list(F.col("place").cast("long")).alias("taken"))
+    begun = blocks.select("userId", F.slice(F.array_except(places, "taken"), 1, k).alias("free"))
+    seen = blocks.groupBy("userId").agg(F.collect_list("block").alias("seen"))
+    unseen = F.array_min(F.array_except(F.sequence(F.lit(0).cast("long"), F.size("seen").cast("long")), "seen"))
+    fresh = (seen.select("userId", unseen.alias("block")).where(begin < n_movies)
+             .select("userId", F.slice(places, 1, k).alias("free")))
+    in_order = Window.partitionBy("userId").orderBy("place")
+    return (begun.unionByName(fresh).select("userId", F.explode("free").alias("place"))
+            .withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k))
+
+
+def recommend_saved(spark: SparkSession, path: str, rated: DataFrame, k: int = 10) -> DataFrame:
+    """For every user the ``k`` movies that the saved model expects to please most among those not rated: userId, rank, movie_id, prediction.
+
+    ``rated`` holds the (movie_id, userId) pairs that the model was fitted on.
+    The biases rank movies alike for all users, so one list serves everyone,
+    and each user gets its first movies that they haven't rated.
+    """
+    listed = position_within(spark.read.parquet(f"{path}/movie_bias"), [], [F.desc("movie_bias"), F.col("movie_id")], "place").select(
+        "movie_id", (F.col("place") - 1).alias("place"))
+    pairs = rated.select("movie_id", "userId").distinct().join(listed, "movie_id").select("userId", "place")
+    chosen = first_unrated(pairs, listed.count(), k).join(listed, "place").select("userId", "rank", "movie_id")
+    return (chosen.join(score_saved(spark, path, chosen), ["movie_id", "userId"])
+            .select("userId", F.col("rank").cast("int").alias("rank"), "movie_id", "prediction"))

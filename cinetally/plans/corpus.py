@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.operators import words as W
+from cinetally.operators.titles import title_mentions as find_title_mentions
 from cinetally.sources.tables import read_table
 
 
@@ -62,3 +63,8 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.approx_top_words(corpus(spark, tables_dir), 100)
+
+
+def title_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the corpus names each movie title."""
+    return find_title_mentions(corpus(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))

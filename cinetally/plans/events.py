@@ -62,6 +62,19 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.score_saved(spark, path, current.where(~before))
 
 
+def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies for every user, from the model fitted on current ratings updated before June 2026."""
+    current = E.current_ratings(rating_events(spark, tables_dir))
+    train = current.where(F.col("updated_at") < F.lit(TRAIN_BEFORE).cast("timestamp"))
+    path = new_run_dir(spark, "recommendation-model")
+    M.fit_and_save(train, path)
+    return M.recommend_saved(spark, path, train)
+
+
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.rating_history(rating_events(spark, tables_dir))
+
+
 def title_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.title_monthly_trend(rating_events(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.operators import collection
+from cinetally.operators import collection, titles, updates
 from cinetally.operators import events as event_ops
 from cinetally.operators.words import word_count as count_words
 from cinetally.plans import ingest
@@ -55,6 +55,49 @@ def upsert_movie_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         ingest.landing_updates(spark, tables_dir), new_run_dir(spark, "movie-docs"))
 
 
+def fold_events_into_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored collection brought up to date with the rating feed, and export it as JSON Lines."""
+    run = new_run_dir(spark, "folded-docs")
+    folded = updates.fold_events(read_table(spark, tables_dir, "movie_docs"), read_table(spark, tables_dir, "rating_events"))
+    folded.write.mode("errorifexists").parquet(f"{run}/movie_docs.parquet")
+    written = read_table(spark, run, "movie_docs")
+    updates.write_json_lines(written, f"{run}/export")
+    return written
+
+
+def movie_doc_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What merging the landing lines changes in the stored collection."""
+    merged = upsert_movie_docs(spark, tables_dir)
+    return updates.document_changes(read_table(spark, tables_dir, "movie_docs"), merged.where("source = 'line'"))
+
+
+ERASED_USER = 10
+
+
+def erase_user(spark: SparkSession, tables_dir: str, user: int = ERASED_USER) -> DataFrame:
+    """Write all three tables without one user's ratings, and report what was removed."""
+    return write_without_user(spark, tables_dir, new_run_dir(spark, "erased"), user)
+
+
+def write_without_user(spark: SparkSession, tables_dir: str, output: str, user: int) -> DataFrame:
+    """Write the tables of ``tables_dir`` without the user's ratings to the new folder ``output``; returns the counts per table."""
+    tables = [read_table(spark, tables_dir, name) for name in ("movie_docs", "movie_lines", "rating_events")]
+    movies, lines, events = tables
+    updates.erase_from_documents(movies, user).write.mode("errorifexists").parquet(f"{output}/movie_docs.parquet")
+    updates.erase_from_lines(lines, user).write.mode("errorifexists").parquet(f"{output}/movie_lines.parquet")
+    updates.erase_from_events(events, user).write.mode("errorifexists").parquet(f"{output}/rating_events.parquet")
+    return updates.count_users_ratings(*tables, user)
+
+
+def standardise_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the collection with one common title for titles that differ in form only, for the per-title jobs to read."""
+    run = new_run_dir(spark, "standard-titles")
+    standard = titles.standardise_titles(read_table(spark, tables_dir, "movie_docs"))
+    (standard.select("movie_id", F.col("standard_title").alias("title"), "ratings", F.col("title").alias("stored_title"))
+     .write.mode("errorifexists").parquet(f"{run}/movie_docs.parquet"))
+    return read_table(spark, run, "movie_docs").select("movie_id", F.col("stored_title").alias("title"), F.col("title").alias("standard_title"))
+
+
 def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
     """Write quarantined rows as a Parquet table at a new ``path`` and return the written table."""
     rows.write.mode("errorifexists").parquet(path)

@@ -69,6 +69,7 @@ EVENT_CASES = [
     (events.user_favourite_titles, E.USER_FAVOURITE_TITLES_SQL),
     (events.monthly_user_retention, E.MONTHLY_USER_RETENTION_SQL),
     (events.raters_like_user, E.RATERS_LIKE_USER_SQL),
+    (events.rating_history, E.RATING_HISTORY_SQL),
 ]
 
 
