@@ -63,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0,
     one = F.when(F.min("_check") == F.max("_check"), F.first("payload")).otherwise(
         F.raise_error(F.lit("different payloads share a SHA-256 digest")).cast("binary"))
     (rows.select(digest, check.alias("_check"), "payload").groupBy("sha256").agg(one.alias("payload"))
-     .write.parquet(f"{path}/payloads"))
+     .write.option("compression", "zstd").parquet(f"{path}/payloads"))
 
     described = rows.select("page_id", "_url", digest, F.octet_length("payload").alias("_bytes"),
                             sha1_base32(F.col("payload")).alias("_sha1"))
@@ -73,37 +73,42 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0,
      .select("page_id", _record_headers(crawled).alias("headers"), "sha256").write.parquet(f"{path}/records"))
 
 
-def read_archive(spark: SparkSession, path: str, **facts: Column) -> DataFrame:
-    """The records of an archive: page_id, headers, record_type, refers_to and payload.
-
-    Payloads are checked against their address; a damaged one fails the job.
-    ``facts`` are expressions over ``payload`` to return in its place.  They
-    are worked out where the payload is stored, once for all its records, so
-    the payloads themselves need not be moved.
-    """
-    intact = F.when(F.unhex(F.sha2("payload", 256)) == F.col("sha256"), F.col("payload")).otherwise(
-        F.raise_error(F.lit("a payload does not match its digest")).cast("binary"))
-    payloads = spark.read.parquet(f"{path}/payloads").select("sha256", intact.alias("payload"))
-    wanted = [expression.alias(name) for name, expression in facts.items()] or [F.col("payload")]
-    records = spark.read.parquet(f"{path}/records")
-    refers_to = F.regexp_extract("headers", r"\r\nWARC-Refers-To: <urn:x-page:(-?\d+)>\r\n", 1)
-    return records.join(payloads.select("sha256", *wanted), "sha256").select(
-        F.regexp_extract("headers", r"\r\nWARC-Record-ID: <urn:x-page:([^>]*)>\r\n", 1).try_cast("long").alias("page_id"),
-        "headers", F.regexp_extract("headers", r"^WARC/1\.1\r\nWARC-Type: (\w+)\r\n", 1).alias("record_type"),
-        refers_to.try_cast("long").alias("refers_to"), *[c for c in payloads.select(*wanted).columns])
-
-
 def full_record(headers: Column, record_type: Column, payload: Column) -> Column:
     """The bytes of a record as they stand in a WARC file."""
     block = F.when(record_type == "revisit", F.lit("").cast("binary")).otherwise(payload)
     return F.concat(headers.cast("binary"), block, F.lit("\r\n\r\n").cast("binary"))
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The records of an archive: page_id, headers, record_type, refers_to, payload and record, its bytes in a WARC file.
+
+    Records meet their payloads by address.  A revisit has no payload in its
+    record; ``payload`` is then that of the response.  A payload that doesn't
+    match its address, or headers that state another digest, fail the job.
+    """
+    intact = F.when(F.unhex(F.sha2("payload", 256)) == F.col("sha256"), F.col("payload")).otherwise(
+        F.raise_error(F.lit("a payload does not match its address")).cast("binary"))
+    payloads = spark.read.parquet(f"{path}/payloads").select(
+        "sha256", intact.alias("payload"), sha1_base32(F.col("payload")).alias("_sha1"))
+    found = spark.read.parquet(f"{path}/records").join(payloads, "sha256", "left")
+    field = lambda pattern: F.regexp_extract("headers", pattern, 1)
+    stated = field(r"\r\nWARC-Payload-Digest: sha1:(\w+)\r\n") == F.col("_sha1")
+    headers = F.when(F.coalesce(stated, F.lit(False)), F.col("headers")).otherwise(
+        F.raise_error(F.lit("a record and its payload do not belong together")))
+    return found.withColumn("headers", headers).select(
+        field(r"\r\nWARC-Record-ID: <urn:x-page:([^>]*)>\r\n").try_cast("long").alias("page_id"), "headers",
+        field(r"^WARC/1\.1\r\nWARC-Type: (\w+)\r\n").alias("record_type"),
+        field(r"\r\nWARC-Refers-To: <urn:x-page:(-?\d+)>\r\n").try_cast("long").alias("refers_to"), "payload").withColumn(
+        "record", full_record(F.col("headers"), F.col("record_type"), F.col("payload")))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive every page, read the archive back and list its records."""
+    """Archive every page, rebuild all records from the archive, and list them with the payloads that they hold or revisit."""
     path = new_run_dir(spark, "archive")
     write_archive(read_table(spark, tables_dir, "pages"), path)
-    payload = F.col("payload")
-    return read_archive(spark, path, payload_bytes=F.octet_length(payload).cast("long"),
-                        payload_digest=sha1_base32(payload)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    begin = F.octet_length("headers") + 1
+    block = F.substring("record", begin, F.octet_length("record") - begin - 3)
+    payload = F.when(F.col("record_type") == "revisit", F.col("payload")).otherwise(block)
+    return read_archive(spark, path).select(
+        "page_id", F.octet_length(payload).cast("long").alias("payload_bytes"), sha1_base32(payload).alias("payload_digest"),
+        "record_type", "refers_to")

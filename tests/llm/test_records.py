@@ -6,13 +6,14 @@ import base64
 import hashlib
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cinetally.llm.chat import OPEN, format_conversations, parse, read_back, render, unescape
 from cinetally.llm.language import fit_language_filters, identify_language
-from cinetally.llm.warc import full_record, read_archive, sha1_base32, write_archive
+from cinetally.llm.warc import archived_pages, read_archive, write_archive
 from cinetally.session import new_run_dir
 
 
@@ -21,8 +22,7 @@ def test_the_archive_returns_every_payload(spark):
              (6, "http://e/", "é" * 5000), (None, "http://f/", "same"), (7, "http://g/", "")]
     path = new_run_dir(spark, "archive-test")
     write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
-    rows = {r.page_id: r for r in read_archive(spark, path).withColumn(
-        "record", full_record(F.col("headers"), F.col("record_type"), F.col("payload"))).collect()}
+    rows = {r.page_id: r for r in read_archive(spark, path).collect()}
     assert {k: (r.record_type, r.refers_to) for k, r in rows.items()} == {
         1: ("revisit", 4), 3: ("revisit", 4), None: ("revisit", 4), 4: ("response", None), 6: ("response", None),
         5: ("revisit", 7), 7: ("response", None)}
@@ -35,8 +35,32 @@ def test_the_archive_returns_every_payload(spark):
         assert len(block) == length + 4
         assert base64.b32encode(hashlib.sha1(payload).digest()) in head
     assert "\r\nX: y" not in rows[1].headers
-    lengths = read_archive(spark, path, size=F.octet_length("payload"), digest=sha1_base32(F.col("payload")))
-    assert lengths.where("page_id = 6").first().size == 10000
+
+
+def test_damage_to_the_archive_is_noticed(spark):
+    pages = [(1, "http://a/", "one"), (2, "http://b/", "two"), (3, "http://c/", "two")]
+    path = new_run_dir(spark, "archive-test")
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    payloads, records = (spark.read.parquet(f"{path}/{part}") for part in ("payloads", "records"))
+    assert read_archive(spark, path).count() == 3
+    swapped = F.when(F.col("payload") == F.lit("one").cast("binary"), F.lit("0ne").cast("binary")).otherwise(F.col("payload"))
+    damages = {"address": (payloads.withColumn("payload", swapped), records),
+               "belong together": (payloads, records.withColumn("headers", F.replace("headers", F.lit("sha1:"), F.lit("sha1:A"))))}
+    lost = payloads.where(F.col("payload") != F.lit("one").cast("binary"))
+    for message, (some_payloads, some_records) in [*damages.items(), ("belong together", (lost, records))]:
+        other = new_run_dir(spark, "damaged-archive")
+        some_payloads.write.parquet(f"{other}/payloads")
+        some_records.write.parquet(f"{other}/records")
+        with pytest.raises(Exception, match=message):
+            read_archive(spark, other).collect()
+
+
+def test_listed_pages_equal_the_stored_ones(spark, small):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{small}/pages.parquet").collect()}
+    newest = {payload: page_id for page_id, payload in sorted(pages.items())}
+    expected = {(i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), *(("response", None) if newest[p] == i else ("revisit", newest[p])))
+                for i, p in pages.items()}
+    assert {tuple(r) for r in archived_pages(spark, small).collect()} == expected
 
 
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "a\nb\\", ""]),
