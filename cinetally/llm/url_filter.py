@@ -13,6 +13,8 @@ from cinetally.sources.tables import read_table
 # Verdict and rule; a rule is a host, with all its subdomains, and the start of a path.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 TRAINING_ROWS = 50_000
+# Suffixes with few labelled URLs are drawn to the overall share of blocked ones, as if they had this many more.
+PRIOR_URLS = 10
 FEATURES = ["length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters",
             "suffix_known", "suffix_blocked"]
 
@@ -67,44 +69,48 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = SITE_RULES
     The longest rule that fits a page decides.  The URLs that rules decide
     are also the labelled examples from which gradient-boosted trees learn to
     judge the others by their form: length, depth, digits, entropy, number of
-    parameters, and how often labelled URLs under the same suffix are blocked.
-    The suffix statistics cover every labelled URL; the trees are fitted on a
-    sample of about ``training_rows`` of them, picked by hash.
+    parameters, and how often other labelled URLs under the same suffix are
+    blocked.  A suffix of which all labelled URLs agree tells nothing about
+    its other pages, so it counts as unknown.  Each labelled URL is one
+    example however many pages have it.  The trees are fitted on about
+    ``training_rows`` examples, half of them of each verdict if there are as many.
 
     Null URLs and URLs without ``://`` have an empty host and path and are
     judged like any other; if no rule fits any page, or all that fit agree,
-    the others get that verdict, ``allow`` by default.  Columns already named
-    like an added one are replaced.
+    the others get that verdict, ``allow`` by default.  An empty table gives
+    an empty result.  Columns already named like an added one are replaced.
     """
     url = F.coalesce(column(url_col), F.lit(""))
     parts = (pages.select(packed(pages, "host", "path", "rule", "verdict").alias("row"), url.alias("url"))
              .withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
              .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)))
     blocked = F.when(F.col("_rule.verdict") == "block", 1.0).otherwise(0.0)
-    labelled = parts.where(F.col("_rule").isNotNull()).select("url", "host", "path", blocked.alias("blocked"))
-    suffixes = stored(labelled.groupBy(F.substring_index("host", ".", -1).alias("_suffix"))
-                      .agg(F.count(F.lit(1)).alias("_n"), F.sum("blocked").alias("_blocked")), "url-suffixes")
-    n, n_blocked = suffixes.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.sum("_blocked"), F.lit(0.0))).first()
+    labelled = stored(parts.where(F.col("_rule").isNotNull()).select("url", "host", "path", blocked.alias("blocked")).distinct(), "labelled-urls")
+    n, n_blocked = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
 
     if n_blocked in (0, n):
         guess = F.lit("block" if n and n_blocked == n else "allow")
         return parts.select("row.*", "host", "path", F.col("_rule.rule").alias("rule"),
                             F.coalesce("_rule.verdict", guess).alias("verdict"))
 
-    prior = n_blocked / n
+    # URLs are split in halves, and each is described by the labels of the other half, never by its own.
+    half = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2))
+    suffixes = stored(labelled.groupBy(F.substring_index("host", ".", -1).alias("_suffix"), (1 - half).alias("_half"))
+                      .agg(F.count(F.lit(1)).alias("_n"), F.sum("blocked").alias("_blocked"))
+                      .where("_blocked > 0 AND _blocked < _n"), "url-suffixes")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
 
     def described(urls: DataFrame) -> DataFrame:
         seen = F.coalesce("_n", F.lit(0))
         return assembler.transform(
-            lexical_features(urls).join(suffixes, F.col("suffix") == F.col("_suffix"), "left")
+            lexical_features(urls).withColumn("_of", half)
+            .join(suffixes, (F.col("suffix") == F.col("_suffix")) & (F.col("_of") == F.col("_half")), "left")
             .withColumn("suffix_known", F.log1p(seen))
-            .withColumn("suffix_blocked", (F.coalesce("_blocked", F.lit(0.0)) + 10 * prior) / (seen + 10)))
+            .withColumn("suffix_blocked", (F.coalesce("_blocked", F.lit(0.0)) + PRIOR_URLS * n_blocked / n) / (seen + PRIOR_URLS)))
 
-    picked = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, training_rows / n))
+    of_its_kind = F.when(F.col("blocked") == 1.0, F.lit(n_blocked)).otherwise(F.lit(n - n_blocked))
+    picked = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < 1_000_000 * (training_rows / 2) / of_its_kind
     examples = stored(described(labelled.where(picked)).select("_features", "blocked"), "url-examples")
-    if examples.select("blocked").distinct().count() < 2:
-        examples = described(labelled).select("_features", "blocked")
     model = GBTClassifier(featuresCol="_features", labelCol="blocked", predictionCol="_prediction",
                           maxIter=10, maxDepth=4, seed=7).fit(examples)
     judged = model.transform(described(parts))

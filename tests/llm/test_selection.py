@@ -15,7 +15,7 @@ from cinetally.llm.decontamination import contamination, without_contaminated
 from cinetally.llm.mixing import mix_sources, mixed_documents
 from cinetally.llm.quality import fit_isolation_forest, judge_quality, text_statistics
 from cinetally.llm.sharding import assign_shards
-from cinetally.llm.url_filter import judge_urls
+from cinetally.llm.url_filter import judge_urls, page_verdicts
 
 
 def plain(text: str | None) -> list[str]:
@@ -101,6 +101,28 @@ def test_rules_decide_before_the_trees(spark):
     assert [r.verdict for r in unruled.collect()] == ["allow"]
 
 
+def test_pages_without_a_rule_are_judged_by_their_form(spark):
+    # Made-up URLs: evil.com has long ones full of digits, good.com short ones, and other.com has both.
+    rng = random.Random(4)
+    bad = lambda host: f"http://{host}/{rng.randrange(10**12):012}/{rng.randrange(10**12):012}?a={rng.randrange(999)}&b=1"
+    good = lambda host: f"http://{host}/{rng.choice('abcdef') * rng.randrange(3, 9)}/{rng.choice('ghijk') * 4}"
+    rows = [(form(host), form is bad) for host, forms in [("evil.com", [bad]), ("good.com", [good]), ("other.com", [bad, good]), ("other.io", [bad, good])]
+            for form in forms for _ in range(60)]
+    rows += [("http://evil.com/one", None)] * 200
+    rules = (("block", "evil.com/"), ("allow", "good.com/"))
+    judged = judge_urls(spark.createDataFrame(rows, "url string, bad boolean"), rules, training_rows=100).where("rule IS NULL").collect()
+    assert len(judged) == 240
+    assert sum((r.verdict == "block") == r.bad for r in judged) >= 0.95 * len(judged)
+    assert judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
+
+
+def test_a_suffix_with_one_verdict_only_is_not_blocked_as_a_whole(spark, medium):
+    verdicts = page_verdicts(spark, medium).where("rule IS NULL")
+    shares = {r.suffix: r.blocked for r in verdicts.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(F.avg(
+        (F.col("verdict") == "block").cast("int")).alias("blocked")).collect()}
+    assert shares["com"] < 0.9, shares
+
+
 def test_text_statistics_of_made_up_texts():
     assert text_statistics("")[:5] == (0, 0, 0, 0, 0)
     assert text_statistics("é #b\nx\n \nx\nx \n")[:5] == (5, 6, 1, 1, 0)
