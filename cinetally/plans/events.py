@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.operators import events as E
 from cinetally.operators import graph as G
 from cinetally.operators import model as M
+from cinetally.operators import timelines as T
 from cinetally.session import new_run_dir
 from cinetally.sources.tables import read_table
 
@@ -75,6 +76,14 @@ def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.rating_history(rating_events(spark, tables_dir))
 
 
+def high_rated_title_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.high_rated_title_periods(rating_events(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))
+
+
+def next_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.next_rated_movies(rating_events(spark, tables_dir))
+
+
 def title_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.title_monthly_trend(rating_events(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))
 

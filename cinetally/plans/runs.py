@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators import collection, titles, updates
 from cinetally.operators import events as event_ops
+from cinetally.operators.release import well_rated, write_release
 from cinetally.operators.words import word_count as count_words
 from cinetally.plans import ingest
 from cinetally.session import new_run_dir
@@ -98,6 +99,13 @@ def standardise_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, run, "movie_docs").select("movie_id", F.col("stored_title").alias("title"), F.col("title").alias("standard_title"))
 
 
+def publish_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release the current ratings of users and movies with at least five, under codes for the users."""
+    run = new_run_dir(spark, "release")
+    current = event_ops.current_ratings(read_table(spark, tables_dir, "rating_events")).select("movie_id", "userId", "rating")
+    return write_release(well_rated(current), f"{run}/ratings", f"{run}-user-codes")
+
+
 def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
     """Write quarantined rows as a Parquet table at a new ``path`` and return the written table."""
     rows.write.mode("errorifexists").parquet(path)

@@ -6,6 +6,7 @@ import pytest
 
 from cinetally.operators import collection as C
 from cinetally.operators import documents as D
+from cinetally.operators import timelines as T
 from cinetally.operators import words as W
 from cinetally.operators import events as E
 from cinetally.plans import corpus, documents, events
@@ -70,6 +71,7 @@ EVENT_CASES = [
     (events.monthly_user_retention, E.MONTHLY_USER_RETENTION_SQL),
     (events.raters_like_user, E.RATERS_LIKE_USER_SQL),
     (events.rating_history, E.RATING_HISTORY_SQL),
+    (events.next_rated_movies, T.NEXT_RATED_MOVIES_SQL),
 ]
 
 
