@@ -102,13 +102,15 @@ def first_unrated(rated: DataFrame, n_movies: int, k: int) -> DataFrame:
     """
     block = F.floor(F.col("place") / RANKS_PER_BLOCK).cast("long")
     begin = F.col("block") * RANKS_PER_BLOCK
-    places = F.sequence(begin, F.least(begin + RANKS_PER_BLOCK, F.lit(n_movies).cast("long")) - 1)
+    # Among one more place than a user has rated there is a free one, so k more are enough.
+    free = lambda n_taken: F.slice(F.array_except(
+        F.sequence(begin, F.least(begin + F.least(n_taken + k, F.lit(RANKS_PER_BLOCK)), F.lit(n_movies).cast("long")) - 1), "taken"), 1, k)
     blocks = rated.withColumn("block", block).groupBy("userId", "block").agg(F.collect_list(F.col("place").cast("long")).alias("taken"))
-    begun = blocks.select("userId", F.slice(F.array_except(places, "taken"), 1, k).alias("free"))
+    begun = blocks.select("userId", free(F.size("taken")).alias("free"))
     seen = blocks.groupBy("userId").agg(F.collect_list("block").alias("seen"))
     unseen = F.array_min(F.array_except(F.sequence(F.lit(0).cast("long"), F.size("seen").cast("long")), "seen"))
-    fresh = (seen.select("userId", unseen.alias("block")).where(begin < n_movies)
-             .select("userId", F.slice(places, 1, k).alias("free")))
+    fresh = (seen.select("userId", unseen.alias("block"), F.array().cast("array<bigint>").alias("taken"))
+             .where(begin < n_movies).select("userId", free(F.lit(0)).alias("free")))
     in_order = Window.partitionBy("userId").orderBy("place")
     return (begun.unionByName(fresh).select("userId", F.explode("free").alias("place"))
             .withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k))

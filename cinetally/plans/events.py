@@ -66,8 +66,9 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten movies for every user, from the model fitted on current ratings updated before June 2026."""
     current = E.current_ratings(rating_events(spark, tables_dir))
-    train = current.where(F.col("updated_at") < F.lit(TRAIN_BEFORE).cast("timestamp"))
     path = new_run_dir(spark, "recommendation-model")
+    current.where(F.col("updated_at") < F.lit(TRAIN_BEFORE).cast("timestamp")).write.parquet(f"{path}/ratings")
+    train = spark.read.parquet(f"{path}/ratings")
     M.fit_and_save(train, path)
     return M.recommend_saved(spark, path, train)
 

@@ -3,7 +3,7 @@
 Each ``start_*`` function starts one streaming query and returns it.  The
 checkpoint folder records which input was processed together with the
 operator state, so a stopped query restarts where it left off without losing
-or re-applying input.  Keyed results are kept as versioned tables
+or re-applying input.  Keyed results are kept as tables of changes
 (:mod:`cinetally.streaming.keyed_table`); append-only results use Spark's
 exactly-once file sink.
 """

@@ -15,9 +15,10 @@ from cinetally.functions.time import utc_hour
 from cinetally.operators.events import deciding_events, high_rated_titles_from_current, movie_means
 from cinetally.schemas import RATING_EVENTS
 from cinetally.streaming import start_query
-from cinetally.streaming.keyed_table import merge_batch
+from cinetally.streaming.keyed_table import append_changes, read_current
 
 CURRENT_KEYS = ["movie_id", "userId"]
+CURRENT_RATINGS = "movie_id string, userId string, rating double, updated_at timestamp"
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,14 +45,6 @@ def start_dedup_rating_events(spark: SparkSession, source: str, output: str, che
     return start_query(spark, writer, checkpoint, trigger)
 
 
-def _current_upserts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    upserts = (batch.where(F.col("_d.op") == "rate")
-               .select("movie_id", "userId", F.col("_d.rating").alias("rating"),
-                       F.col("_d.event_time").alias("updated_at")))
-    removed = batch.where(F.col("_d.op") != "rate").select(*CURRENT_KEYS)
-    return upserts, removed
-
-
 def start_current_ratings(spark: SparkSession, source: str, output: str, checkpoint: str,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None,
                           on_batch=None) -> StreamingQuery:
@@ -59,17 +52,18 @@ def start_current_ratings(spark: SparkSession, source: str, output: str, checkpo
 
     The state keeps, per (movie, user), the deciding event so far (latest
     event time, then event id); a late event can still win.  Each batch
-    upserts pairs decided by a 'rate' and deletes pairs decided by an
-    'unrate'.  ``on_batch(batch, batch_id, current_path)`` may derive more
-    tables from the new version.
+    sets the pairs decided by a 'rate' and deletes those decided by an
+    'unrate'.  ``on_batch(batch, batch_id)`` may derive more tables from the
+    new state of ``output``.
     """
     decided = deciding_events(event_stream(spark, source, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upserts, removed = _current_upserts(batch)
-        path = merge_batch(output, batch_id, upserts, CURRENT_KEYS, removed)
+        rated_at = F.when(F.col("_d.op") == "rate", F.col("_d.event_time"))
+        rows = batch.select(*CURRENT_KEYS, "_d.rating", rated_at.alias("updated_at"))
+        append_changes(output, batch_id, rows, CURRENT_KEYS, removed=F.col("updated_at").isNull())
         if on_batch is not None:
-            on_batch(batch, batch_id, path)
+            on_batch(batch, batch_id)
 
     writer = decided.writeStream.outputMode("update").foreachBatch(apply)
     return start_query(spark, writer, checkpoint, trigger)
@@ -80,16 +74,15 @@ def start_streaming_movie_means(spark: SparkSession, source: str, output: str, c
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``<output>/means`` holding count and mean of each movie's current ratings.
 
-    Only movies touched by the batch are recomputed, from the new version of
-    ``<output>/current``.
+    Only movies touched by the batch are recomputed, from ``<output>/current``.
     """
     means_root = f"{output}/means"
 
-    def refresh(batch: DataFrame, batch_id: int, current_path: str) -> None:
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("movie_id").distinct()
-        current = batch.sparkSession.read.parquet(current_path)
-        stats = movie_means(current.join(touched, "movie_id", "left_semi"))
-        merge_batch(means_root, batch_id, stats, ["movie_id"], removed=touched)
+        current = read_current(batch.sparkSession, f"{output}/current", CURRENT_RATINGS)
+        stats = touched.join(movie_means(current.join(touched, "movie_id", "left_semi")), "movie_id", "left")
+        append_changes(means_root, batch_id, stats, ["movie_id"], removed=F.col("n_ratings").isNull())
 
     return start_current_ratings(spark, source, f"{output}/current", checkpoint, trigger,
                                  max_files_per_trigger, on_batch=refresh)
@@ -106,12 +99,13 @@ def start_stream_high_rated_titles(spark: SparkSession, source: str, movies: Dat
     titles_root = f"{output}/titles"
     titled = movies.where(F.col("title").isNotNull()).select("movie_id", "title")
 
-    def refresh(batch: DataFrame, batch_id: int, current_path: str) -> None:
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("movie_id").distinct().join(titled, "movie_id").select("title").distinct()
         docs = titled.join(touched, "title", "left_semi")
-        current = batch.sparkSession.read.parquet(current_path).join(docs.select("movie_id"), "movie_id", "left_semi")
-        stats = high_rated_titles_from_current(current, docs, min_avg)
-        merge_batch(titles_root, batch_id, stats, ["title"], removed=touched)
+        current = (read_current(batch.sparkSession, f"{output}/current", CURRENT_RATINGS)
+                   .join(docs.select("movie_id"), "movie_id", "left_semi"))
+        stats = touched.join(high_rated_titles_from_current(current, docs, min_avg), "title", "left")
+        append_changes(titles_root, batch_id, stats, ["title"], removed=F.col("n_ratings").isNull())
 
     return start_current_ratings(spark, source, f"{output}/current", checkpoint, trigger,
                                  max_files_per_trigger, on_batch=refresh)
@@ -119,7 +113,7 @@ def start_stream_high_rated_titles(spark: SparkSession, source: str, movies: Dat
 
 def _merge_counts(output: str, keys: list[str]):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(output, batch_id, batch, keys)
+        append_changes(output, batch_id, batch, keys)
     return apply
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinetally.functions.text import tokens
 from cinetally.schemas import LINES
 from cinetally.streaming import start_query
-from cinetally.streaming.keyed_table import merge_batch
+from cinetally.streaming.keyed_table import append_changes
 
 
 def start_streaming_word_count(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -18,8 +18,7 @@ def start_streaming_word_count(spark: SparkSession, source: str, output: str, ch
     """Keep ``output`` holding the occurrences of every token seen so far.
 
     Running counts live in the checkpointed aggregation state; each batch
-    emits the words it changed, which replace their rows in the next version
-    of the table.  Every line is counted once across stops and restarts.
+    emits the words it changed, which replace their earlier counts.  Every line is counted once across stops and restarts.
     """
     reader = spark.readStream.schema(LINES)
     if max_files_per_trigger:
@@ -28,6 +27,6 @@ def start_streaming_word_count(spark: SparkSession, source: str, output: str, ch
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
     def apply(batch, batch_id):
-        merge_batch(output, batch_id, batch, ["word"])
+        append_changes(output, batch_id, batch, ["word"])
 
     return start_query(spark, counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cinetally.operators import events as E
 from cinetally.operators import words as W
@@ -20,7 +21,7 @@ from cinetally.streaming import STATE_PROVIDER, use_disk_state
 from cinetally.streaming import events as SE
 from cinetally.streaming import landing as SL
 from cinetally.streaming import text as ST
-from cinetally.streaming.keyed_table import committed_versions, read_current
+from cinetally.streaming.keyed_table import append_changes, compact, read_current
 from tests.helpers import assert_same, duck, rows_of, sql_rows
 
 
@@ -97,10 +98,13 @@ def test_current_ratings_and_movie_means_after_restart(spark, tmp_path, event_dr
     assert_same(rows_of(current), sql_rows(con, E.CURRENT_RATINGS_SQL))
     means = read_current(spark, f"{out}/means", "x string").select("movie_id", "n_ratings", "avg_rating")
     assert_same(rows_of(means), sql_rows(con, E.STREAMING_MOVIE_MEANS_SQL))
-    # Every file was its own batch; the table keeps only the newest two versions.
+    # Every file was its own batch, and each wrote only what it changed.
     batches = [p for p in (Path(ck) / "commits").iterdir() if p.name.isdigit()]
     assert len(batches) >= 4
-    assert len(committed_versions(spark, f"{out}/current")) == 2
+    written = spark.read.parquet(f"{out}/current/changes").groupBy("batch").count().collect()
+    pairs = {r.name: r.pairs for r in spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "landing")).groupBy(
+        F.col("_metadata.file_name").alias("name")).agg(F.countDistinct("movie_id", "userId").alias("pairs")).collect()}
+    assert len(written) >= 4 and max(r["count"] for r in written) <= max(pairs.values())
 
 
 def test_replayed_batch_rewrites_the_same_version(spark, tmp_path, event_drops):
@@ -167,6 +171,33 @@ def test_stream_ingest_writes_each_line_once(spark, tmp_path, data_root):
     assert report == {k: (v, v) for k, v in expected.items()}
 
 
+def test_changes_are_appended_replayed_and_compacted(spark, tmp_path):
+    root, keys = str(tmp_path / "table"), ["k"]
+    rows = lambda *r: spark.createDataFrame(r, "k string, n long, gone boolean")
+    put = lambda batch, *r: append_changes(root, batch, rows(*r).drop("gone"), keys) if not any(x[2] for x in r) else append_changes(
+        root, batch, rows(*r).drop("gone"), keys, removed=F.col("n").isNull())
+    current = lambda: {r.k: r.n for r in read_current(spark, root, "k string, n long").collect()}
+    size = lambda: sum(p.stat().st_size for p in Path(root).rglob("*.parquet"))
+    assert current() == {}
+    append_changes(root, 0, spark.range(20_000).selectExpr("CAST(id AS string) AS k", "id AS n"), keys)
+    first = size()
+    put(1, ("1", 100, False), (None, 5, False))
+    put(2, ("1", None, True), ("2", 7, False))
+    put(2, ("1", None, True), ("2", 7, False))
+    assert size() - first < first / 10
+    expected = {str(i): i for i in range(20_000) if i != 1} | {"2": 7, None: 5}
+    assert current() == expected
+    compact(spark, root)
+    assert current() == expected
+    put(3, ("1", 1, False), ("3", None, True))
+    compact(spark, root)
+    compact(spark, root)
+    del expected["3"]
+    assert current() == expected | {"1": 1}
+    # What compacted rows cover is no longer read from the changes.
+    assert len(list((Path(root) / "compacted").glob("attempt-*"))) == 2
+
+
 def test_disk_state_keeps_a_chosen_provider(spark):
     chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     before = spark.conf.get(STATE_PROVIDER, None)
