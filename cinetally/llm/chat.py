@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import insort
 from collections.abc import Iterator
 
 import pandas as pd
@@ -50,9 +51,12 @@ class _Conversation:
 
     def __init__(self) -> None:
         self.messages: dict[int, tuple[str, list[str]]] = {}
+        self.order: list[int] = []
 
     def apply(self, kind: str, message: int, role: str, text: str) -> None:
         if kind == "message":
+            if message not in self.messages:
+                insort(self.order, message)
             self.messages[message] = (role, [text])
         elif message not in self.messages:
             return
@@ -62,11 +66,11 @@ class _Conversation:
             self.messages[message] = (self.messages[message][0], [text])
         elif kind == "regenerate":
             self.messages[message] = (self.messages[message][0], [])
-            for later in [m for m in self.messages if m > message]:
-                del self.messages[later]
+            while self.order[-1] > message:
+                del self.messages[self.order.pop()]
 
     def turns(self) -> list[tuple[str, str]]:
-        return [(role, "".join(parts)) for _, (role, parts) in sorted(self.messages.items())]
+        return [(role, "".join(parts)) for role, parts in map(self.messages.__getitem__, self.order)]
 
 
 def format_conversations(events: DataFrame) -> DataFrame:
@@ -87,7 +91,8 @@ def format_conversations(events: DataFrame) -> DataFrame:
 
     Returns conv_id, formatted, and loss_start and loss_end, the code points
     between which the assistant's texts lie: what a model should learn to
-    write.  A task holds one conversation at a time.
+    write.  A task holds one conversation at a time.  An empty log gives an
+    empty result.
     """
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: list[tuple] = []

@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cinetally.llm.chat import OPEN, format_conversations, parse, read_back, render, unescape
+from cinetally.llm.chat import OPEN, _Conversation, format_conversations, parse, read_back, render, unescape
 from cinetally.llm.language import fit_language_filters, identify_language
 from cinetally.llm.warc import archived_pages, read_archive, write_archive
 from cinetally.session import new_run_dir
@@ -124,3 +125,17 @@ def test_more_languages_than_a_slot_has_bits(spark):
     labelled = spark.createDataFrame(rows, "lang string, text string")
     judged = identify_language(labelled, fit_language_filters(labelled)).collect()
     assert len(judged) == 260 and all(r.lang_pred == r.lang for r in judged)
+
+
+def test_a_long_conversation_folds_in_linear_time(spark):
+    # A made-up log in which every answer is regenerated once.
+    events = spark.range(60_000).selectExpr("1L AS conv_id", "id AS seq", "CASE id % 3 WHEN 0 THEN 'message' WHEN 1 THEN 'regenerate' ELSE 'delta' END AS kind",
+                                            "id DIV 3 AS message", "'assistant' AS role", "string(id) AS text")
+    conversation = _Conversation()
+    rows = events.collect()
+    began = time.process_time()
+    for r in rows:
+        conversation.apply(r.kind, r.message, r.role, r.text)
+    assert time.process_time() - began < 2
+    assert conversation.turns() == [("assistant", str(i)) for i in range(2, 60_000, 3)]
+    assert format_conversations(events.limit(0)).count() == 0
