@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.llm.common import column, packed
@@ -13,14 +16,24 @@ ROW_OVERHEAD = 16
 RANGES_PER_PARTITION = 4
 
 
-def _ranges_of(docs: DataFrame, key: Column) -> Bucketizer:
-    """Splits ``key`` into ranges of about equal row counts, found in one pass over that column alone."""
-    spark = docs.sparkSession
-    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """Add ``_range``: ranges of about equal row counts in the order of ``_key``, then ``text_crc32``.
+
+    The bounds are found in one pass over the keys alone.  A key that many
+    rows share is a bound several times over; its rows are dealt to as many
+    ranges by their checksum.
+    """
+    ranges = RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges)]
-    (found,) = docs.agg(F.percentile_approx(key, shares, 100 * ranges)).first()
-    edges = sorted(set(found or []) - {float("-inf")}) or [0.0]
-    return Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="_key", outputCol="_range")
+    (found,) = rows.agg(F.percentile_approx("_key", shares, 100 * ranges)).first()
+    times = Counter(found or [])
+    after = {math.nextafter(key, math.inf) for key, n in times.items() if n > 1}
+    edges = [-math.inf, *sorted((set(times) | after | {0.0}) - {-math.inf})]
+    parts = [max(times[key], 1) for key in edges]
+    by_key = Bucketizer(splits=[*edges, math.inf], inputCol="_key", outputCol="_keys")
+    by_checksum = Bucketizer(splits=[i + part / n for i, n in enumerate(parts) for part in range(n)] + [math.inf],
+                             inputCol="_place", outputCol="_range")
+    return by_checksum.transform(by_key.transform(rows).withColumn("_place", F.col("_keys") + F.col("text_crc32") / F.lit(2.0 ** 32)))
 
 
 def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -28,7 +41,7 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
 
     Documents stand in one global order: by id, then by checksum of the text.
     A document weighs the UTF-8 bytes of its text plus 16.  The order is cut
-    into ranges of ids; the totals of the ranges give each range the number of
+    into ranges, also among rows that share one id or have none; the totals of the ranges give each range the number of
     bytes before it, and a running sum inside the range gives each document
     its place in the whole.  Cutting that line at equal distances yields
     contiguous shards whose sizes differ by about one document at most.
@@ -42,7 +55,7 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     """
     text = F.coalesce(column(text_col), F.lit(""))
     key = F.coalesce(column(id_col).cast("double"), F.lit(float("-inf")))
-    rows = _ranges_of(docs, key).transform(docs.select(
+    rows = _in_ranges(docs.select(
         packed(docs, "size", "text_crc32", "shard", "slot").alias("row"), column(id_col).alias("_id"), key.alias("_key"),
         (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32")))

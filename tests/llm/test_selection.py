@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from cinetally.llm import quality
+from cinetally.llm import decontamination, quality, sharding
 from cinetally.llm.decontamination import contamination, without_contaminated
 from cinetally.llm.mixing import mix_sources, mixed_documents
 from cinetally.llm.quality import fit_isolation_forest, judge_quality, text_statistics
@@ -46,6 +46,18 @@ def test_contamination_equals_brute_force(spark, odd_docs):
     assert kept.count() == sum(n for row, n in expected.items() if not row[-1])
 
 
+def test_a_copied_text_is_found_across_all_its_stretches(spark, monkeypatch):
+    # Invented texts: one taken over whole, one in which a single phrase comes again and again.
+    monkeypatch.setattr(decontamination, "STRETCH", 7)
+    rng = random.Random(8)
+    prose = " ".join(f"w{rng.randrange(300)}" for _ in range(900))
+    docs = [(1, prose), (2, "start " + prose), (3, "la " * 200), (4, " ".join(prose.split()[100:113])), (5, " ".join(prose.split()[100:112])), (1, prose)]
+    benchmark = spark.createDataFrame([(1, prose), (2, prose), (3, "la la la")], "item_id long, text string")
+    found = contamination(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r.n_items) for r in found) == [
+        (1, 900, 900, 2), (1, 900, 900, 2), (2, 901, 900, 2), (3, 200, 200, 1), (4, 13, 13, 2), (5, 12, 0, 0)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark, odd_docs, no_docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert contamination(odd_docs, nothing).where("n_hit > 0 OR contaminated").count() == 0
@@ -88,6 +100,18 @@ def test_shards_are_contiguous_even_and_gapless(odd_docs, no_docs):
     assert assign_shards(no_docs, 4).count() == 0
 
 
+def test_rows_without_an_id_or_under_one_id_spread_over_ranges(spark):
+    ids = [None, 7, None, 7, 7] * 200 + list(range(500))
+    rows = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+    keyed = rows.select(F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("_key"), F.crc32("text").alias("text_crc32"))
+    assert max(r["count"] for r in sharding._in_ranges(keyed).groupBy("_range").count().collect()) < len(ids) / 10
+    placed = assign_shards(rows, 6).collect()
+    by_place = sorted(placed, key=lambda r: (r.shard, r.slot))
+    order = [(-1 if r.doc_id is None else r.doc_id, r.text_crc32) for r in by_place]
+    assert order == sorted(order)
+    assert [(r.shard, r.slot) for r in by_place] == [(s, k) for s in range(6) for k in range(sum(r.shard == s for r in placed))]
+
+
 def test_rules_decide_before_the_trees(spark):
     urls = ["http://a.NET/x", "http://a.example.net/en/1", "http://example.net/de/1", "https://example.com/de/",
             "https://badexample.com/de/", "http://x.org/fr/9?a=b", "http://x.org", "http://net?x/", None, "mailto:x", "http://x.net"]
