@@ -61,9 +61,24 @@ def ngram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chunks(texts: pd.Series) -> Iterator[tuple[int, list[str]]]:
-    """The texts in runs of a bounded number of characters, or one longer text, with the index of the first."""
+    """The texts in runs of a bounded number of characters, with the index of the first.
+
+    A longer text comes in several pieces under the same index, cut before a
+    character that is no letter, so that the pieces have the n-grams of the whole.
+    """
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
+        start = 0
+        while len(text) - start > CHUNK_CHARS:
+            if held:
+                yield first, held
+                held, size = [], 0
+            end = start + CHUNK_CHARS
+            while end < len(text) and text[end].isalpha():
+                end += 1
+            yield i, [text[start:end]]
+            first, start = i, end
+        text = text[start:]
         if held and size + len(text) > CHUNK_CHARS:
             yield first, held
             first, held, size = i, [], 0
@@ -82,19 +97,19 @@ class LanguageFilters:
 
     def shares(self, texts: pd.Series) -> np.ndarray:
         """Per text and language, the share of the text's n-grams in the filter, less the expected false ones."""
-        found = np.zeros((len(texts), len(self.languages)))
-        false = [float(((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean()) ** 2 for i in range(len(self.languages))]
+        hits, totals = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        false = np.array([float(((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean()) ** 2 for i in range(len(self.languages))])
         room = np.uint64(self.slots.shape[1] - 1)
         for first, chunk in _chunks(texts):
             hashes, owner = ngram_hashes(chunk)
-            total = np.maximum(np.bincount(owner, minlength=len(chunk)), 1)
-            for i, rate in enumerate(false):
+            totals[first:first + len(chunk), 0] += np.bincount(owner, minlength=len(chunk))
+            for i in range(len(self.languages)):
                 if i % 64 == 0:
                     # An n-gram is in the filters whose bit is set in both slots of its hash.
                     masks = self.slots[i // 64][hashes & room] & self.slots[i // 64][(hashes >> np.uint64(32)) & room]
-                hit = np.bincount(owner, weights=(masks >> np.uint64(i % 64)) & np.uint64(1), minlength=len(chunk))
-                found[first:first + len(chunk), i] = (hit / total - rate) / (1 - min(rate, 0.999))
-        return found.clip(0, 1)
+                hits[first:first + len(chunk), i] += np.bincount(
+                    owner, weights=(masks >> np.uint64(i % 64)) & np.uint64(1), minlength=len(chunk))
+        return ((hits / np.maximum(totals, 1) - false) / (1 - np.minimum(false, 0.999))).clip(0, 1)
 
 
 def fit_language_filters(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
@@ -117,9 +132,16 @@ def fit_language_filters(labelled: DataFrame, docs_per_language: int = DOCS_PER_
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                for _, chunk in _chunks(texts):
+                before, seen = -1, np.zeros(0, dtype=np.int64)
+                for first, chunk in _chunks(texts):
                     hashes, owner = ngram_hashes(chunk)
                     pairs = pd.DataFrame({"gram": hashes.view(np.int64), "owner": owner}).drop_duplicates()
+                    if first == before:
+                        # A further piece of the same long text, which counts once for each n-gram.
+                        pairs = pairs[(pairs["owner"] > 0) | ~pairs["gram"].isin(seen)]
+                    else:
+                        seen = seen[:0]
+                    before, seen = first, np.union1d(seen, pairs.loc[pairs["owner"] == 0, "gram"])
                     grams = pairs["gram"].value_counts()
                     yield pd.DataFrame({"lang": lang, "gram": grams.index, "n": grams.to_numpy()})
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
 from cinetally.llm.common import column, packed, stored
+from cinetally.llm.word_windows import word_lists
 from cinetally.operators.graph import smallest_reachable
 from cinetally.sources.tables import read_table
 
@@ -22,14 +24,26 @@ MAX_BITS = 3
 
 
 def fingerprint(text: str, shingle: int = SHINGLE_WORDS) -> int:
-    """The 64-bit SimHash of a text's lower-cased word shingles, as a signed number; 0 without words."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return 0
-    shingles = map(b" ".join, zip(*[words[i:] for i in range(shingle)])) if len(words) >= shingle else [b" ".join(words)]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), dtype="<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes), bitorder="little").view("<i8")[0])
+    """The 64-bit SimHash of a text's lower-cased word shingles, as a signed number; 0 without words.
+
+    Bits are counted piece by piece, with the last words of a piece carried over to the next.
+    """
+    ones, total, words = 0, 0, []
+
+    def count(shingles: Iterable[bytes]) -> None:
+        nonlocal ones, total
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), dtype="<u8")
+        ones = ones + np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        total += len(hashes)
+
+    for piece in word_lists(text, lower=True):
+        words += piece
+        if len(words) >= shingle:
+            count(map(b" ".join, zip(*[words[i:] for i in range(shingle)])))
+            words = words[len(words) - shingle + 1:]
+    if not total and words:
+        count([b" ".join(words)])
+    return int(np.packbits(2 * ones > total, bitorder="little").view("<i8")[0]) if total else 0
 
 
 @pandas_udf(LongType())

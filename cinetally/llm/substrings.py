@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cinetally.llm.common import column, stored
-from cinetally.llm.word_windows import chunks
+from cinetally.llm.word_windows import chunks, word_lists
 from cinetally.sources.tables import read_table
 
 WINDOW = 35
@@ -48,7 +48,7 @@ def _least_grams(texts: DataFrame, window: int) -> DataFrame:
     """The gram of every block of every text."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, words in chunks(batch.column(0)):
+            for *_, words in chunks(batch.column(0), window - 1):
                 yield pa.record_batch([pa.array(words.blocks(window, GRAM)[2].view(np.int64))], names=["gram"])
 
     return texts.mapInArrow(scan, "gram long")
@@ -59,13 +59,13 @@ def _blocks(texts: DataFrame, window: int, repeated: Broadcast) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bases = batch.column(0).to_numpy()
-            for row, end, words in chunks(batch.column(1)):
+            for row, end, before, words in chunks(batch.column(1), window - 1):
                 first, last, grams = words.blocks(window, GRAM)
                 asked = _in_map(repeated.value, grams)
                 first, last = first[asked], last[asked]
                 doc = np.searchsorted(words.first, first, side="right") - 1
                 yield pa.record_batch(
-                    [pa.array(grams[asked].view(np.int64)), pa.array(bases[row:end][doc]), pa.array(first - words.first[doc], pa.int32()),
+                    [pa.array(grams[asked].view(np.int64)), pa.array(bases[row:end][doc]), pa.array(before + first - words.first[doc], pa.int32()),
                      pa.array(last - first + window, pa.int32()), pa.array(words.runs(first, last + window).view(np.int64))],
                     names=["gram", "base", "start", "n_words", "block"])
 
@@ -77,13 +77,13 @@ def _single_windows(texts: DataFrame, window: int, varied: Broadcast) -> DataFra
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bases = batch.column(0).to_numpy()
-            for row, end, words in chunks(batch.column(1)):
+            for row, end, before, words in chunks(batch.column(1), window - 1):
                 first, last, grams = words.blocks(window, GRAM)
                 asked = _in_map(varied.value, grams)
                 sizes = last[asked] - first[asked] + 1
                 starts = np.repeat(first[asked] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 doc = np.searchsorted(words.first, starts, side="right") - 1
-                yield pa.record_batch([pa.array(bases[row:end][doc]), pa.array(starts - words.first[doc], pa.int32()),
+                yield pa.record_batch([pa.array(bases[row:end][doc]), pa.array(before + starts - words.first[doc], pa.int32()),
                                        pa.array(words.runs(starts, starts + window).view(np.int64))], names=["base", "start", "block"])
 
     return texts.mapInArrow(scan, "base long, start int, block long")
@@ -117,6 +117,24 @@ def parse_factors(starts: np.ndarray, lengths: np.ndarray, sources: np.ndarray,
     return [tuple(f) for f in factors]
 
 
+def without_factors(text: str, factors: list[tuple[int, int, int]]) -> tuple[int, int, str]:
+    """The number of words of a text, of those inside ``factors``, and the SHA-256 of the others with one space between."""
+    starts = np.array([start for start, _, _ in factors], dtype=np.int64)
+    ends = starts + np.array([n for _, n, _ in factors], dtype=np.int64)
+    left, between, before, removed = hashlib.sha256(), b"", 0, 0
+    for words in word_lists(text):
+        here = slice(np.searchsorted(ends, before, side="right"), np.searchsorted(starts, before + len(words)))
+        kept = np.ones(len(words), dtype=bool)
+        for start, end in zip(starts[here] - before, ends[here] - before, strict=True):
+            kept[max(start, 0):end] = False
+        before += len(words)
+        removed += len(words) - int(kept.sum())
+        if kept.any():
+            left.update(between + b" ".join(words if kept.all() else [words[i] for i in np.flatnonzero(kept)]))
+            between = b" "
+    return before, removed, left.hexdigest()
+
+
 def repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the passages that also stand elsewhere, and what is left without them.
 
@@ -134,6 +152,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_
     Text whose grams occur once is never looked up.  Blocks are compared by
     64-bit hashes.
 
+    Long texts are worked through in overlapping pieces, whose ends count as
+    boundaries too.
+
     A null text has no words; documents shorter than a window lose nothing;
     rows repeated in the table are copies of each other.
     """
@@ -154,14 +175,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_
     def removed(texts: pd.Series, starts: pd.Series, lengths: pd.Series, sources: pd.Series) -> pd.DataFrame:
         rows = []
         for text, *found in zip(texts, starts, lengths, sources, strict=True):
-            words = text.encode().split()
             factors = [] if found[0] is None else parse_factors(*map(np.asarray, found), window)
-            kept = np.ones(len(words), dtype=bool)
-            for start, n, _ in factors:
-                kept[start:start + n] = False
-            left = b" ".join([words[i] for i in np.flatnonzero(kept)] if factors else words)
-            rows.append((len(words), len(words) - int(kept.sum()), hashlib.sha256(left).hexdigest(),
-                         [{"start": s, "n_words": n, "source": at} for s, n, at in factors]))
+            rows.append((*without_factors(text, factors), [{"start": s, "n_words": n, "source": at} for s, n, at in factors]))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "factors"])
 
     return (texts.join(found, "base", "left")

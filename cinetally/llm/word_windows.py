@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -11,6 +12,7 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1_000_000
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C17, 0xD6E8FEB86659FD93
+A_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -94,8 +96,46 @@ class Words:
         return inside[new], inside[np.append(new[1:], len(inside)) - 1], least[inside[new]]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
-    """The words of the texts, a bounded number of bytes or one longer text at a time, with the rows they are from."""
+def _cut(data: memoryview, start: int, size: int) -> int:
+    """Where a piece of at least ``size`` bytes from ``start`` on may end without cutting a word."""
+    found = A_BLANK.search(data, min(start + size, len(data)))
+    return found.start() if found else len(data)
+
+
+def word_lists(text: str, lower: bool = False) -> Iterator[list[bytes]]:
+    """The words of one text in order, those of a bounded number of bytes at a time, with A-Z lower-cased if asked."""
+    data, start = memoryview(text.encode("utf-8", "surrogatepass")), 0
+    while start < len(data):
+        end = _cut(data, start, CHUNK_BYTES)
+        piece = bytes(data[start:end])
+        yield (piece.lower() if lower else piece).split()
+        start = end
+
+
+def _pieces(data: np.ndarray, overlap: int) -> Iterator[tuple[int, Words]]:
+    """One text in pieces that share ``overlap`` words, so each longer run of words lies in one of them."""
+    start, before, size = 0, 0, CHUNK_BYTES
+    while True:
+        end = _cut(memoryview(data), start, size)
+        words = Words.of(data[start:end], np.array([0, end - start]))
+        if end < len(data) and len(words.starts) <= overlap:
+            size *= 2
+            continue
+        yield before, words
+        if end == len(data):
+            return
+        following = len(words.starts) - overlap
+        start, before, size = start + int(words.ends[following - 1]), before + following, CHUNK_BYTES
+
+
+def chunks(texts: pa.Array, overlap: int) -> Iterator[tuple[int, int, int, Words]]:
+    """The words of the texts, a bounded number of bytes at a time.
+
+    Yields the rows the words are from, the number of words of that text that
+    come before, and the words.  Short texts come together, a long one comes in
+    pieces that share ``overlap`` words: every run of one word more lies in
+    exactly one piece.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
@@ -103,5 +143,10 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
         end = min(end, len(texts))
-        yield row, end, Words.of(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        held = data[offsets[row]:offsets[end]]
+        if len(held) > CHUNK_BYTES:
+            for before, words in _pieces(held, overlap):
+                yield row, end, before, words
+        else:
+            yield row, end, 0, Words.of(held, offsets[row:end + 1] - offsets[row])
         row = end
