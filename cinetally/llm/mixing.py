@@ -54,13 +54,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     (longer documents, which hold longer contexts, have an inclusion
     probability that grows with the logarithm of their length), and the
     lowest ranks are taken until the source has its words.  ``taken`` comes
-    within half a document of the target.
+    within half a document of the target, or half of the rows equal in id and
+    text, which are taken together.
 
     The order is never sorted as a whole: words are summed per source and
     slice of ranks, and only the slice in which a source's sample ends is
-    looked at row by row.  The texts themselves stay where they are, unless
+    looked at rank by rank.  The texts themselves stay where they are, unless
     the table of sources is too large to broadcast.  Random numbers are hashes
-    of id and text, so reruns agree and rows equal in both are taken together.
+    of id and text, so reruns agree.
 
     A null text has no words and is taken floor(r) times; a null source is a
     source of its own; an empty table gives an empty result.  Columns already
@@ -101,10 +102,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     ends = stored(plan.join(last.withColumnRenamed("source", "_source"), same_source, "left").drop("_source"), "mix-ends")
 
     # Inside that slice, the last rank taken.
-    running = Window.partitionBy("source").orderBy("_position").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy("source").orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tail = (ranked(drawn, ends).where(F.col("_slice") == F.col("_last"))
-            .withColumn("_through", F.col("_before") + F.sum("size").over(running))
-            .where(F.col("_through") - F.col("size") / 2 <= F.col("_open"))
+            .groupBy("source", "_position", "_before", "_open").agg(F.sum("size").alias("_words"))
+            .withColumn("_through", F.col("_before") + F.sum("_words").over(running))
+            .where(F.col("_through") - F.col("_words") / 2 <= F.col("_open"))
             .groupBy("source").agg(F.max("_position").alias("_cut")))
     cuts = stored(ends.join(tail.withColumnRenamed("source", "_source"), same_source, "left").drop("_source"), "mix-cuts")
 

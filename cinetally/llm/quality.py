@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cinetally.llm.common import column, packed, stored
+from cinetally.llm.common import column, stored
+from cinetally.llm.word_windows import word_lists
 from cinetally.sources.tables import read_table
 
 REPEAT_WINDOW = 5
@@ -28,22 +29,40 @@ MARKS = b".,;:!?"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks")
 
 
+def _found_again(hashes: np.ndarray) -> np.ndarray:
+    """Each hash as often as it comes after its first time."""
+    ordered = np.sort(hashes)
+    return ordered[1:][ordered[1:] == ordered[:-1]]
+
+
+def _repeated_words(windows: np.ndarray) -> int:
+    """How many words lie in windows found twice or more, given the hash of the window at every word."""
+    twice = _found_again(windows)
+    if not len(twice):
+        return 0
+    starts = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, windows), len(twice) - 1)] == windows)
+    return int(np.minimum(np.diff(starts, append=starts[-1] + REPEAT_WINDOW), REPEAT_WINDOW).sum())
+
+
 def text_statistics(text: str) -> tuple[int, ...]:
-    """The figures of one text that the rules and the forest look at, in the order of ``STATISTICS``."""
+    """The figures of one text that the rules and the forest look at, in the order of ``STATISTICS``.
+
+    A long text is split into words piece by piece.  Of its windows and lines
+    only 64-bit hashes are held, so memory stays within a few times its size.
+    """
+    n_words = word_bytes = 0
+    windows, carried = [], []
+    for words in word_lists(text):
+        n_words += len(words)
+        word_bytes += sum(map(len, words))
+        words = carried + words
+        windows.append(np.fromiter(map(hash, zip(*[words[i:] for i in range(REPEAT_WINDOW)], strict=False)), np.int64))
+        carried = words[1 - REPEAT_WINDOW:]
+    repeated = _repeated_words(np.concatenate(windows)) if n_words > REPEAT_WINDOW else 0
     data = text.encode("utf-8", "surrogatepass")
-    words = data.split()
-    blanks = len(data) - sum(map(len, words))
-    lines = [line for line in data.split(b"\n") if line.strip()]
-    windows = list(zip(*[words[i:] for i in range(REPEAT_WINDOW)], strict=False))
-    repeated = 0
-    if len(set(windows)) < len(windows):
-        times, covered = Counter(windows), 0
-        for start, window in enumerate(windows):
-            if times[window] > 1:
-                repeated += start + REPEAT_WINDOW - max(start, covered)
-                covered = start + REPEAT_WINDOW
+    lines = np.fromiter((hash(line.rstrip(b"\n")) for line in BytesIO(data) if not line.isspace()), np.int64)
     count = lambda characters: len(data) - len(data.translate(None, characters))
-    return (len(words), len(text) - blanks, count(SYMBOLS), len(lines) - len(set(lines)), repeated,
+    return (n_words, len(text) - (len(data) - word_bytes), count(SYMBOLS), len(_found_again(lines)), repeated,
             len(lines), count(UPPER), count(MARKS))
 
 

@@ -10,9 +10,9 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from cinetally.llm import decontamination, quality, sharding
+from cinetally.llm import decontamination, quality, sharding, word_windows
 from cinetally.llm.decontamination import contamination, without_contaminated
-from cinetally.llm.mixing import mix_sources, mixed_documents
+from cinetally.llm.mixing import mix_sources, mixed_documents, source_targets
 from cinetally.llm.quality import fit_isolation_forest, judge_quality, text_statistics
 from cinetally.llm.sharding import assign_shards
 from cinetally.llm.url_filter import judge_urls, page_verdicts
@@ -83,6 +83,32 @@ def test_each_source_meets_its_target(odd_docs, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_sources_share_the_words_by_weight(spark):
+    # Words to hand out are 1.5 times all words; a source that reaches twice its own leaves the rest to the others.
+    for sizes in ([("a", 4000), ("b", 3000), ("c", 500), ("d", 900), (None, 2500)], [("B", 10), ("a", 5000), ("é", 5000)], [("a", 7)], [("a", 0), (None, 9)]):
+        weights = {source: (5, 2, 1)[i % 3] for i, (source, _) in enumerate(sizes)}
+        left, open_sources, expected = 1.5 * sum(n for _, n in sizes), dict(sizes), {}
+        while open_sources:
+            unit = left / sum(weights[s] for s in open_sources)
+            full = [s for s, n in open_sources.items() if unit * weights[s] >= 2 * n]
+            for s in full or list(open_sources):
+                expected[s] = min(2 * open_sources[s], unit * weights[s])
+            if not full:
+                break
+            left -= sum(2 * open_sources.pop(s) for s in full)
+        found = source_targets(spark.createDataFrame(sizes[::-1], "source string, source_size long"))
+        targets = {r.source: r.target for r in found.collect()}
+        assert targets.keys() == expected.keys()
+        assert all(abs(targets[s] - expected[s]) < 1e-6 for s in expected), (targets, expected)
+
+
+def test_repeated_rows_miss_the_target_by_half_of_them_at_most(spark):
+    for copied in range(12):
+        rows = [(copied, f"copied text {copied}", "a")] * 300 + [(100 + i, f"text number {i} of many", "a") for i in range(400)]
+        mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        assert abs(sum(r.taken for r in mixed) - mixed[0].target) <= 450
+
+
 def test_shards_are_contiguous_even_and_gapless(odd_docs, no_docs):
     rows = assign_shards(odd_docs.withColumn("Shard", F.lit("clash")), 4).collect()
     assert len(rows) == odd_docs.count()
@@ -154,6 +180,22 @@ def test_text_statistics_of_made_up_texts():
     assert text_statistics("a a a a a a a")[4] == 7
 
 
+def test_text_statistics_equal_brute_force(odd_docs, monkeypatch):
+    word = r"[^\x20\x09-\x0D]+"
+    texts = [r.text or "" for r in odd_docs.collect()] + ["\n\na\n a\na\r\na", "a b c d e " * 2 + "x " + "b c d e x", "x\x85y\u2028z \xa0 #"]
+    expected = []
+    for text in texts:
+        words, lines = re.findall(word, text), [line for line in text.split("\n") if re.search(word, line)]
+        windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        times = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(5)}
+        expected.append((len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+                         len(repeated), len(lines), len(re.findall("[A-Z]", text)), len(re.findall("[.,;:!?]", text))))
+    for size in (1, 50, 10**6):
+        monkeypatch.setattr(word_windows, "CHUNK_BYTES", size)
+        assert [text_statistics(text) for text in texts] == expected
+
+
 def test_the_forest_learns_from_labels_and_keeps_good_texts(spark, no_docs):
     # Invented prose and, as bad examples, invented strings of symbols.
     good = [(i, " ".join(f"word{(i * 7 + k * k) % 97}" for k in range(30 + i % 20))) for i in range(300)]
