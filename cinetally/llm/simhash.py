@@ -87,6 +87,8 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     own = points.select(F.explode(F.array(low, high)).alias("cell"), F.col("fingerprint").alias("a"), F.col("counts").alias("a_counts"))
     reached = points.select(F.explode(F.concat(F.array(low, high), low_raised, high_raised)).alias("cell"),
                             F.col("fingerprint").alias("b"), F.col("counts").alias("b_counts"))
+    # The planner estimates this side without the cells it is repeated for, and would send it to every executor through the driver.
+    reached = reached.hint("merge")
     near = (F.bit_count(F.col("a_counts").bitwiseXOR(F.col("b_counts"))) <= max_bits)
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return (own.join(reached, "cell").where((F.col("a") != F.col("b")) & near & close)

@@ -52,6 +52,12 @@ def test_close_fingerprints_finds_every_pattern_of_three_bits(spark):
         close_fingerprints(spark.createDataFrame([(1,)], "fingerprint long"), 4)
 
 
+def test_close_fingerprints_are_not_gathered_on_the_driver(spark, tmp_path):
+    spark.range(500).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "fingerprints"))
+    links = close_fingerprints(spark.read.parquet(str(tmp_path / "fingerprints")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     groups = group_near_duplicates(odd_docs).select("_group").distinct().count()
     kept = one_per_group(odd_docs)
