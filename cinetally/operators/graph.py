@@ -20,9 +20,8 @@ log = logging.getLogger(__name__)
 
 
 def rating_edges(movies: DataFrame) -> DataFrame:
-    """Distinct (movie_id, userId) pairs of non-null entries with a non-null user id."""
-    return (flatten_ratings(movies).where(F.col("userId").isNotNull())
-            .select("movie_id", "userId").distinct())
+    """The (movie_id, userId) pairs of non-null entries with a non-null user id; repeats stay, as they connect nothing new."""
+    return flatten_ratings(movies).where(F.col("userId").isNotNull()).select("movie_id", "userId")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -69,11 +68,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every movie with the smallest movie_id (byte order) reachable through shared users.
 
     All movies of a user are linked to the user's smallest one, which joins
-    the same movies as linking them in pairs.  Returns movie_id, component.
+    the same movies as linking them in pairs.  A movie then keeps only its
+    smallest link and hands the others on to the movie at its end.  These are
+    mostly the same few, so the search goes over little more than one link a
+    movie, however many ratings there are.  Returns movie_id, component.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     first = edges.groupBy("userId").agg(F.min("movie_id").alias("b"))
-    links = edges.join(first, "userId").select(F.col("movie_id").alias("a"), "b")
-    return smallest_reachable(links).withColumnRenamed("node", "movie_id")
+    links = edges.join(first, "userId").select(F.col("movie_id").alias("a"), "b").repartition("a").distinct().checkpoint()
+    smallest = links.groupBy("a").agg(F.min("b").alias("_to"))
+    handed_on = links.join(smallest, "a").select(F.col("_to").alias("a"), "b").distinct()
+    return smallest_reachable(smallest.toDF("a", "b").unionByName(handed_on)).withColumnRenamed("node", "movie_id")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,

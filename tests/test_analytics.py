@@ -60,6 +60,15 @@ def test_components_split_disconnected_groups(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "y": "y", "z": "y"}
 
 
+def test_components_search_few_links(spark, monkeypatch):
+    """User k rated every movie from the k-th on: 210 pairs of a movie and a user's first one, but two links a movie suffice."""
+    edges = spark.createDataFrame([(f"{m:02}", f"u{k}") for m in range(20) for k in range(m + 1)], "movie_id string, userId string")
+    searched, search = [], G.smallest_reachable
+    monkeypatch.setattr(G, "smallest_reachable", lambda links: searched.append(links.count()) or search(links))
+    assert {tuple(r) for r in G.connected_components(edges).collect()} == {(f"{m:02}", "00") for m in range(20)}
+    assert searched[0] <= 40
+
+
 def test_pagerank_matches_power_iteration(spark, data_root):
     tables = str(data_root / "sf0.001")
     got = {r.movie_id: r.score for r in events.movie_pagerank(spark, tables).collect()}
