@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinetally.operators.documents import flatten_ratings
-from cinetally.session import ensure_checkpoint_dir
+from cinetally.session import ensure_checkpoint_dir, fixed_partitions
 
 log = logging.getLogger(__name__)
 
@@ -90,57 +90,61 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     of s(v) = (1 - damping)/N + damping * sum of s(u)/deg(u) over neighbours
     u, summing to 1.  Returns one row per src node: src, score.
 
-    On a bipartite graph all of a side's mass moves to the other side each
-    round, so plain power iteration swings mass between the sides and
-    converges only at the rate ``damping``.  The side totals have a closed
-    form at the fixed point, so each round rescales both sides to it; what is
-    left decays at ``damping`` times the walk's second eigenvalue.  Within a
-    round the dst side is updated from the src scores just computed.  Each
-    step is one Spark job: the rescale factor follows from the side totals,
-    and the change is observed while the step's scores are checkpointed.
-    Rounds stop when no score changes by more than ``tolerance`` of itself,
-    which bounds the relative error whatever the number of nodes.  Each round's scores are checkpointed, which
-    keeps the plan of a round independent of how many rounds came before.
+    With the dst scores put into the equations of the src scores, these are a
+    linear system that is symmetric once weighted by 1/degree, so the method
+    of conjugate gradients solves it in far fewer rounds than repeated
+    updates.  It starts from scores in proportion to the degree.
+
+    The edges are laid out once by src and once by dst.  A round then moves
+    at most one number per edge to the dst side and one back, but no edges and
+    no scores, and is one Spark job: the sums that the next round needs are
+    observed while the scores are checkpointed.  Rounds stop when no score
+    changes by more than ``tolerance`` of itself.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    src_deg = edges.groupBy(src).agg(F.count(F.lit(1)).alias("_deg")).checkpoint()
-    dst_deg = edges.groupBy(dst).agg(F.count(F.lit(1)).alias("_deg")).checkpoint()
-    n_src, n_dst = src_deg.count(), dst_deg.count()
-    n_nodes = float(n_src + n_dst)
-    if n_nodes == 0:
-        return src_deg.select(src, F.lit(0.0).alias("score"))
-    teleport = (1.0 - damping) / n_nodes
-    target_src = teleport * (n_src + damping * n_dst) / (1.0 - damping ** 2)
-    target_dst = teleport * (n_dst + damping * n_src) / (1.0 - damping ** 2)
-    src_scores = src_deg.withColumn("score", F.lit(1.0 / n_nodes))
-    dst_scores = dst_deg.withColumn("score", F.lit(1.0 / n_nodes))
-
-    def step(scores: DataFrame, key: str, n_side: int, into: DataFrame, other: str, into_total: float,
-             target: float) -> tuple[DataFrame, float]:
-        share = F.col("score") / F.col("_deg")
-        incoming = (edges.join(into.select(other, share.alias("_share")), other)
-                    .groupBy(key).agg(F.sum("_share").alias("_in")))
-        # Every node has an edge, so all of the other side's mass arrives and the raw total is
-        # known without a pass over the data; the change is observed while the checkpoint is written.
-        factor = target / (teleport * n_side + damping * into_total)
-        new = (F.lit(teleport) + damping * F.col("_in")) * factor
-        seen = Observation()
-        scaled = (scores.join(incoming, key)
-                  .observe(seen, F.max(F.abs(new - F.col("score")) / new).alias("change"))
-                  .select(key, "_deg", new.alias("score"))
-                  .checkpoint())
-        return scaled, seen.get["change"]
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select(src, dst).checkpoint()
+    with fixed_partitions(edges.sparkSession) as partitions:
+        return _solved(edges, partitions, damping, tolerance, max_rounds, src, dst)
+
+
+def _solved(edges: DataFrame, partitions: int, damping: float, tolerance: float, max_rounds: int, src: str, dst: str) -> DataFrame:
+    by_src = edges.repartition(partitions, src).sortWithinPartitions(src).checkpoint()
+    by_dst = by_src.repartition(partitions, dst).sortWithinPartitions(dst).checkpoint()
+    dst_deg = by_dst.groupBy(dst).agg(F.count(F.lit(1)).alias("_dst_deg")).checkpoint()
+    start = (by_dst.join(dst_deg.hint("merge"), dst).groupBy(src)
+             .agg(F.count(F.lit(1)).alias("_deg"), F.sum(1 / F.col("_dst_deg")).alias("_in")).checkpoint())
+    n_dst = dst_deg.count()
+    n_src, n_edges = start.agg(F.count(F.lit(1)), F.sum("_deg")).first()
+    if not n_src:
+        return start.select(src, F.lit(0.0).alias("score"))
+    teleport = (1.0 - damping) / (n_src + n_dst)
+    src_total = teleport * (n_src + damping * n_dst) / (1.0 - damping ** 2)
+    deg, score, rest, way, product = (F.col(c) for c in ("_deg", "score", "_rest", "_way", "_product"))
+    state = start.withColumn("score", deg * (src_total / n_edges)).withColumn(
+        "_rest", teleport * (1 + damping * F.col("_in")) - (1 - damping ** 2) * score)
+    state = state.select(src, "_deg", "score", "_rest", rest.alias("_way"))
 
-    dst_total = n_dst / n_nodes
     for rounds in range(1, max_rounds + 1):
-        new_src, change_src = step(src_scores, src, n_src, dst_scores, dst, dst_total, target_src)
-        new_dst, change_dst = step(dst_scores, dst, n_dst, new_src, src, target_src, target_dst)
-        src_scores, dst_scores, dst_total = new_src, new_dst, target_dst
-        if max(change_src, change_dst) < tolerance:
+        shares = by_src.join(state.select(src, (way / deg).alias("_share")).hint("merge"), src).groupBy(dst).agg(F.sum("_share").alias("_sum"))
+        means = shares.join(dst_deg.hint("merge"), dst).select(dst, (F.col("_sum") / F.col("_dst_deg")).alias("_mean"))
+        back = by_dst.join(means.hint("merge"), dst).groupBy(src).agg(F.sum("_mean").alias("_back"))
+        seen = Observation()
+        state = (state.join(back.hint("merge"), src).select(src, "_deg", "score", "_rest", "_way", (way - damping ** 2 * F.col("_back")).alias("_product"))
+                 .observe(seen, F.sum(rest * rest / deg).alias("rest"), F.sum(way * product / deg).alias("way"),
+                          F.sum(rest * product / deg).alias("both"), F.sum(product * product / deg).alias("product"),
+                          F.max(F.abs(way) / F.greatest(score, F.lit(teleport))).alias("change"))
+                 .checkpoint())
+        sums = seen.get
+        if not sums["way"]:
+            break
+        length = sums["rest"] / sums["way"]
+        left = max(sums["rest"] - 2 * length * sums["both"] + length ** 2 * sums["product"], 0.0)
+        new_rest = rest - length * product
+        state = state.select(src, "_deg", (score + length * way).alias("score"), new_rest.alias("_rest"),
+                             (new_rest + left / sums["rest"] * way).alias("_way"))
+        if length * sums["change"] < tolerance:
             break
     else:
         raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     log.info("PageRank converged after %d rounds", rounds)
-    return src_scores.select(src, "score")
+    return state.select(src, "score")

@@ -17,7 +17,7 @@ from cinetally.operators import model as M
 from cinetally.operators import words as W
 from cinetally.operators.ranking import dense_rank_desc, position_within
 from cinetally.plans import corpus, documents, events, ingest, landing
-from cinetally.session import new_run_dir
+from cinetally.session import fixed_partitions, new_run_dir
 from cinetally.sources.movies import read_movies, rejected_line_reasons
 from cinetally.sources.tables import read_table
 from tests.helpers import assert_same, duck, landing_documents, rows_of, sql_rows
@@ -69,6 +69,23 @@ def test_components_search_few_links(spark, monkeypatch):
     assert searched[0] <= 40
 
 
+def test_pagerank_needs_few_rounds(spark):
+    """On a chain of six movies, where a score depends on all others."""
+    chain = [(f"m{n}", f"u{n + k}") for n in range(6) for k in (0, 1)]
+    scores = {r.movie_id: r.score for r in G.pagerank(spark.createDataFrame(chain, "movie_id string, userId string"), max_rounds=8).collect()}
+    assert len(scores) == 6
+    assert all(abs(scores[f"m{n}"] - scores[f"m{5 - n}"]) < 1e-9 for n in range(3))
+
+
+def test_tables_laid_out_once_stay_in_place(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    with fixed_partitions(spark) as partitions:
+        large = spark.range(1000).repartition(partitions, "id").checkpoint()
+        joined = large.join(spark.range(500).hint("merge"), "id")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
 def test_pagerank_matches_power_iteration(spark, data_root):
     tables = str(data_root / "sf0.001")
     got = {r.movie_id: r.score for r in events.movie_pagerank(spark, tables).collect()}
