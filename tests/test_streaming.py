@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -252,3 +253,24 @@ def test_incremental_rating_counts_follow_landing_files(spark, tmp_path):
     batch = ratings_per_user(read_movies(spark.read.text(str(landing)), keep=()))
     assert rows_of(read_current(spark, out, batch.schema)) == rows_of(batch)
     assert skipped == [2, 0]
+
+
+def test_incremental_rating_counts_add_to_the_table_and_keep_no_other_state(spark, tmp_path):
+    landing, out, state = tmp_path / "landing", str(tmp_path / "out"), tmp_path / "state"
+    landing.mkdir()
+    for n in range(3):
+        # Made up for the test: user 10 is in every file, the others in one each.
+        (landing / f"{n}.jsonl").write_text('{"ratings":[{"userId":"10","rating":4},{"userId":"u%d","rating":3}]}\n' % n)
+        query = SL.start_incremental_ratings_per_user(spark, str(landing), out, str(state))
+        query.awaitTermination()
+        assert all(not p.stateOperators for p in query.recentProgress)
+        if n == 1:
+            compact(spark, out)
+    expected = Counter({("10", 3): 1, ("u0", 1): 1, ("u1", 1): 1, ("u2", 1): 1})
+    assert Counter(tuple(r) for r in read_current(spark, out, "user_id string, n long").collect()) == expected
+    # A run that stopped after writing its counts, but before its batch was marked as done, repeats that batch.
+    stopped = tmp_path / "stopped"
+    shutil.copytree(state, stopped, ignore=lambda folder, names: [x for x in names if folder.endswith("commits") and x.strip(".").startswith("2")])
+    SL.start_incremental_ratings_per_user(spark, str(landing), out, str(stopped)).awaitTermination()
+    assert spark.read.parquet(f"{out}/changes").where("batch = 2").count() == 4
+    assert Counter(tuple(r) for r in read_current(spark, out, "user_id string, n long").collect()) == expected
