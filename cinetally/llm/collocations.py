@@ -20,6 +20,8 @@ MOST_WORDS = 5
 SAMPLE_SHARE = 1 / 16
 WINDOW_BYTES = 500_000
 FILTER_BITS = 27
+# A word lies in up to 14 longer phrases of at most 5 words.
+PHRASES_AROUND = sum(range(2, MOST_WORDS + 1))
 SPACE = pa.scalar(" ", pa.large_string())
 # The low bits of a hash: the number of words, and whether the filter of the pass had the phrase.
 LOW_BITS = np.uint64(4)
@@ -103,10 +105,11 @@ class Phrases:
     n: np.ndarray
 
 
-def find_phrases(span: Span, langs: pa.Array, held: np.ndarray, before: np.ndarray | None = None) -> Iterator[Phrases]:
+def find_phrases(span: Span, langs: pa.Array, held: np.ndarray, before: np.ndarray | None = None, ahead: bool = False) -> Iterator[Phrases]:
     """The phrases that begin in the span, if the filter ``held`` has both their parts that are a word shorter.
 
-    Those that the filter ``before`` would have let through count 0.
+    Those that the filter ``before`` would have let through count 0.  With
+    ``ahead`` a part may also be a phrase that ``before`` kept from being counted.
     """
     words = len(span.word)
     word_hashes = _text_hashes(span.texts)
@@ -130,7 +133,7 @@ def find_phrases(span: Span, langs: pa.Array, held: np.ndarray, before: np.ndarr
         ids = np.zeros(words, dtype=np.int64)
         ids[at] = number
         known = np.zeros(words + 1, dtype=bool)
-        known[at] = has[number]
+        known[at] = has[number] | ~seen if ahead else has[number]
         if before is not None:
             was_known = np.zeros(words + 1, dtype=bool)
             was_known[at[seen]] = in_filter(before, hashes)[number[seen]]
@@ -144,16 +147,16 @@ def _spans(batch: pa.RecordBatch) -> Iterator[tuple[Span, pa.Array]]:
         yield span, coded.dictionary
 
 
-def _frequent_hashes(texts: DataFrame, held: Broadcast, before: Broadcast | None, min_count: int) -> DataFrame:
-    """One pass over all texts: hashes of the phrases that the filters select, if they occur ``min_count`` times."""
+def _frequent_hashes(texts: DataFrame, held: Broadcast, before: Broadcast | None, min_count: int, ahead: bool) -> DataFrame:
+    """One pass over all texts: hashes and numbers of the phrases that the filters select, if they occur ``min_count`` times."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for span, langs in (found for batch in batches for found in _spans(batch)):
-            for phrases in find_phrases(span, langs, held.value, before and before.value):
+            for phrases in find_phrases(span, langs, held.value, before and before.value, ahead):
                 here = phrases.n > 0
                 marked = phrases.hashes[here] | np.where(phrases.held[here], np.uint64(HELD), np.uint64(0))
                 yield pa.record_batch([pa.array(marked.view(np.int64)), pa.array(phrases.n[here])], names=["hash", "n"])
 
-    return texts.mapInArrow(scan, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("hash")
+    return texts.mapInArrow(scan, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def spell_out(span: Span, langs: pa.Array, held: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -196,21 +199,24 @@ def _find_until_closed(texts: DataFrame, min_count: int, proposed: DataFrame | N
     A pass over the texts counts the phrases ``proposed`` and their border,
     the phrases that are new themselves but of which every part has been
     proposed.  If frequent phrases turn up in the border, further passes count
-    what these bring within reach, until the border holds none.
+    what these bring within reach, until the border holds none.  Where they
+    are rare among all, one pass counts every phrase around them, of any
+    length, and is the last.
     """
     share = texts.sparkSession.sparkContext.broadcast
     now = share(np.zeros(1, dtype=np.uint64) if proposed is None else _filter_of(proposed, most_bits))
-    found, before = None, None
+    found, before, ahead = None, None, False
     while True:
-        counts = stored(_frequent_hashes(texts, now, before, min_count), "frequent-phrases")
+        counts = stored(_frequent_hashes(texts, now, before, min_count, ahead), "frequent-phrases")
         found = counts if found is None else found.unionByName(counts)
-        missed = F.col("hash").bitwiseAND(F.lit(HELD)) == 0
-        closed = counts.where(missed & (F.col("hash").bitwiseAND(F.lit(LENGTH)) < MOST_WORDS)).isEmpty()
+        missed = (F.col("hash").bitwiseAND(F.lit(HELD)) == 0) & (F.col("hash").bitwiseAND(F.lit(LENGTH)) < MOST_WORDS)
+        occurrences, of_missed = counts.agg(F.sum("n"), F.sum(F.when(missed, F.col("n")))).first()
         if before is not None:
             before.destroy()
-        if closed:
+        if ahead or not of_missed:
             now.destroy()
             return found
+        ahead = PHRASES_AROUND * of_missed <= occurrences
         before, now = now, share(_filter_of(found, most_bits))
 
 

@@ -121,6 +121,20 @@ def test_phrases_equal_brute_force_whatever_the_sample(spark, chatter, share):
     assert counts == expected
 
 
+def test_phrases_around_a_missed_word_are_found_in_one_pass(spark, monkeypatch):
+    passes, count = [], collocations._frequent_hashes
+    monkeypatch.setattr(collocations, "_frequent_hashes", lambda *given: passes.append(1) or count(*given))
+    # Made up for the test: the proposed phrases hold none of the second text's words.
+    common = spark.createDataFrame([("en", "a b c d e f g a c e")] * 400, "lang string, text string")
+    texts = common.unionByName(spark.createDataFrame([("en", "a p q r s t b")] * 10, common.schema))
+    found = lambda proposed: sorted(r.hash & ~collocations.HELD for r in collocations._find_until_closed(texts, 10, proposed, 20).collect())
+    step_by_step = found(None)
+    proposed = collocations._find_until_closed(common, 10, None, 20)
+    passes.clear()
+    assert found(proposed) == step_by_step
+    assert len(passes) == 2
+
+
 def test_collocations_equal_brute_force(spark, chatter):
     docs = spark.createDataFrame(chatter, DOCS)
     assert sorted(map(tuple, top_phrases(docs, 8, 25).collect())) == _collocations(chatter, 8, 25)
