Movie means: go through the events and the state once a batch

Symptom: streaming_movie_means spent 1,668 task seconds per input GB, of which 1,530 were JVM CPU and 26 GC.
Evidence: three stages of equal size each read the shuffled events and the state of every (movie, user) pair, because the batch was used three times and nothing kept its rows.
Fix: the pairs that a batch changed are read back from the rows it has just written, and means are taken before the join with the touched movies. The titles stream (stream_high_rated_titles) reads its changed pairs in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1519 -> 744 s, shuffle 1.64 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.99 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 287 -> 268 MB; at 6 GB of input CPU 6999 -> 2728 s, shuffle 9.87 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 5.41 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1109 -> 669 s, shuffle 1.32 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 304 -> 268 MB.

@@ -15,7 +15,7 @@ from cinetally.functions.time import utc_hour
 from cinetally.operators.events import deciding_events, high_rated_titles_from_current, movie_means
 from cinetally.schemas import RATING_EVENTS
 from cinetally.streaming import start_query
-from cinetally.streaming.keyed_table import append_changes, read_current
+from cinetally.streaming.keyed_table import append_changes, changed_keys, read_current
 
 CURRENT_KEYS = ["movie_id", "userId"]
 CURRENT_RATINGS = "movie_id string, userId string, rating double, updated_at timestamp"
@@ -53,8 +53,10 @@ def start_current_ratings(spark: SparkSession, source: str, output: str, checkpo
     The state keeps, per (movie, user), the deciding event so far (latest
     event time, then event id); a late event can still win.  Each batch
     sets the pairs decided by a 'rate' and deletes those decided by an
-    'unrate'.  ``on_batch(batch, batch_id)`` may derive more tables from the
-    new state of ``output``.
+    'unrate'.  ``on_batch(changed, batch_id)`` may derive more tables from the
+    new state of ``output``; ``changed`` holds the pairs set or deleted.  They
+    are read from ``output``, as every use of the batch itself would go
+    through its events and the state again.
     """
     decided = deciding_events(event_stream(spark, source, max_files_per_trigger))
 
@@ -63,7 +65,7 @@ def start_current_ratings(spark: SparkSession, source: str, output: str, checkpo
         rows = batch.select(*CURRENT_KEYS, "_d.rating", rated_at.alias("updated_at"))
         append_changes(output, batch_id, rows, CURRENT_KEYS, removed=F.col("updated_at").isNull())
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            on_batch(changed_keys(batch.sparkSession, output, batch_id), batch_id)
 
     writer = decided.writeStream.outputMode("update").foreachBatch(apply)
     return start_query(spark, writer, checkpoint, trigger)
@@ -74,14 +76,15 @@ def start_streaming_movie_means(spark: SparkSession, source: str, output: str, c
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``<output>/means`` holding count and mean of each movie's current ratings.
 
-    Only movies touched by the batch are recomputed, from ``<output>/current``.
+    Each batch writes the movies that it touched, from ``<output>/current``.
     """
     means_root = f"{output}/means"
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("movie_id").distinct()
-        current = read_current(batch.sparkSession, f"{output}/current", CURRENT_RATINGS)
-        stats = touched.join(movie_means(current.join(touched, "movie_id", "left_semi")), "movie_id", "left")
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        touched = changed.select("movie_id").distinct()
+        current = read_current(changed.sparkSession, f"{output}/current", CURRENT_RATINGS)
+        # Means come first, so that the join meets one row a movie and not its ratings.
+        stats = touched.join(movie_means(current), "movie_id", "left")
         append_changes(means_root, batch_id, stats, ["movie_id"], removed=F.col("n_ratings").isNull())
 
     return start_current_ratings(spark, source, f"{output}/current", checkpoint, trigger,
@@ -99,10 +102,10 @@ def start_stream_high_rated_titles(spark: SparkSession, source: str, movies: Dat
     titles_root = f"{output}/titles"
     titled = movies.where(F.col("title").isNotNull()).select("movie_id", "title")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("movie_id").distinct().join(titled, "movie_id").select("title").distinct()
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        touched = changed.select("movie_id").distinct().join(titled, "movie_id").select("title").distinct()
         docs = titled.join(touched, "title", "left_semi")
-        current = (read_current(batch.sparkSession, f"{output}/current", CURRENT_RATINGS)
+        current = (read_current(changed.sparkSession, f"{output}/current", CURRENT_RATINGS)
                    .join(docs.select("movie_id"), "movie_id", "left_semi"))
         stats = touched.join(high_rated_titles_from_current(current, docs, min_avg), "title", "left")
         append_changes(titles_root, batch_id, stats, ["title"], removed=F.col("n_ratings").isNull())

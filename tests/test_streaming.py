@@ -108,6 +108,24 @@ def test_current_ratings_and_movie_means_after_restart(spark, tmp_path, event_dr
     assert len(written) >= 4 and max(r["count"] for r in written) <= max(pairs.values())
 
 
+def test_movie_means_go_through_the_state_once_a_batch(spark, tmp_path):
+    landing, out, ck = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ck")
+    # Made up for the test: a re-delivered event, a rating of no movie, and a movie whose only rating is withdrawn later.
+    drops = [["(1L, '1', '7', 4D, 'rate', 1)", "(1L, '1', '7', 4D, 'rate', 1)", "(2L, '1', '8', 2D, 'rate', 1)",
+              "(3L, CAST(NULL AS string), '7', 5D, 'rate', 1)", "(4L, '2', '7', 5D, 'rate', 1)"],
+             ["(5L, '2', '7', CAST(NULL AS double), 'unrate', 2)", "(6L, '3', CAST(NULL AS string), 1D, 'rate', 2)"]]
+    updated = []
+    for rows in drops:
+        (spark.sql(f"SELECT *, timestamp_seconds(t) AS event_time, timestamp_seconds(t) AS ingest_time FROM VALUES {', '.join(rows)} "
+                   "AS v(event_id, movie_id, userId, rating, op, t)").drop("t").write.mode("append").parquet(str(landing)))
+        query = SE.start_streaming_movie_means(spark, str(landing), out, ck)
+        query.awaitTermination()
+        updated += [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows]
+    assert updated == [4, 2]
+    means = read_current(spark, f"{out}/means", "x string").select("movie_id", "n_ratings", "avg_rating")
+    assert sorted(tuple(r) for r in means.collect()) == [("1", 2, 3.0), ("3", 1, 1.0)]
+
+
 def test_replayed_batch_rewrites_the_same_version(spark, tmp_path, event_drops):
     tables, drops = event_drops
     out, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
