@@ -18,7 +18,7 @@ from cinetally.operators.ratings import ratings_per_user
 from cinetally.plans.ingest import per_file_report
 from cinetally.schemas import LINES, RATING_EVENTS
 from cinetally.sources.movies import read_movies
-from cinetally.streaming import STATE_PROVIDER, use_disk_state
+from cinetally.streaming import ROCKSDB_CONF, STATE_PROVIDER, use_disk_state
 from cinetally.streaming import events as SE
 from cinetally.streaming import landing as SL
 from cinetally.streaming import text as ST
@@ -231,6 +231,31 @@ def test_disk_state_keeps_a_chosen_provider(spark):
             spark.conf.set(STATE_PROVIDER, before)
 
 
+def test_state_rows_are_not_counted_unless_asked_for(spark, tmp_path):
+    landing, out, ck = tmp_path / "landing", str(tmp_path / "hours"), str(tmp_path / "ck")
+    totals = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = {key: spark.conf.get(key, None) for key in (STATE_PROVIDER, *ROCKSDB_CONF)}
+    counted = []
+    try:
+        # The second run goes on from the state of the first.
+        for n, asked in enumerate([True, False]):
+            for key in before:
+                spark.conf.unset(key)
+            if asked:
+                spark.conf.set(totals, "true")
+            (spark.range(n, n + 3).selectExpr("id AS event_id", "'1' AS movie_id", "'7' AS userId", "4.0D AS rating", "'rate' AS op",
+                                              "timestamp'2026-03-01 10:15:00' AS event_time", "timestamp'2026-03-01 10:15:00' AS ingest_time")
+             .write.mode("append").parquet(str(landing)))
+            query = SE.start_hourly_rating_counts(spark, str(landing), out, ck)
+            query.awaitTermination()
+            counted += [sum(s.numRowsTotal for s in p.stateOperators) for p in query.recentProgress if p.numInputRows]
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert counted == [4, 0]
+    assert [r.n for r in read_current(spark, out, "window_start timestamp, movie_id string, n long").collect()] == [4]
+
+
 def test_events_count_however_late_their_file_lands(spark, tmp_path):
     """A June file comes first and a March file next, after a restart; then June again."""
     landing = tmp_path / "landing"
