@@ -96,19 +96,20 @@ def in_filter(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Phrases:
-    """Different phrases of one length: a place where each begins, its hash, whether the filter has it, and its number."""
+    """Different phrases of one length: a place where each begins, its hash, whether the filter has it, if it is new, and its number."""
 
     length: int
     place: np.ndarray
     hashes: np.ndarray
     held: np.ndarray
+    new: np.ndarray
     n: np.ndarray
 
 
 def find_phrases(span: Span, langs: pa.Array, held: np.ndarray, before: np.ndarray | None = None, ahead: bool = False) -> Iterator[Phrases]:
     """The phrases that begin in the span, if the filter ``held`` has both their parts that are a word shorter.
 
-    Those that the filter ``before`` would have let through count 0.  With
+    Those that the filter ``before`` would have let through are not new.  With
     ``ahead`` a part may also be a phrase that ``before`` kept from being counted.
     """
     words = len(span.word)
@@ -126,10 +127,12 @@ def find_phrases(span: Span, langs: pa.Array, held: np.ndarray, before: np.ndarr
         number = _numbers(coded)
         place = np.empty(len(coded.dictionary), dtype=np.int64)
         place[number] = at
+        new = np.empty(len(place), dtype=bool)
+        new[number] = ~seen
         hashes = mixed(hashes[ids[place]] * PHRASE_BASE + word_hashes[span.word[place + length - 1]])
         hashes = (hashes >> LOW_BITS << LOW_BITS) | np.uint64(length)
         has = in_filter(held, hashes)
-        yield Phrases(length, place, hashes, has, np.bincount(number[(at < span.own) & ~seen], minlength=len(place)))
+        yield Phrases(length, place, hashes, has, new, np.bincount(number[at < span.own], minlength=len(place)))
         ids = np.zeros(words, dtype=np.int64)
         ids[at] = number
         known = np.zeros(words + 1, dtype=bool)
@@ -152,19 +155,23 @@ def _frequent_hashes(texts: DataFrame, held: Broadcast, before: Broadcast | None
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for span, langs in (found for batch in batches for found in _spans(batch)):
             for phrases in find_phrases(span, langs, held.value, before and before.value, ahead):
-                here = phrases.n > 0
+                here = phrases.new & (phrases.n > 0)
                 marked = phrases.hashes[here] | np.where(phrases.held[here], np.uint64(HELD), np.uint64(0))
                 yield pa.record_batch([pa.array(marked.view(np.int64)), pa.array(phrases.n[here])], names=["hash", "n"])
 
     return texts.mapInArrow(scan, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def spell_out(span: Span, langs: pa.Array, held: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The phrases of the span that the filter has, in words, and the number of words of each language as that of the empty phrase."""
+def spell_out(span: Span, langs: pa.Array, held: np.ndarray, before: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The phrases of the span that the filter has, in words, and the number of words of each language as that of the empty phrase.
+
+    With ``before`` also the phrases around those that this filter kept from being counted.
+    """
     totals = np.bincount(span.lang[:span.own], minlength=len(langs))
     levels = [(0, langs, pa.array([""] * len(langs), pa.large_string()), totals)]
-    for phrases in find_phrases(span, langs, held):
-        place, n = phrases.place[phrases.held], phrases.n[phrases.held]
+    for phrases in find_phrases(span, langs, held, before, ahead=before is not None):
+        here = phrases.held if before is None else phrases.held | phrases.new
+        place, n = phrases.place[here], phrases.n[here]
         words = [span.texts.take(pa.array(span.word[place + i])) for i in range(phrases.length)]
         levels.append((phrases.length, langs.take(pa.array(span.lang[place])), pc.binary_join_element_wise(*words, SPACE), n))
     for length, lang, phrase, n in levels:
@@ -172,11 +179,11 @@ def spell_out(span: Span, langs: pa.Array, held: np.ndarray) -> Iterator[pa.Reco
                                pa.array(n)], names=["lang", "n_words", "phrase", "n"])
 
 
-def _counted(texts: DataFrame, held: Broadcast, min_count: int) -> DataFrame:
-    """One pass over all texts: the phrases that the filter has, if they occur ``min_count`` times."""
+def _counted(texts: DataFrame, held: Broadcast, before: Broadcast | None, min_count: int) -> DataFrame:
+    """One pass over all texts: the phrases that :func:`spell_out` selects, if they occur ``min_count`` times."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for span, langs in (found for batch in batches for found in _spans(batch)):
-            yield from spell_out(span, langs, held.value)
+            yield from spell_out(span, langs, held.value, before and before.value)
 
     return (texts.mapInArrow(scan, "lang string, n_words int, phrase string, n long").groupBy("lang", "n_words", "phrase")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
@@ -193,33 +200,46 @@ def _filter_of(phrases: DataFrame, most_bits: int) -> np.ndarray:
     return held
 
 
-def _find_until_closed(texts: DataFrame, min_count: int, proposed: DataFrame | None, most_bits: int) -> DataFrame:
-    """Hashes of all phrases found ``min_count`` times.
+def _find_most(texts: DataFrame, min_count: int, proposed: DataFrame | None, most_bits: int) -> tuple[DataFrame, Broadcast | None]:
+    """Hashes of the phrases found ``min_count`` times, but for those around a few that were missed.
 
     A pass over the texts counts the phrases ``proposed`` and their border,
     the phrases that are new themselves but of which every part has been
     proposed.  If frequent phrases turn up in the border, further passes count
     what these bring within reach, until the border holds none.  Where they
-    are rare among all, one pass counts every phrase around them, of any
-    length, and is the last.
+    are rare among all, one pass can count every phrase around them, of any
+    length.  That pass is left to the caller, who gets the last filter for it.
     """
     share = texts.sparkSession.sparkContext.broadcast
     now = share(np.zeros(1, dtype=np.uint64) if proposed is None else _filter_of(proposed, most_bits))
-    found, before, ahead = None, None, False
+    found, before = None, None
     while True:
-        counts = stored(_frequent_hashes(texts, now, before, min_count, ahead), "frequent-phrases")
+        counts = stored(_frequent_hashes(texts, now, before, min_count, False), "frequent-phrases")
         found = counts if found is None else found.unionByName(counts)
         missed = (F.col("hash").bitwiseAND(F.lit(HELD)) == 0) & (F.col("hash").bitwiseAND(F.lit(LENGTH)) < MOST_WORDS)
         occurrences, of_missed = counts.agg(F.sum("n"), F.sum(F.when(missed, F.col("n")))).first()
         if before is not None:
             before.destroy()
-        if ahead or not of_missed:
+        if not of_missed:
             now.destroy()
-            return found
-        ahead = PHRASES_AROUND * of_missed <= occurrences
+            return found, None
+        if PHRASES_AROUND * of_missed <= occurrences:
+            return found, now
         before, now = now, share(_filter_of(found, most_bits))
 
 
+def _find_until_closed(texts: DataFrame, min_count: int, proposed: DataFrame | None, most_bits: int) -> DataFrame:
+    """Hashes of all phrases found ``min_count`` times."""
+    found, before = _find_most(texts, min_count, proposed, most_bits)
+    if before is None:
+        return found
+    now = texts.sparkSession.sparkContext.broadcast(_filter_of(found, most_bits))
+    around = stored(_frequent_hashes(texts, now, before, min_count, True), "frequent-phrases")
+    before.destroy()
+    now.destroy()
+    return found.unionByName(around)
+
+
 def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", text_col: str = "text",
                      sample_share: float = SAMPLE_SHARE, filter_bits: int = FILTER_BITS) -> DataFrame:
     """All phrases of up to 5 words found ``min_count`` times in a language: lang, n_words, phrase, n.
@@ -228,7 +248,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", te
     proposes the phrases for the first pass over all texts; a poor sample
     costs further passes.  These passes count phrases by hash, as most are
     rare and would only be moved in vain.  The frequent ones are then counted
-    once more by their words, so the counts are exact.
+    once more by their words, so the counts are exact; the same pass counts
+    the phrases around the few that the sample missed.
 
     Phrases reach the tasks as a bit map of 2**filter_bits bits at most.  A
     bit that is set by chance has phrases counted in vain; none is missed.
@@ -239,8 +260,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", te
     texts = docs.select(F.coalesce(column(lang_col).cast("string"), F.lit("und")).alias("lang"), lines)
     sample = stored(texts.sample(sample_share, seed=7), "sampled-texts")
     proposed = _find_until_closed(sample, max(2, int(min_count * sample_share / 2)), None, filter_bits)
-    frequent = _find_until_closed(texts, min_count, proposed, filter_bits)
-    return _counted(texts, texts.sparkSession.sparkContext.broadcast(_filter_of(frequent, filter_bits)), min_count)
+    frequent, before = _find_most(texts, min_count, proposed, filter_bits)
+    return _counted(texts, texts.sparkSession.sparkContext.broadcast(_filter_of(frequent, filter_bits)), before, min_count)
 
 
 def score_phrases(counts: DataFrame, contained_percent: int = 100) -> DataFrame:

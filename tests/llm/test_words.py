@@ -135,6 +135,20 @@ def test_phrases_around_a_missed_word_are_found_in_one_pass(spark, monkeypatch):
     assert len(passes) == 2
 
 
+def test_phrases_around_a_missed_word_need_no_pass_of_their_own(spark, monkeypatch):
+    # Made up for the test: the sample holds none of the second text's words.
+    common = [(i, "en", "a b c d e f g a c e") for i in range(400)]
+    rows = [*common, *[(i, None if i % 2 else "en", "a p q r s t b\n\np q") for i in range(20)], (1, None, None), (2, "en", "")]
+    lines = spark.createDataFrame([row[1:] for row in common], "lang string, text string")
+    proposed = collocations._find_until_closed(lines, 10, None, 20)
+    monkeypatch.setattr(collocations, "_find_until_closed", lambda *given: proposed)
+    passes, count = [], collocations._frequent_hashes
+    monkeypatch.setattr(collocations, "_frequent_hashes", lambda *given: passes.append(1) or count(*given))
+    found = {(r["lang"], r["phrase"]): r["n"] for r in frequent_phrases(spark.createDataFrame(rows, DOCS), 10).collect()}
+    assert found == {(lang, phrase): n for lang, counts in _phrases(rows, 10).items() for phrase, n in counts.items()}
+    assert len(passes) == 1
+
+
 def test_collocations_equal_brute_force(spark, chatter):
     docs = spark.createDataFrame(chatter, DOCS)
     assert sorted(map(tuple, top_phrases(docs, 8, 25).collect())) == _collocations(chatter, 8, 25)
